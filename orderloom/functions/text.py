@@ -46,3 +46,10 @@ def strip_text_columns(df: DataFrame, columns: list[str] | None = None) -> DataF
     if not names:
         return df
     return df.withColumns({name: strip_whitespace(name) for name in names})
+
+
+def sql_strip(expr: str) -> str:
+    """SQL text that strips ``WHITESPACE`` from both ends of ``expr`` (for the reference
+    queries written in SQL)."""
+    chars = "||".join(f"chr({ord(ch)})" for ch in WHITESPACE)
+    return f"trim({expr}, {chars})"

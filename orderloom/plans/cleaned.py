@@ -4,10 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.text import sql_strip
 from orderloom.operators.cleaning import clean_table
-from orderloom.plans.extracts import load_customer_extract, order_detail_extract, order_header_extract
+from orderloom.plans.extracts import (
+    CUSTOMER_EXTRACT_SQL,
+    load_customer_extract,
+    order_detail_extract,
+    order_header_extract,
+)
 from orderloom.sources.tables import read_table
 
+# Reference SQL: exact repeats dropped first, then text stripped.
+CLEAN_ORDER_HEADER_SQL = f"""
+SELECT SalesOrderID, OrderDate, DueDate, ShipDate, Status, OnlineOrderFlag,
+       {sql_strip("SalesOrderNumber")} AS SalesOrderNumber, CustomerID, TerritoryID, TotalDue
+FROM (SELECT DISTINCT SalesOrderID, OrderDate, DueDate, ShipDate, Status, OnlineOrderFlag,
+             SalesOrderNumber, CustomerID, TerritoryID, TotalDue FROM order_header) h
+"""
+
+CLEAN_ORDER_DETAIL_SQL = """
+SELECT DISTINCT SalesOrderID, SalesOrderDetailID, ProductID, OrderQty, UnitPrice, LineTotal FROM order_detail
+"""
+
+CLEAN_CUSTOMER_PROFILE_SQL = f"""
+SELECT CustomerID, {sql_strip("FirstName")} AS FirstName, {sql_strip("LastName")} AS LastName,
+       {sql_strip("City")} AS City, StateProvinceID, {sql_strip("Territory")} AS Territory
+FROM (SELECT DISTINCT * FROM ({CUSTOMER_EXTRACT_SQL}) ce) d
+"""
+
 
 def cleaned_order_header(spark: SparkSession, folder: str) -> DataFrame:
     """All order headers, exact repeats once, SalesOrderNumber stripped."""

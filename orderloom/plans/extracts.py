@@ -14,6 +14,53 @@ from orderloom.operators.joins import inner_join, sql_left_join
 from orderloom.schemas import DETAIL_COLUMNS, HEADER_COLUMNS, PROFILE_COLUMNS, SALE_COLUMNS
 from orderloom.sources.tables import read_table
 
+# Reference SQL over the source tables, stating what each extract returns.
+ORDER_HEADER_EXTRACT_SQL = """
+SELECT SalesOrderID, OrderDate, DueDate, ShipDate, Status, OnlineOrderFlag,
+       SalesOrderNumber, CustomerID, TerritoryID, TotalDue
+FROM order_header
+WHERE OrderDate >= TIMESTAMP '2024-01-01 00:00:00' AND OrderDate <= TIMESTAMP '2024-06-30 00:00:00'
+ORDER BY OrderDate DESC NULLS LAST
+"""
+
+ORDER_DETAIL_EXTRACT_SQL = """
+SELECT SalesOrderID, SalesOrderDetailID, ProductID, OrderQty, UnitPrice, LineTotal
+FROM order_detail
+WHERE SalesOrderID IN (
+    SELECT SalesOrderID FROM order_header
+    WHERE OrderDate >= TIMESTAMP '2024-06-01 00:00:00' AND OrderDate < TIMESTAMP '2024-07-01 00:00:00'
+    UNION SELECT 0)
+"""
+
+CUSTOMER_EXTRACT_SQL = """
+SELECT c.CustomerID, p.FirstName, p.LastName, a.City, a.StateProvinceID, st.Name AS Territory
+FROM customer_account c
+JOIN person p ON c.PersonID = p.BusinessEntityID
+LEFT JOIN entity_address bea ON p.BusinessEntityID = bea.BusinessEntityID
+LEFT JOIN address a ON bea.AddressID = a.AddressID
+LEFT JOIN state_province sp ON a.StateProvinceID = sp.StateProvinceID
+LEFT JOIN sales_territory st ON sp.TerritoryID = st.TerritoryID
+"""
+
+SALES_SINCE_EXTRACT_SQL = """
+SELECT order_id, customer_id, sale_date, amount, campaign_id
+FROM sales_transactions WHERE sale_date >= TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+COMPLETED_SALES_EXTRACT_SQL = """
+SELECT s.order_id, s.sale_date, s.amount, b.customer_name, b.region
+FROM sales_transactions s JOIN buyers b ON s.customer_id = b.customer_id
+WHERE s.sale_date >= TIMESTAMP '2024-01-01 00:00:00' AND s.status = 'completed'
+"""
+
+NEWEST_ORDERS_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY OrderDate DESC NULLS LAST, SalesOrderID, SalesOrderNumber) AS INTEGER) AS rank,
+       SalesOrderID, OrderDate, DueDate, ShipDate, Status, OnlineOrderFlag, SalesOrderNumber, CustomerID,
+       TerritoryID, TotalDue
+FROM order_header
+ORDER BY rank LIMIT 5
+"""
+
 
 def sort_newest_first(df: DataFrame, column: str = "OrderDate", tiebreak: list[str] | None = None) -> DataFrame:
     """Order rows by ``column`` newest first, nulls last; ``tiebreak`` columns make the

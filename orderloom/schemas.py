@@ -2,37 +2,66 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
-ORDER_HEADER = T.StructType.fromDDL(
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(19,4)": T.DecimalType(19, 4),
+    "decimal(29,4)": T.DecimalType(29, 4),
+    "decimal(38,4)": T.DecimalType(38, 4),
+    "decimal(38,6)": T.DecimalType(38, 6),
+    "decimal(9,4)": T.DecimalType(9, 4),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
+def struct(columns: str) -> T.StructType:
+    """A nullable StructType from ``"name type, name type, ..."`` using the simple type
+    names of ``_TYPES``."""
+    fields = []
+    for item in re.split(r",(?![^()]*\))", columns):
+        name, kind = item.strip().split(" ", 1)
+        fields.append(T.StructField(name.strip("`"), _TYPES[kind.strip()], True))
+    return T.StructType(fields)
+
+
+ORDER_HEADER = struct(
     "SalesOrderID bigint, OrderDate timestamp_ntz, DueDate timestamp_ntz, ShipDate timestamp_ntz, "
     "Status int, OnlineOrderFlag boolean, SalesOrderNumber string, CustomerID bigint, "
     "TerritoryID bigint, TotalDue decimal(19,4)"
 )
-ORDER_DETAIL = T.StructType.fromDDL(
+ORDER_DETAIL = struct(
     "SalesOrderID bigint, SalesOrderDetailID bigint, ProductID bigint, OrderQty int, "
     "UnitPrice decimal(19,4), LineTotal decimal(38,6)"
 )
-CUSTOMER_ACCOUNT = T.StructType.fromDDL(
+CUSTOMER_ACCOUNT = struct(
     "CustomerID bigint, PersonID bigint, StoreID bigint, TerritoryID bigint, AccountNumber string"
 )
-PERSON = T.StructType.fromDDL("BusinessEntityID bigint, FirstName string, LastName string, Title string")
-ENTITY_ADDRESS = T.StructType.fromDDL("BusinessEntityID bigint, AddressID bigint, AddressTypeID int")
-ADDRESS = T.StructType.fromDDL(
+PERSON = struct("BusinessEntityID bigint, FirstName string, LastName string, Title string")
+ENTITY_ADDRESS = struct("BusinessEntityID bigint, AddressID bigint, AddressTypeID int")
+ADDRESS = struct(
     "AddressID bigint, AddressLine1 string, City string, StateProvinceID bigint, PostalCode string"
 )
-STATE_PROVINCE = T.StructType.fromDDL(
+STATE_PROVINCE = struct(
     "StateProvinceID bigint, StateProvinceCode string, Name string, CountryRegionCode string, TerritoryID bigint"
 )
-SALES_TERRITORY = T.StructType.fromDDL(
+SALES_TERRITORY = struct(
     "TerritoryID bigint, Name string, CountryRegionCode string, `Group` string"
 )
-SALES_TRANSACTIONS = T.StructType.fromDDL(
+SALES_TRANSACTIONS = struct(
     "order_id bigint, customer_id bigint, sale_date timestamp_ntz, amount decimal(19,4), "
     "campaign_id int, status string, updated_at timestamp_ntz"
 )
-BUYERS = T.StructType.fromDDL("customer_id bigint, customer_name string, region string")
-WEATHER_DAILY = T.StructType.fromDDL(
+BUYERS = struct("customer_id bigint, customer_name string, region string")
+WEATHER_DAILY = struct(
     "StationID bigint, latitude double, longitude double, Year int, Month int, Day int, "
     "DryBulbCelsius double, WetBulbFarenheit int, WetBulbCelsius double, DewPointFarenheit int, "
     "DewPointCelsius double, RelativeHumidity int, WindSpeed int, WindDirection int"
