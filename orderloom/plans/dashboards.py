@@ -69,12 +69,12 @@ WITH o AS (
   SELECT CAST(OrderDate AS DATE) AS day, count(DISTINCT SalesOrderID) AS orders, sum(TotalDue) AS revenue
   FROM ({_ORDERS_SQL}) x WHERE OrderDate IS NOT NULL GROUP BY 1),
 w AS (
-  SELECT d AS day, count(DISTINCT StationID) AS stations, avg(DryBulbCelsius) AS mean_dry_bulb,
+  SELECT d AS valid_day, count(DISTINCT StationID) AS stations, avg(DryBulbCelsius) AS mean_dry_bulb,
          avg(RelativeHumidity) AS mean_humidity
   FROM (SELECT DISTINCT *, try(make_date(Year, Month, Day)) AS d FROM weather_daily) y
   WHERE d IS NOT NULL GROUP BY 1)
 SELECT o.day, o.orders, o.revenue, coalesce(w.stations, 0) AS stations, w.mean_dry_bulb, w.mean_humidity
-FROM o LEFT JOIN w ON o.day = w.day
+FROM o LEFT JOIN w ON o.day = w.valid_day
 """
 
 SALES_BY_TEMPERATURE_BAND_SQL = f"""
@@ -148,7 +148,9 @@ def latest_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dated_weather(weather: DataFrame) -> DataFrame:
-    return weather.withColumn("day", timestamp_to_date(date_from_parts("Year", "Month", "Day")))
+    """Add ``__day``, the reading's calendar day (null for an impossible date); a plain
+    ``day`` would replace the ``Day`` part, as names resolve without regard to case."""
+    return weather.withColumn("__day", timestamp_to_date(date_from_parts("Year", "Month", "Day")))
 
 
 # ---------------------------------------------------------------------------
@@ -215,8 +217,8 @@ def daily_weather_sales(orders: DataFrame, weather: DataFrame) -> DataFrame:
     per_day = per_order.groupBy("day").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("due").cast("decimal(29,4)").alias("revenue")
     )
-    readings = dated_weather(distinct_rows(weather)).where(F.col("day").isNotNull())
-    daily = readings.groupBy("day").agg(
+    readings = dated_weather(distinct_rows(weather)).where(F.col("__day").isNotNull())
+    daily = readings.groupBy(F.col("__day").alias("day")).agg(
         F.countDistinct("StationID").alias("stations"),
         F.avg("DryBulbCelsius").alias("mean_dry_bulb"),
         F.avg("RelativeHumidity").alias("mean_humidity"),
