@@ -87,3 +87,9 @@ def days_between(later: str | Column, earlier: str | Column) -> Column:
     """(later - earlier) in days as a double, fractions kept."""
     micros = F.timestamp_diff("MICROSECOND", _col(earlier), _col(later))
     return micros.cast("double") / F.lit(86_400_000_000.0)
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal. Built from ISO text, so the wall-clock value never
+    passes through the time zone of the Python process or the session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import strict_timestamp
+from orderloom.functions.dates import ntz_literal, strict_timestamp
 
 # Id lists up to this length are tested with an in-list; longer ones with a semi join.
 INLIST_LIMIT = 10_000
@@ -32,8 +32,8 @@ def date_range_filter(df: DataFrame, column: str, start=None, end=None) -> DataF
     lo = strict_timestamp(start)
     hi = strict_timestamp(end)
     cond = all_of([
-        F.col(column) >= F.lit(lo).cast("timestamp_ntz") if lo is not None else None,
-        F.col(column) <= F.lit(hi).cast("timestamp_ntz") if hi is not None else None,
+        F.col(column) >= ntz_literal(lo) if lo is not None else None,
+        F.col(column) <= ntz_literal(hi) if hi is not None else None,
     ])
     return df if (lo is None and hi is None) else df.where(cond)
 
@@ -72,5 +72,5 @@ def status_date_filter(df: DataFrame, status_column: str, date_column: str, stat
     lo = strict_timestamp(since)
     cond = F.col(status_column) == F.lit(status)
     if lo is not None:
-        cond = cond & (F.col(date_column) >= F.lit(lo).cast("timestamp_ntz"))
+        cond = cond & (F.col(date_column) >= ntz_literal(lo))
     return df.where(cond)
