@@ -3,7 +3,8 @@ incremental sales load, keyed merges and the star schema (sales fact, customer a
 date dimensions).
 
 Every load is safe to rerun: tables are replaced (whole, or partition by partition)
-through Spark's commit protocol, and merges write a new snapshot of their target.
+through Spark's commit protocol, and merges rewrite only the key buckets they touch and
+then commit.
 """
 
 from __future__ import annotations
@@ -162,24 +163,30 @@ def ingest_sales_days(sales: DataFrame, target: str, first_day: dt.date, end_day
 # Keyed merges
 # ---------------------------------------------------------------------------
 
-def merge_latest_versions(target: KeyedTable, batch: DataFrame, key: str, version: str) -> None:
+def merge_latest_versions(target: KeyedTable, batch: DataFrame, key: str, version: str,
+                          epoch: int | None = None) -> None:
     """Merge a batch into a keyed target, keeping for each key the version with the
     greatest ``version``: new keys are inserted, newer versions replace stored ones,
-    equal or older ones change nothing. Merging the same batch again changes nothing."""
-    current = target.read()
-    merged = latest_version(current.unionByName(batch.select(current.columns)), key, version)
-    target.commit(merged)
+    equal or older ones change nothing. Merging the same batch again changes nothing.
+    Only the key buckets the batch touches are read and rewritten."""
 
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_version(stored.unionByName(rows.select(stored.columns)), key, version)
 
-def merge_replacing(target: KeyedTable, batch: DataFrame, key: str) -> None:
+    target.merge(batch, combine, epoch)
+
+
+def merge_replacing(target: KeyedTable, batch: DataFrame, key: str, epoch: int | None = None) -> None:
     """Merge a batch into a keyed target: stored rows of keys the batch holds are
     replaced, other stored rows stay, new keys are inserted. The batch must hold one
     row per key."""
     fail_on_conflicting_copies(batch, key, "merge batch")
-    rows = distinct_rows(batch)
-    current = target.read()
-    kept = current.join(rows.select(key), key, "left_anti")
-    target.commit(kept.unionByName(rows.select(current.columns)))
+
+    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        kept = stored.join(rows.select(key), key, "left_anti")
+        return kept.unionByName(rows.select(stored.columns))
+
+    target.merge(distinct_rows(batch), combine, epoch)
 
 
 def cleaned_header_batch(header: DataFrame) -> DataFrame:
@@ -293,7 +300,7 @@ def run_sales_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame
     """Merge the whole sales table into the keyed target, then merge it again (which
     changes nothing), and return the target."""
     sales = read_table(spark, folder, "sales_transactions")
-    target = KeyedTable(spark, zone_path(spark, "warehouse", "sales_latest", folder), SALES_TRANSACTIONS)
+    target = KeyedTable(spark, zone_path(spark, "warehouse", "sales_latest", folder), SALES_TRANSACTIONS, "order_id")
     merge_latest_versions(target, sales, "order_id", "updated_at")
     merge_latest_versions(target, sales, "order_id", "updated_at")
     return target.read()
@@ -301,7 +308,7 @@ def run_sales_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame
 
 def run_order_header_upsert(spark: SparkSession, folder: str) -> DataFrame:
     batch = cleaned_header_batch(read_table(spark, folder, "order_header"))
-    target = KeyedTable(spark, zone_path(spark, "warehouse", "order_header", folder), ORDER_HEADER)
+    target = KeyedTable(spark, zone_path(spark, "warehouse", "order_header", folder), ORDER_HEADER, "SalesOrderID")
     merge_replacing(target, batch, "SalesOrderID")
     merge_replacing(target, batch, "SalesOrderID")
     return target.read()

@@ -55,15 +55,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def zones_root(spark: SparkSession) -> str:
-    """Root folder of the raw, staging and analytics zones.
+    """Root folder of the raw, staging, analytics and warehouse zones.
 
     Taken from ``spark.orderloom.zones`` when set, else a ``zones`` folder beside the
-    session's checkpoint data.
+    session's checkpoint data, else an ``orderloom`` folder in the session's table
+    location (``spark.sql.warehouse.dir``).
     """
     root = spark.conf.get(ZONES_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark) + "/zones"
+    try:
+        return checkpoint_dir(spark) + "/zones"
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderloom"
 
 
 def zone_path(spark: SparkSession, zone: str, name: str, source: str | None = None) -> str:

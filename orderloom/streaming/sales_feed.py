@@ -8,8 +8,9 @@ when caught up. A restart from the same checkpoint neither loses nor repeats row
 No job drops late rows: sales can arrive long after later-dated ones, so there is no
 watermark, and state is kept for every key the jobs need (distinct rows for the
 de-duplication, hours for the hourly counts). Tables that must show a current state
-(latest versions, running totals) are updated from each micro-batch with an idempotent
-merge, so a batch replayed after a restart changes nothing.
+(latest versions, running totals, hourly counts) are keyed tables updated from each
+micro-batch by a merge that rewrites only the key buckets the batch touches and records
+the batch's epoch, so a batch replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -22,19 +23,49 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import timestamp_to_date
 from orderloom.operators.versions import latest_version
 from orderloom.schemas import SALES_TRANSACTIONS
-from orderloom.sources.parquet import KeyedTable
+from orderloom.sources.parquet import KeyedTable, day_buckets, integer_buckets
 
 DAILY_TOTALS = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("sales", T.LongType()),
     T.StructField("amount", T.DecimalType(29, 4)),
 ])
+# Stored form of the daily totals: the amount sum and how many amounts were not null,
+# so that a day whose amounts are all null reads as null.
+DAILY_TOTALS_STATE = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("sales", T.LongType()),
+    T.StructField("amount_sum", T.DecimalType(29, 4)),
+    T.StructField("priced", T.LongType()),
+])
 HOURLY_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
     T.StructField("rows", T.LongType()),
     T.StructField("amount", T.DecimalType(29, 4)),
 ])
+SALE_COLUMNS = SALES_TRANSACTIONS.fieldNames()
+
+
+def latest_sales_table(spark: SparkSession, path: str, ids_per_bucket: int = 1_000_000) -> KeyedTable:
+    """The latest-version table, keyed by order_id in buckets of consecutive ids."""
+    return KeyedTable(spark, path, SALES_TRANSACTIONS, "order_id", integer_buckets(ids_per_bucket))
+
+
+def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The running daily totals, keyed by day in buckets of 31 days."""
+    return KeyedTable(spark, path, DAILY_TOTALS_STATE, "day", day_buckets(31))
+
+
+def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The hourly counts, keyed by window start in buckets of 7 days."""
+    return KeyedTable(spark, path, HOURLY_COUNTS, "window_start", day_buckets(7))
+
+
+def read_daily_totals(totals: KeyedTable) -> DataFrame:
+    state = totals.read()
+    amount = F.when(F.col("priced") > 0, F.col("amount_sum")).cast("decimal(29,4)")
+    return state.select("day", "sales", amount.alias("amount"))
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,55 +104,103 @@ def dedup_sales(stream: DataFrame, target: str, checkpoint: str, available_now:
     return start_query(writer, checkpoint, available_now)
 
 
+def _merge_latest(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return latest_version(stored.unionByName(rows.select(stored.columns)), "order_id", "updated_at")
+
+
 def latest_sales(stream: DataFrame, target: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into a table keyed by order_id that keeps each sale's
     version with the greatest updated_at; an older version arriving later changes
-    nothing, and a replayed batch changes nothing."""
+    nothing, and a batch replayed after a restart changes nothing. Each merge rewrites
+    only the id buckets the batch touches."""
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        current = target.read()
-        target.commit(latest_version(current.unionByName(batch.select(current.columns)), "order_id", "updated_at"))
+    def merge(batch: DataFrame, epoch: int) -> None:
+        done = target.last_epoch()
+        if done is not None and done >= epoch:
+            return
+        target.merge(batch.select(SALE_COLUMNS), _merge_latest, epoch)
 
     return start_query(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def completed_daily_totals(latest: DataFrame) -> DataFrame:
-    """Completed sales (status exactly 'completed') and their amount per sale day."""
-    done = latest.where(F.col("status") == "completed")
-    return done.groupBy(timestamp_to_date("sale_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("amount")
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    done = rows.where(F.col("status") == "completed")
+    return done.select(
+        timestamp_to_date("sale_date").alias("day"),
+        F.lit(sign).cast("bigint").alias("sales"),
+        (F.col("amount") * F.lit(sign)).cast("decimal(29,4)").alias("amount_sum"),
+        F.when(F.col("amount").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("priced"),
     )
 
 
+def _apply_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
+    s, d = stored.alias("s"), deltas.alias("d")
+    joined = s.join(d, F.col("s.day") == F.col("d.day"), "full_outer")
+    total = joined.select(
+        F.coalesce(F.col("s.day"), F.col("d.day")).alias("day"),
+        (F.coalesce(F.col("s.sales"), F.lit(0)) + F.coalesce(F.col("d.sales"), F.lit(0))).alias("sales"),
+        (F.coalesce(F.col("s.amount_sum"), F.lit(0)) + F.coalesce(F.col("d.amount_sum"), F.lit(0)))
+        .cast("decimal(29,4)").alias("amount_sum"),
+        (F.coalesce(F.col("s.priced"), F.lit(0)) + F.coalesce(F.col("d.priced"), F.lit(0))).alias("priced"),
+    )
+    return total.where(F.col("sales") != 0)
+
+
 def completed_sales_daily(stream: DataFrame, latest: KeyedTable, totals: KeyedTable, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep running daily totals of completed sales, counting each sale once in its
-    latest version. Each micro-batch is merged into the latest-version table and the
-    totals are then rebuilt from it, so a correction that is no longer completed
-    removes the sale from its day, and late rows count in their own day."""
-
-    def update(batch: DataFrame, _epoch: int) -> None:
-        current = latest.read()
-        latest.commit(latest_version(current.unionByName(batch.select(current.columns)), "order_id", "updated_at"))
-        totals.commit(completed_daily_totals(latest.read()))
+    latest version.
+
+    For each micro-batch the stored versions of its sales are compared with the versions
+    after merging the batch: a sale leaves the day of its old version when that version
+    was completed and joins the day of its new one when that is completed. Only the
+    changed days are rewritten. Both tables record the batch's epoch with their commit;
+    a batch replayed after a stop between the two commits takes the stored versions from
+    the commit before its own merge, so every change is applied exactly once.
+    """
+
+    def update(batch: DataFrame, epoch: int) -> None:
+        done_totals = totals.last_epoch()
+        if done_totals is not None and done_totals >= epoch:
+            return
+        rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at")
+        touched = latest.touched_buckets(rows)
+        merged_commit = next((c for c in reversed(latest.commits()) if c.epoch == epoch), None)
+        before = None if merged_commit is None else merged_commit.seq - 1
+        stored = latest.read(as_of=before, buckets=touched).persist()
+        if merged_commit is None:
+            latest.merge(rows, _merge_latest, epoch)
+        old = stored.join(rows.select("order_id"), "order_id", "left_semi")
+        new = _merge_latest(old, rows)
+        deltas = _contributions(old, -1).unionByName(_contributions(new, 1)).groupBy("day").agg(
+            F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
+            F.sum("priced").alias("priced"),
+        )
+        changed = deltas.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
+        totals.merge(changed, _apply_deltas, epoch)
+        stored.unpersist()
 
     return start_query(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def hourly_counts(stream: DataFrame, target: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Rows and amount per whole hour of sale_date. Window state is kept in the
-    checkpoint for every hour seen, so late rows still count in their hour; after each
-    batch the full table of hours replaces the previous one."""
+    checkpoint for every hour seen, so late rows still count in their hour; each batch
+    emits the hours it changed, which replace their stored rows."""
     counts = stream.groupBy(F.window("sale_date", "1 hour")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
     )
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        target.commit(batch.select(
+    def replace_hours(stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return stored.join(rows.select("window_start"), "window_start", "left_anti").unionByName(rows)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        hours = batch.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rows", "amount"
-        ))
+        )
+        target.merge(hours, replace_hours, epoch)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start_query(writer, checkpoint, available_now)
 
 

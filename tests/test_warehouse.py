@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans import warehouse
 from orderloom.schemas import ORDER_HEADER, SALES_TRANSACTIONS
-from orderloom.sources.parquet import KeyedTable, read_partitioned
+from orderloom.sources.parquet import KeyedTable, integer_buckets, read_partitioned
 
 
 def _sales(spark):
@@ -47,14 +47,17 @@ def test_scheduled_run_day():
 
 def test_upsert_in_batches_any_order(spark, scratch_dir):
     sales = _sales(spark).withColumn("__b", F.col("order_id") % 3)
-    target = KeyedTable(spark, os.path.join(scratch_dir, "latest"), SALES_TRANSACTIONS)
+    target = KeyedTable(spark, os.path.join(scratch_dir, "latest"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
     for b in [2, 0, 1, 0]:
         warehouse.merge_latest_versions(target, sales.where(F.col("__b") == b).drop("__b"), "order_id", "updated_at")
     got = {r.order_id: r.status for r in target.read().collect()}
     assert got == {1: "refunded", 2: " completed ", 3: None, 4: "pending"}
     before = sorted(target.read().collect())
+    seq = target.commits()[-1].seq
     warehouse.merge_latest_versions(target, sales.where(F.col("__b") == 1).drop("__b"), "order_id", "updated_at")
     assert sorted(target.read().collect()) == before
+    assert sorted(target.read(as_of=seq).collect()) == before
+    assert target.read(as_of=1).count() < len(before)
 
 
 def _header(spark, number, total="1.0"):
@@ -65,12 +68,12 @@ def _header(spark, number, total="1.0"):
 
 
 def test_order_upsert_overwrites_and_rejects_conflicts(spark, scratch_dir):
-    target = KeyedTable(spark, os.path.join(scratch_dir, "orders"), ORDER_HEADER)
+    target = KeyedTable(spark, os.path.join(scratch_dir, "orders"), ORDER_HEADER, "SalesOrderID")
     warehouse.merge_replacing(target, warehouse.cleaned_header_batch(_header(spark, "\tSO7 ")), "SalesOrderID")
     warehouse.merge_replacing(target, warehouse.cleaned_header_batch(_header(spark, "SO7", "2.0")), "SalesOrderID")
     rows = target.read().collect()
     assert [(r.SalesOrderNumber, r.TotalDue) for r in rows] == [("SO7", decimal.Decimal("2.0000"))]
-    clash = _header(spark, "SO7").union(_header(spark, "SO7​"))
+    clash = _header(spark, "SO7").union(_header(spark, "SO7\u200b"))
     with pytest.raises(ValueError):
         warehouse.merge_replacing(target, warehouse.cleaned_header_batch(clash), "SalesOrderID")
 
@@ -85,3 +88,15 @@ def test_date_dimension_calendar(spark):
     assert [r.day_of_week for r in rows] == [2, 3, 4, 5, 6, 7]
     assert [r.is_weekend for r in rows] == [False, False, False, False, True, True]
     assert rows[3].month_start == dt.date(2024, 3, 1) and rows[0].quarter == 1
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    target = KeyedTable(spark, os.path.join(scratch_dir, "bucketed"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
+    sales = _sales(spark)
+    warehouse.merge_latest_versions(target, sales, "order_id", "updated_at")
+    folders_before = {e.bucket: e.folder for e in target._entries(None, None)}
+    warehouse.merge_latest_versions(target, sales.where(F.col("order_id") == 4), "order_id", "updated_at")
+    folders_after = {e.bucket: e.folder for e in target._entries(None, None)}
+    changed = {b for b in folders_after if folders_after[b] != folders_before.get(b)}
+    assert changed == {2}
+    assert target.read().count() == 4
