@@ -481,10 +481,12 @@ def quarantine_headers(header: DataFrame, accounts: DataFrame, staging_path: str
                        spark: SparkSession) -> DataFrame:
     """Write valid header rows to staging and failed rows with their reasons to the
     quarantine table, log both counts, and return every row with ``valid`` and
-    ``reasons`` as read back from the two tables."""
-    checked = header_reasons(header, accounts)
+    ``reasons`` as read back from the two tables. The validated rows are kept on the
+    executors between the two writes (recomputed from the source if one is lost)."""
+    checked = header_reasons(header, accounts).persist()
     checked.where("valid").select(HEADER_COLUMNS).write.mode("overwrite").parquet(staging_path)
     checked.where("NOT valid").select(*HEADER_COLUMNS, "reasons").write.mode("overwrite").parquet(quarantine_path)
+    checked.unpersist()
     staged = spark.read.parquet(staging_path)
     held = spark.read.parquet(quarantine_path)
     log.info("order headers: %d staged, %d quarantined", staged.count(), held.count())

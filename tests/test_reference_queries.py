@@ -17,6 +17,7 @@ CASES = [
     (cleaned.run_clean_order_header, cleaned.CLEAN_ORDER_HEADER_SQL),
     (cleaned.run_clean_order_detail, cleaned.CLEAN_ORDER_DETAIL_SQL),
     (cleaned.run_clean_customer_profile, cleaned.CLEAN_CUSTOMER_PROFILE_SQL),
+    (wide.run_join_header_detail, wide.ORDERS_WITH_LINES_SQL),
     (wide.run_sales_wide, wide.SALES_WIDE_SQL),
     (wide.run_enrich_daily_weather, wide.ENRICH_DAILY_WEATHER_SQL),
     (wide.run_analytics_ready_export, wide.ENRICH_DAILY_WEATHER_SQL),
