@@ -1,11 +1,14 @@
 """Each job compared with the reference SQL that states its result, run by DuckDB
 over the same source tables."""
 
+import csv
+import glob
 import os
 
 import pytest
 
 from orderloom.plans import cleaned, dashboards, extracts, quality, warehouse, weather, wide
+from orderloom.session import zone_path
 from reference import assert_same_rows
 
 CASES = [
@@ -109,10 +112,21 @@ def test_conflicting_copies_fail(spark, data_root, run):
         run(spark, odd)
 
 
-def test_export_is_newest_first(spark, sf001):
-    out = wide.run_analytics_ready_export(spark, sf001)
-    dates = [r.OrderDate for r in out.select("OrderDate").collect()]
-    dated = [d for d in dates if d is not None]
-    assert dated == sorted(dated, reverse=True)
-    assert all(d is None for d in dates[len(dated):])
+def test_export_part_files_in_name_order_are_newest_first(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = wide.run_analytics_ready_export(spark, sf001)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(out.columns) == 37
+    folder = zone_path(spark, "analytics", "analytics_ready", sf001).removeprefix("file:")
+    parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
+    assert len(parts) > 1
+    dates = []
+    for part in parts:
+        with open(part, newline="", encoding="utf-8") as fh:
+            dates += [row["OrderDate"] for row in csv.DictReader(fh)]
+    assert len(dates) == out.count()
+    dated = [d for d in dates if d]
+    assert dated == sorted(dated, reverse=True)
+    assert all(not d for d in dates[len(dated):])
