@@ -133,6 +133,31 @@ WHERE Status = 5 AND OrderDate IS NOT NULL AND ShipDate IS NOT NULL GROUP BY 1
 """
 
 
+TERRITORY_QUARTERLY_GROWTH_SQL = f"""
+WITH q AS (
+  SELECT CAST(date_trunc('quarter', OrderDate) AS DATE) AS quarter, TerritoryID,
+         count(DISTINCT SalesOrderID) AS orders, sum(TotalDue) AS revenue
+  FROM ({_ORDERS_SQL}) o WHERE OrderDate IS NOT NULL GROUP BY 1, 2)
+SELECT c.quarter, c.TerritoryID, c.orders, c.revenue, p.orders AS prior_orders, p.revenue AS prior_revenue,
+       CASE WHEN p.revenue IS NULL OR p.revenue = 0 OR c.revenue IS NULL THEN NULL
+            ELSE (CAST(c.revenue AS DOUBLE) - CAST(p.revenue AS DOUBLE)) / CAST(p.revenue AS DOUBLE) END
+         AS revenue_growth
+FROM q c LEFT JOIN q p
+  ON p.quarter = CAST(c.quarter - INTERVAL 3 MONTH AS DATE) AND p.TerritoryID IS NOT DISTINCT FROM c.TerritoryID
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', OrderDate) AS DATE) AS month
+           FROM ({_ORDERS_SQL}) o WHERE OrderDate IS NOT NULL),
+f AS (SELECT CustomerID, min(month) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort, CAST(datediff('month', f.cohort, a.month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_customers, CAST(count(*) AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN f ON a.CustomerID = f.CustomerID JOIN s ON f.cohort = s.cohort
+GROUP BY 1, 2, 3
+"""
+
+
 # ---------------------------------------------------------------------------
 # Building blocks
 # ---------------------------------------------------------------------------
@@ -318,6 +343,52 @@ def top_products_by_revenue(lines: DataFrame, headers: DataFrame, n: int = 10) -
     )
 
 
+def territory_quarterly_growth(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per calendar quarter and order territory, beside the same
+    territory's previous calendar quarter and the relative revenue change."""
+    dated = orders.where(F.col("OrderDate").isNotNull()).withColumn(
+        "quarter", F.trunc(F.to_date("OrderDate"), "quarter")
+    )
+    per_order = dated.groupBy("quarter", "TerritoryID", "SalesOrderID").agg(F.sum("TotalDue").alias("due"))
+    per_group = per_order.groupBy("quarter", "TerritoryID").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("due").cast("decimal(29,4)").alias("revenue")
+    )
+    prior = per_group.select(
+        F.add_months("quarter", 3).alias("quarter"), F.col("TerritoryID").alias("__tid"),
+        F.col("orders").alias("prior_orders"), F.col("revenue").alias("prior_revenue"),
+    )
+    joined = per_group.join(
+        prior, (per_group["quarter"] == prior["quarter"]) & per_group["TerritoryID"].eqNullSafe(prior["__tid"]), "left"
+    )
+    base = F.col("prior_revenue").cast("double")
+    growth = F.when(base.isNull() | (base == 0) | F.col("revenue").isNull(), F.lit(None)).otherwise(
+        (F.col("revenue").cast("double") - base) / base
+    )
+    return joined.select(
+        per_group["quarter"], "TerritoryID", "orders", "revenue", "prior_orders", "prior_revenue",
+        growth.alias("revenue_growth"),
+    )
+
+
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order: for each later month, how
+    many of them ordered again, and that share of the cohort."""
+    active = orders.where(F.col("OrderDate").isNotNull()).select(
+        "CustomerID", month_start("OrderDate").alias("month")
+    ).distinct()
+    first = active.groupBy("CustomerID").agg(F.min("month").alias("cohort"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    offsets = active.join(first, "CustomerID").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    )
+    counts = offsets.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    out = counts.join(sizes, "cohort")
+    return out.select(
+        "cohort", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def ship_delay_stats(orders: DataFrame) -> DataFrame:
     shipped = orders.where(
         (F.col("Status") == 5) & F.col("OrderDate").isNotNull() & F.col("ShipDate").isNotNull()
@@ -387,5 +458,13 @@ def run_top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_territory_quarterly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return territory_quarterly_growth(distinct_orders(spark, folder))
+
+
+def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_cohort_retention(distinct_orders(spark, folder))
+
+
 def run_ship_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ship_delay_stats(distinct_orders(spark, folder))

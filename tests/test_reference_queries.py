@@ -41,6 +41,8 @@ CASES = [
     (dashboards.run_customer_order_summary, dashboards.CUSTOMER_ORDER_SUMMARY_SQL),
     (dashboards.run_product_sales_summary, dashboards.PRODUCT_SALES_SUMMARY_SQL),
     (dashboards.run_ship_delay_stats, dashboards.SHIP_DELAY_STATS_SQL),
+    (dashboards.run_territory_quarterly_growth, dashboards.TERRITORY_QUARTERLY_GROWTH_SQL),
+    (dashboards.run_customer_cohort_retention, dashboards.CUSTOMER_COHORT_RETENTION_SQL),
     (quality.run_row_count_by_table, quality.ROW_COUNT_BY_TABLE_SQL),
     (quality.run_column_profile, quality.COLUMN_PROFILE_SQL),
     (quality.run_key_duplicate_report, quality.KEY_DUPLICATE_REPORT_SQL),
