@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import date_from_parts, days_between, month_start, timestamp_to_date
 from orderloom.functions.text import sql_strip, strip_whitespace
 from orderloom.operators.cleaning import distinct_rows
+from orderloom.operators.sequences import previous_event
 from orderloom.operators.versions import latest_version
 from orderloom.plans.cleaned import CLEAN_ORDER_DETAIL_SQL, CLEAN_ORDER_HEADER_SQL, cleaned_order_header
 from orderloom.plans.extracts import COMPLETED_SALES_EXTRACT_SQL, completed_sales_extract
@@ -158,6 +159,17 @@ GROUP BY 1, 2, 3
 """
 
 
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH o AS (SELECT DISTINCT CustomerID, SalesOrderID, OrderDate FROM ({_ORDERS_SQL}) x WHERE OrderDate IS NOT NULL),
+g AS (SELECT CustomerID, OrderDate,
+             lag(OrderDate) OVER (PARTITION BY CustomerID ORDER BY OrderDate, SalesOrderID) AS prev FROM o)
+SELECT CustomerID, count(*) AS orders, count(prev) AS repeat_orders,
+       avg((epoch_us(OrderDate) - epoch_us(prev)) / 86400000000.0) AS mean_gap_days,
+       quantile_disc((epoch_us(OrderDate) - epoch_us(prev)) / 86400000000.0, 0.5) AS median_gap_days
+FROM g GROUP BY CustomerID
+"""
+
+
 # ---------------------------------------------------------------------------
 # Building blocks
 # ---------------------------------------------------------------------------
@@ -389,6 +401,24 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Per customer: dated orders, orders that follow an earlier one, and the mean and
+    (lower) median days between consecutive orders. The previous order is found with a
+    range-partitioned scan, so a customer with a large share of the orders is spread over
+    many tasks; the median is the quantile sketch's value (exact up to 10,000 gaps)."""
+    events = orders.where(F.col("OrderDate").isNotNull()).select(
+        "CustomerID", F.struct("OrderDate", "SalesOrderID").alias("__at")
+    ).distinct()
+    with_prev = previous_event(events, "CustomerID", "__at")
+    gap = days_between(F.col("__at.OrderDate"), F.col("previous.OrderDate"))
+    return with_prev.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("previous").alias("repeat_orders"),
+        F.avg(gap).alias("mean_gap_days"),
+        F.percentile_approx(gap, 0.5, 10_000).alias("median_gap_days"),
+    )
+
+
 def ship_delay_stats(orders: DataFrame) -> DataFrame:
     shipped = orders.where(
         (F.col("Status") == 5) & F.col("OrderDate").isNotNull() & F.col("ShipDate").isNotNull()
@@ -466,5 +496,9 @@ def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame
     return customer_cohort_retention(distinct_orders(spark, folder))
 
 
+def run_repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_purchase_interval(distinct_orders(spark, folder))
+
+
 def run_ship_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ship_delay_stats(distinct_orders(spark, folder))

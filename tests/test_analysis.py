@@ -162,3 +162,20 @@ def test_forecast_covers_next_thirty_days(spark, sf001):
     assert len(out) == 30
     assert [(r.day - last).days for r in out] == list(range(1, 31))
     assert all(r.forecast_revenue is not None and math.isfinite(r.forecast_revenue) for r in out)
+
+
+def test_previous_event_with_a_hot_key(spark):
+    from orderloom.operators.sequences import previous_event
+
+    rows = [(1, t) for t in range(0, 3000, 3)] + [(k, t) for k in range(2, 40) for t in (5, 1, 9)] + [(99, 4)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint")
+    got = {(r.k, r.t): r.previous for r in previous_event(df, "k", "t", partitions=8).collect()}
+    expected = {}
+    by_key = defaultdict(list)
+    for k, t in rows:
+        by_key[k].append(t)
+    for k, ts in by_key.items():
+        ts = sorted(ts)
+        for i, t in enumerate(ts):
+            expected[(k, t)] = ts[i - 1] if i else None
+    assert got == expected
