@@ -70,7 +70,8 @@ WITH o AS (
   SELECT CAST(OrderDate AS DATE) AS day, count(DISTINCT SalesOrderID) AS orders, sum(TotalDue) AS revenue
   FROM ({_ORDERS_SQL}) x WHERE OrderDate IS NOT NULL GROUP BY 1),
 w AS (
-  SELECT d AS valid_day, count(DISTINCT StationID) AS stations, avg(DryBulbCelsius) AS mean_dry_bulb,
+  SELECT d AS valid_day, count(DISTINCT StationID) AS stations,
+         CAST(avg(CAST(DryBulbCelsius AS DECIMAL(20,10))) AS DOUBLE) AS mean_dry_bulb,
          avg(RelativeHumidity) AS mean_humidity
   FROM (SELECT DISTINCT *, try(make_date(Year, Month, Day)) AS d FROM weather_daily) y
   WHERE d IS NOT NULL GROUP BY 1)
@@ -128,7 +129,7 @@ FROM p ORDER BY rank LIMIT 10
 SHIP_DELAY_STATS_SQL = f"""
 SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS month, count(*) AS shipped,
        count(*) FILTER (WHERE ShipDate > DueDate) AS late,
-       avg(epoch_us(ShipDate) - epoch_us(OrderDate)) / 86400000000.0 AS mean_days_to_ship
+       CAST(sum(epoch_us(ShipDate) - epoch_us(OrderDate)) AS DOUBLE) / count(*) / 86400000000.0 AS mean_days_to_ship
 FROM ({_ORDERS_SQL}) o
 WHERE Status = 5 AND OrderDate IS NOT NULL AND ShipDate IS NOT NULL GROUP BY 1
 """
@@ -164,7 +165,7 @@ WITH o AS (SELECT DISTINCT CustomerID, SalesOrderID, OrderDate FROM ({_ORDERS_SQ
 g AS (SELECT CustomerID, OrderDate,
              lag(OrderDate) OVER (PARTITION BY CustomerID ORDER BY OrderDate, SalesOrderID) AS prev FROM o)
 SELECT CustomerID, count(*) AS orders, count(prev) AS repeat_orders,
-       avg((epoch_us(OrderDate) - epoch_us(prev)) / 86400000000.0) AS mean_gap_days,
+       CAST(sum(epoch_us(OrderDate) - epoch_us(prev)) AS DOUBLE) / count(prev) / 86400000000.0 AS mean_gap_days,
        quantile_disc((epoch_us(OrderDate) - epoch_us(prev)) / 86400000000.0, 0.5) AS median_gap_days
 FROM g GROUP BY CustomerID
 """
@@ -184,6 +185,19 @@ def latest_sales(spark: SparkSession, folder: str) -> DataFrame:
     return latest_version(read_table(spark, folder, "sales_transactions"), "order_id", "updated_at")
 
 
+def mean_days(start: F.Column, end: F.Column) -> F.Column:
+    """Mean of (end - start) in days over rows where both are set, from an exact sum of
+    microseconds, so the result does not depend on the order rows are added in."""
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    return (F.sum(micros).cast("double") / F.count(micros)) / F.lit(86_400_000_000.0)
+
+
+def exact_mean(c: str) -> F.Column:
+    """Mean of a double column summed in decimal, so the result does not depend on the
+    order rows are added in (a mean on a band edge stays on it)."""
+    return F.avg(F.col(c).cast("decimal(20,10)")).cast("double")
+
+
 def dated_weather(weather: DataFrame) -> DataFrame:
     """Add ``__day``, the reading's calendar day (null for an impossible date); a plain
     ``day`` would replace the ``Day`` part, as names resolve without regard to case."""
@@ -257,7 +271,7 @@ def daily_weather_sales(orders: DataFrame, weather: DataFrame) -> DataFrame:
     readings = dated_weather(distinct_rows(weather)).where(F.col("__day").isNotNull())
     daily = readings.groupBy(F.col("__day").alias("day")).agg(
         F.countDistinct("StationID").alias("stations"),
-        F.avg("DryBulbCelsius").alias("mean_dry_bulb"),
+        exact_mean("DryBulbCelsius").alias("mean_dry_bulb"),
         F.avg("RelativeHumidity").alias("mean_humidity"),
     )
     out = per_day.join(daily, "day", "left")
@@ -330,7 +344,7 @@ def product_sales_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("OrderQty").alias("qty"),
         F.sum("LineTotal").alias("total"),
-        F.sum(F.col("UnitPrice").cast("double")).alias("price_sum"),
+        F.sum("UnitPrice").alias("price_sum"),
         F.count("UnitPrice").alias("price_n"),
     )
     out = per_order.groupBy("ProductID").agg(
@@ -338,7 +352,7 @@ def product_sales_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("qty").alias("units"),
         F.sum("total").cast("decimal(38,6)").alias("revenue"),
-        (F.sum("price_sum") / F.sum("price_n")).alias("mean_unit_price"),
+        (F.sum("price_sum") / F.sum("price_n")).cast("double").alias("mean_unit_price"),
     )
     return out
 
@@ -414,7 +428,7 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     return with_prev.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("previous").alias("repeat_orders"),
-        F.avg(gap).alias("mean_gap_days"),
+        mean_days(F.col("previous.OrderDate"), F.col("__at.OrderDate")).alias("mean_gap_days"),
         F.percentile_approx(gap, 0.5, 10_000).alias("median_gap_days"),
     )
 
@@ -426,7 +440,7 @@ def ship_delay_stats(orders: DataFrame) -> DataFrame:
     return shipped.groupBy(month_start("OrderDate").alias("month")).agg(
         F.count(F.lit(1)).alias("shipped"),
         F.count(F.when(F.col("ShipDate") > F.col("DueDate"), True)).alias("late"),
-        F.avg(days_between("ShipDate", "OrderDate")).alias("mean_days_to_ship"),
+        mean_days(F.col("OrderDate"), F.col("ShipDate")).alias("mean_days_to_ship"),
     )
 
 

@@ -71,7 +71,7 @@ def weather_station_summary(weather: DataFrame) -> DataFrame:
         F.countDistinct("__day").alias("days_reported"),
         (F.sum("__n") - F.count(F.lit(1))).alias("repeat_rows"),
         F.coalesce(F.sum(F.when(~valid, F.col("__n"))), F.lit(0)).alias("invalid_dates"),
-        F.avg(F.when(valid, F.col("DryBulbCelsius"))).alias("mean_dry_bulb"),
+        F.avg(F.when(valid, F.col("DryBulbCelsius")).cast("decimal(20,10)")).cast("double").alias("mean_dry_bulb"),
     )
     missing = (F.datediff("last_day", "first_day") + 1 - F.col("days_reported")).cast("bigint")
     return out.select(

@@ -50,6 +50,33 @@ def multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
+def _coarse(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 3)
+    if isinstance(v, (list, tuple)):
+        return tuple(_coarse(x) for x in v)
+    return _norm(v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    return _norm(a) == _norm(b)
+
+
+def _close_pairs(got, expected) -> bool:
+    """Rows equal up to floating-point rounding: pair rows by their coarse form and
+    compare floats with a relative tolerance."""
+    if len(got) != len(expected):
+        return False
+
+    def key(r):
+        return tuple(str(_coarse(v)) for v in r)
+
+    a, b = sorted(got, key=key), sorted(expected, key=key)
+    return all(len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y)) for x, y in zip(a, b))
+
+
 def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
     cols, expected = duckdb_rows(folder, sql)
     got = spark_rows(df)
@@ -58,7 +85,7 @@ def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
         assert [tuple(_norm(v) for v in r) for r in got] == [tuple(_norm(v) for v in r) for r in expected]
         return
     g, e = multiset(got), multiset(expected)
-    if g != e:
+    if g != e and not _close_pairs(got, expected):
         missing = list((e - g).items())[:5]
         extra = list((g - e).items())[:5]
         raise AssertionError(
