@@ -1,14 +1,17 @@
 """Command line for the scheduled jobs.
 
-    python -m orderloom export          --source DIR --output DIR [--unordered]
-    python -m orderloom export-parquet  --source DIR --output DIR
+    python -m orderloom export          --source DIR --output DIR [--enrichment DIR] [--unordered]
+    python -m orderloom export-parquet  --source DIR --output DIR [--enrichment DIR]
     python -m orderloom daily-ingest    --source DIR --target DIR [--day YYYY-MM-DD]
     python -m orderloom stage-headers   --source DIR --output DIR
     python -m orderloom upsert-sales    --source DIR --target DIR
 
 ``--source`` is a folder of ``<table>.parquet`` source tables (any URI the cluster can
-read). Without ``--day`` the daily ingest loads the day before the run, as the daily
-schedule does. Spark settings come from ``spark-submit`` or the cluster defaults.
+read). With ``--enrichment`` the weather comes from ``weather_daily.csv`` in that folder
+(absent or unusable weather gives a warning and the 20-column table); without it, from
+the ``weather_daily`` source table. Without ``--day`` the daily ingest loads the day
+before the run, as the daily schedule does. Spark settings come from ``spark-submit``
+or the cluster defaults.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import datetime as dt
 import logging
 
 from orderloom.plans import cleaned, warehouse, wide
+from orderloom.plans.weather import load_enrichment
 from orderloom.session import build_session
 from orderloom.sources.parquet import KeyedTable
 from orderloom.sources.tables import read_table
@@ -30,10 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     e = sub.add_parser("export", help="the whole batch job, written as a headed CSV folder")
     e.add_argument("--source", required=True)
     e.add_argument("--output", required=True)
+    e.add_argument("--enrichment", default=None, help="folder with weather_daily.csv (optional)")
     e.add_argument("--unordered", action="store_true", help="skip the newest-first sort")
     ep = sub.add_parser("export-parquet", help="the whole batch job, written as Parquet by order day")
     ep.add_argument("--source", required=True)
     ep.add_argument("--output", required=True)
+    ep.add_argument("--enrichment", default=None, help="folder with weather_daily.csv (optional)")
     d = sub.add_parser("daily-ingest", help="load one day of second-source sales")
     d.add_argument("--source", required=True)
     d.add_argument("--target", required=True)
@@ -51,11 +57,15 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(f"orderloom-{args.command}")
-    if args.command == "export":
+    if args.command in ("export", "export-parquet") and args.enrichment:
+        weather, _ = load_enrichment(spark, args.enrichment)
+        table = wide.enrich_daily(wide.build_sales_wide(spark, args.source), weather)
+    elif args.command in ("export", "export-parquet"):
         table = wide.build_analytics_ready(spark, args.source)
+    if args.command == "export":
         wide.export_analytics_ready(table, args.output, ordered=not args.unordered)
     elif args.command == "export-parquet":
-        wide.analytics_ready_parquet_job(spark, args.source, args.output)
+        wide.write_analytics_ready_parquet(table, args.output)
     elif args.command == "daily-ingest":
         day = args.day or warehouse.scheduled_run_day()
         warehouse.ingest_sales_days(read_table(spark, args.source, "sales_transactions"), args.target, day)
