@@ -24,15 +24,31 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for a large cluster reading tens of terabytes: many initial shuffle
+# partitions that adaptive execution coalesces to about 256 MB each, skew splitting
+# for hot keys, and input splits of 256 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 ZONES_CONF = "spark.orderloom.zones"
 
 
-def build_session(app_name: str = "orderloom", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or return) a session with the recommended settings."""
+def build_session(app_name: str = "orderloom", master: str | None = None, conf: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create (or return) a session with the recommended settings; ``cluster`` adds the
+    settings for large inputs (``CLUSTER_CONF``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
