@@ -146,6 +146,35 @@ def _apply_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
     return total.where(F.col("sales") != 0)
 
 
+def apply_completed_batch(batch: DataFrame, epoch: int, latest: KeyedTable, totals: KeyedTable) -> None:
+    """Apply one micro-batch to the latest-version table and the daily totals.
+
+    The stored versions of the batch's sales are compared with their versions after the
+    merge; the totals move by the difference. When the latest-version table already
+    holds this epoch (a stop after its commit), the stored versions are read as of the
+    commit before it, so the totals still move exactly once.
+    """
+    done_totals = totals.last_epoch()
+    if done_totals is not None and done_totals >= epoch:
+        return
+    rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at")
+    touched = latest.touched_buckets(rows)
+    merged_commit = next((c for c in reversed(latest.commits()) if c.epoch == epoch), None)
+    before = None if merged_commit is None else merged_commit.seq - 1
+    stored = latest.read(as_of=before, buckets=touched).persist()
+    if merged_commit is None:
+        latest.merge(rows, _merge_latest, epoch)
+    old = stored.join(rows.select("order_id"), "order_id", "left_semi")
+    new = _merge_latest(old, rows)
+    deltas = _contributions(old, -1).unionByName(_contributions(new, 1)).groupBy("day").agg(
+        F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
+        F.sum("priced").alias("priced"),
+    )
+    changed = deltas.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
+    totals.merge(changed, _apply_deltas, epoch)
+    stored.unpersist()
+
+
 def completed_sales_daily(stream: DataFrame, latest: KeyedTable, totals: KeyedTable, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep running daily totals of completed sales, counting each sale once in its
@@ -160,25 +189,7 @@ def completed_sales_daily(stream: DataFrame, latest: KeyedTable, totals: KeyedTa
     """
 
     def update(batch: DataFrame, epoch: int) -> None:
-        done_totals = totals.last_epoch()
-        if done_totals is not None and done_totals >= epoch:
-            return
-        rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at")
-        touched = latest.touched_buckets(rows)
-        merged_commit = next((c for c in reversed(latest.commits()) if c.epoch == epoch), None)
-        before = None if merged_commit is None else merged_commit.seq - 1
-        stored = latest.read(as_of=before, buckets=touched).persist()
-        if merged_commit is None:
-            latest.merge(rows, _merge_latest, epoch)
-        old = stored.join(rows.select("order_id"), "order_id", "left_semi")
-        new = _merge_latest(old, rows)
-        deltas = _contributions(old, -1).unionByName(_contributions(new, 1)).groupBy("day").agg(
-            F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
-            F.sum("priced").alias("priced"),
-        )
-        changed = deltas.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
-        totals.merge(changed, _apply_deltas, epoch)
-        stored.unpersist()
+        apply_completed_batch(batch, epoch, latest, totals)
 
     return start_query(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 

@@ -64,3 +64,29 @@ def test_latest_version_and_daily_totals_follow_corrections(spark, scratch_dir):
         dt.date(2024, 1, 1): (2, decimal.Decimal("3.5000")),
         dt.date(2024, 1, 2): (1, None),
     }
+
+
+def test_daily_totals_replay_after_a_stop_between_commits(spark, scratch_dir):
+    latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"), ids_per_bucket=2)
+    totals = sales_feed.daily_totals_table(spark, os.path.join(scratch_dir, "totals"))
+    first = spark.createDataFrame([_sale(1, "completed", 2, "5.00"), _sale(2, "completed", 2, "1.00")],
+                                  SALES_TRANSACTIONS)
+    sales_feed.apply_completed_batch(first, 0, latest, totals)
+    second = spark.createDataFrame([_sale(1, "refunded", 4), _sale(5, "completed", 4, "2.00")], SALES_TRANSACTIONS)
+
+    real_merge = totals.merge
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped between the two commits")
+
+    totals.merge = stop
+    try:
+        sales_feed.apply_completed_batch(second, 1, latest, totals)
+    except RuntimeError:
+        pass
+    totals.merge = real_merge
+    assert latest.last_epoch() == 1 and totals.last_epoch() == 0
+    sales_feed.apply_completed_batch(second, 1, latest, totals)
+    sales_feed.apply_completed_batch(second, 1, latest, totals)
+    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(totals).collect()}
+    assert days == {dt.date(2024, 1, 1): (2, decimal.Decimal("3.0000"))}
