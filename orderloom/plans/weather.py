@@ -3,10 +3,11 @@ landing or loading the feed from CSV files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import date_from_parts, timestamp_to_date
+from orderloom.operators.cleaning import distinct_rows
 from orderloom.operators.enrich import weather_with_dates
 from orderloom.schemas import WEATHER_COLUMNS, WEATHER_DAILY
 from orderloom.sources.files import optional_sources, raw_zone_ingest
@@ -44,6 +45,20 @@ SELECT StationID, Year, Month, Day,
 FROM weather_daily WHERE {_VALID_DAY_SQL} IS NULL
 """
 
+WEATHER_GAP_FILL_SQL = f"""
+WITH r AS (SELECT StationID, {_VALID_DAY_SQL} AS d, avg(DryBulbCelsius) AS t, avg(RelativeHumidity) AS h
+           FROM (SELECT DISTINCT * FROM weather_daily) w WHERE {_VALID_DAY_SQL} IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, lead(d) OVER (PARTITION BY StationID ORDER BY d) AS d1,
+             lead(t) OVER (PARTITION BY StationID ORDER BY d) AS t1,
+             lead(h) OVER (PARTITION BY StationID ORDER BY d) AS h1 FROM r),
+g AS (SELECT StationID, CAST(unnest(generate_series(d + 1, d1 - 1, INTERVAL 1 DAY)) AS DATE) AS day,
+             d, d1, t, t1, h, h1 FROM n WHERE d1 - d > 1)
+SELECT StationID, day, d AS previous_day, d1 AS next_day,
+       t + (t1 - t) * (day - d) / (d1 - d) AS DryBulbCelsius,
+       h + (h1 - h) * (day - d) / (d1 - d) AS RelativeHumidity
+FROM g
+"""
+
 WEATHER_AS_IS_SQL = f"SELECT {', '.join(WEATHER_COLUMNS)} FROM weather_daily"
 
 
@@ -106,6 +121,33 @@ def invalid_weather_dates(weather: DataFrame) -> DataFrame:
     )
 
 
+def weather_gap_fill(weather: DataFrame) -> DataFrame:
+    """Each station's missing days between its first and last valid day, with dry-bulb
+    temperature and humidity interpolated linearly between the nearest reported days
+    before and after (days with several differing readings use their mean).
+
+    The window runs per station over its reported days, one row per day, and each gap
+    is expanded from one row, so the work is bounded by the days of the history."""
+    readings = valid_day(distinct_rows(weather)).where(F.col("__day").isNotNull())
+    daily = readings.groupBy("StationID", F.col("__day").alias("d")).agg(
+        F.avg("DryBulbCelsius").alias("t"), F.avg("RelativeHumidity").alias("h")
+    )
+    nxt = Window.partitionBy("StationID").orderBy("d")
+    spans = daily.select(
+        "StationID", "d", "t", "h",
+        F.lead("d").over(nxt).alias("d1"), F.lead("t").over(nxt).alias("t1"), F.lead("h").over(nxt).alias("h1"),
+    ).where(F.datediff("d1", "d") > 1)
+    gaps = spans.select(
+        "*", F.explode(F.sequence(F.date_add("d", 1), F.date_sub("d1", 1))).alias("day")
+    )
+    share = F.datediff("day", "d").cast("double") / F.datediff("d1", "d")
+    return gaps.select(
+        "StationID", "day", F.col("d").alias("previous_day"), F.col("d1").alias("next_day"),
+        (F.col("t") + (F.col("t1") - F.col("t")) * share).alias("DryBulbCelsius"),
+        (F.col("h") + (F.col("h1") - F.col("h")) * share).alias("RelativeHumidity"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runs over a folder of source tables
 # ---------------------------------------------------------------------------
@@ -126,6 +168,10 @@ def run_invalid_weather_dates(spark: SparkSession, folder: str) -> DataFrame:
     return invalid_weather_dates(read_table(spark, folder, "weather_daily"))
 
 
+def run_weather_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_gap_fill(read_table(spark, folder, "weather_daily"))
+
+
 def land_weather(spark: SparkSession, source_file: str, raw_folder: str) -> DataFrame:
     """Land the weather source file in the raw zone and return the landed copy read
     back with the weather column types."""

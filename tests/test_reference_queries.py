@@ -29,6 +29,7 @@ CASES = [
     (weather.run_weather_station_summary, weather.WEATHER_STATION_SUMMARY_SQL),
     (weather.run_weather_day_coverage, weather.WEATHER_DAY_COVERAGE_SQL),
     (weather.run_invalid_weather_dates, weather.INVALID_WEATHER_DATES_SQL),
+    (weather.run_weather_gap_fill, weather.WEATHER_GAP_FILL_SQL),
     (dashboards.run_campaign_sales_rollup, dashboards.CAMPAIGN_SALES_ROLLUP_SQL),
     (dashboards.run_region_monthly_completed_sales, dashboards.REGION_MONTHLY_COMPLETED_SALES_SQL),
     (dashboards.run_online_share_monthly, dashboards.ONLINE_SHARE_MONTHLY_SQL),
