@@ -179,3 +179,17 @@ def test_previous_event_with_a_hot_key(spark):
         for i, t in enumerate(ts):
             expected[(k, t)] = ts[i - 1] if i else None
     assert got == expected
+
+
+def test_running_max_across_many_blocks(spark, sf001):
+    from orderloom.plans.quality import running_max_before
+
+    header = spark.read.parquet(f"{sf001}/order_header.parquet")
+    orders = header.where(F.col("OrderDate").isNotNull()).groupBy("SalesOrderID").agg(F.max("OrderDate").alias("OrderDate"))
+    got = {r.SalesOrderID: r.prior_max for r in running_max_before(orders, "SalesOrderID", "OrderDate", block_rows=7).collect()}
+    rows = sorted((r.SalesOrderID, r.OrderDate) for r in orders.collect())
+    expected, best = {}, None
+    for oid, when in rows:
+        expected[oid] = best
+        best = when if best is None or when > best else best
+    assert got == expected
