@@ -22,6 +22,7 @@ def test_whitespace_set_is_pythons():
 
 
 def test_strip_whitespace(spark):
+    # Made-up padded text for the test.
     rows = [("\ta b ",), ("  ",), (None,), ("​a",), ("　x ",), ("a  b",)]
     df = spark.createDataFrame(rows, "s string")
     got = [r[0] for r in df.select(strip_whitespace("s")).collect()]
@@ -30,6 +31,7 @@ def test_strip_whitespace(spark):
 
 
 def test_coerce_timestamp_text(spark):
+    # Made-up date text, some of it deliberately malformed.
     df = spark.createDataFrame([("2024-01-05",), ("2024-02-30",), ("junk",), ("2024-01-05 13:30:00",)], "s string")
     got = [r[0] for r in df.select(coerce_timestamp("s")).collect()]
     assert got == [dt.datetime(2024, 1, 5), None, None, dt.datetime(2024, 1, 5, 13, 30)]

@@ -26,6 +26,7 @@ from orderloom.schemas import (
 
 
 def test_dedup_runs_before_strip(spark):
+    # Made-up rows: two exact copies and one padded copy.
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, " a ")], "k int, s string")
     assert sorted(tuple(r) for r in clean_table(df).collect()) == [(1, "a"), (1, "a")]
 

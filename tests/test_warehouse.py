@@ -73,6 +73,7 @@ def test_order_upsert_overwrites_and_rejects_conflicts(spark, scratch_dir):
     warehouse.merge_replacing(target, warehouse.cleaned_header_batch(_header(spark, "SO7", "2.0")), "SalesOrderID")
     rows = target.read().collect()
     assert [(r.SalesOrderNumber, r.TotalDue) for r in rows] == [("SO7", decimal.Decimal("2.0000"))]
+    # A made-up copy padded with a zero width space, which stripping keeps.
     clash = _header(spark, "SO7").union(_header(spark, "SO7\u200b"))
     with pytest.raises(ValueError):
         warehouse.merge_replacing(target, warehouse.cleaned_header_batch(clash), "SalesOrderID")
