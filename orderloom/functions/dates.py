@@ -11,15 +11,13 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text layouts accepted by ``coerce_timestamp`` besides ISO-8601, tried in this order.
-TIMESTAMP_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss",
-    "yyyy-MM-dd'T'HH:mm:ss",
-    "yyyy-MM-dd",
-    "yyyy/MM/dd HH:mm:ss",
-    "yyyy/MM/dd",
-    "MM/dd/yyyy HH:mm:ss",
-    "MM/dd/yyyy",
+# Text layouts accepted by ``coerce_timestamp`` besides ISO-8601 (which a plain cast to
+# ``timestamp_ntz`` reads): year/month/day with slashes, and month/day/year with slashes,
+# each optionally followed by a time of day. Each is rewritten into ISO order by a
+# pattern (match, replacement) and then cast, so no time zone is involved.
+TIMESTAMP_LAYOUTS = (
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})", "$1-$2-$3"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2"),
 )
 
 
@@ -27,14 +25,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def coerce_timestamp(c: str | Column, formats: tuple[str, ...] = TIMESTAMP_FORMATS) -> Column:
-    """Parse text to ``timestamp_ntz``; values that fit no layout become null.
-
-    Use it on text columns only; a column that already holds timestamps needs no parsing.
-    """
-    value = _col(c)
+def coerce_timestamp(c: str | Column, layouts=TIMESTAMP_LAYOUTS) -> Column:
+    """Parse text to ``timestamp_ntz``; values that fit no layout (or name no real
+    date) become null. Use it on text columns; timestamps need no parsing."""
+    value = F.trim(_col(c))
     candidates = [value.try_cast("timestamp_ntz")]
-    candidates += [F.try_to_timestamp(value, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+    for pattern, replacement in layouts:
+        rewritten = F.regexp_replace(value, pattern, replacement)
+        candidates.append(F.when(value.rlike(pattern), rewritten.try_cast("timestamp_ntz")))
     return F.coalesce(*candidates)
 
 

@@ -32,9 +32,11 @@ def test_strip_whitespace(spark):
 
 def test_coerce_timestamp_text(spark):
     # Made-up date text, some of it deliberately malformed.
-    df = spark.createDataFrame([("2024-01-05",), ("2024-02-30",), ("junk",), ("2024-01-05 13:30:00",)], "s string")
+    df = spark.createDataFrame([("2024-01-05",), ("2024-02-30",), ("junk",), ("2024-01-05 13:30:00",),
+                                ("2024/1/5",), ("01/05/2024 08:15:00",), ("02/30/2024",), (None,)], "s string")
     got = [r[0] for r in df.select(coerce_timestamp("s")).collect()]
-    assert got == [dt.datetime(2024, 1, 5), None, None, dt.datetime(2024, 1, 5, 13, 30)]
+    assert got == [dt.datetime(2024, 1, 5), None, None, dt.datetime(2024, 1, 5, 13, 30),
+                   dt.datetime(2024, 1, 5), dt.datetime(2024, 1, 5, 8, 15), None, None]
 
 
 def test_date_from_parts(spark):
