@@ -1,4 +1,5 @@
-"""The previous event of each key, without gathering a key's events in one task.
+"""Ordered events of each key (the previous event, runs of one value), without
+gathering a key's events in one task.
 
 A window partitioned by key would put every event of a hot key (one customer may place
 a large share of all orders) in a single task. Instead the events are range-partitioned
@@ -6,6 +7,10 @@ on (key, time), so a hot key spreads over several consecutive ranges. Within a r
 window finds the previous event; the first event of a key in a range takes the last
 event of the nearest earlier non-empty range when that event has the same key. That
 table has one row per range, so it stays small whatever the data size.
+
+Range bounds are sampled from the input, and input that comes out of a shuffle can
+arrive in another order when it is computed again, so the ranged rows are checkpointed
+once to the session's reliable folder before they are used twice.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.session import checkpoint_dir
+
 
 def previous_event(events: DataFrame, key: str, time: str, partitions: int | None = None) -> DataFrame:
     """Add ``previous``: the greatest ``time`` of the same ``key`` below this row's
@@ -20,10 +27,56 @@ def previous_event(events: DataFrame, key: str, time: str, partitions: int | Non
     ranged = events.repartitionByRange(*( [partitions] if partitions else []), F.col(key), F.col(time))
     ranged = ranged.withColumn("__range", F.spark_partition_id())
     within = Window.partitionBy("__range", key).orderBy(time)
-    ranged = ranged.withColumn("__prev", F.lag(time).over(within))
+    checkpoint_dir(events.sparkSession)
+    ranged = ranged.withColumn("__prev", F.lag(time).over(within)).checkpoint()
     last = ranged.groupBy("__range").agg(F.max(F.struct(F.col(key).alias("k"), F.col(time).alias("t"))).alias("__last"))
     ordered = Window.orderBy("__range")
     before = last.select("__range", F.lag("__last").over(ordered).alias("__before"))
     out = ranged.join(F.broadcast(before), "__range", "left")
     carried = F.when(F.col("__before.k") == F.col(key), F.col("__before.t"))
     return out.withColumn("previous", F.coalesce(F.col("__prev"), carried)).drop("__range", "__prev", "__before")
+
+
+def value_runs(events: DataFrame, key: str, order: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Split each key's events, taken in ``order``, into runs of equal ``value``.
+
+    Adds ``previous_value`` (the value of the key's event just before this one, null for
+    the key's first event) and ``run_start`` (the ``order`` of the first event of this
+    row's run). A run starts at a key's first event and wherever the value differs from
+    the one before. ``order`` and ``value`` must not be null; give ``order`` as a struct
+    that ends with the value when events can tie, so ties are taken in a fixed order.
+
+    As in ``previous_event``, rows are range-partitioned on (key, order), so a key with
+    a large share of the events spans several ranges. Only the first key of a range can
+    continue from earlier ranges, so two tables with one row per range carry the last
+    value and the latest run start forward; they stay small whatever the data size.
+    The range bounds are sampled from the input, so the ranged rows are checkpointed
+    once to the session's reliable folder: every later step sees the same ranges.
+    """
+    ranged = events.repartitionByRange(*([partitions] if partitions else []), F.col(key), F.col(order))
+    ranged = ranged.withColumn("__range", F.spark_partition_id())
+    within = Window.partitionBy("__range", key).orderBy(order)
+    checkpoint_dir(events.sparkSession)
+    ranged = ranged.withColumn("__prev", F.lag(value).over(within)).checkpoint()
+    ordered = Window.orderBy("__range")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    last_rows = ranged.groupBy("__range").agg(
+        F.max(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))).alias("__last")
+    )
+    before = last_rows.select("__range", F.lag("__last").over(ordered).alias("__before"))
+    out = ranged.join(F.broadcast(before), "__range", "left")
+    carried_value = F.when(F.col("__before.k") == F.col(key), F.col("__before.v"))
+    out = out.withColumn("previous_value", F.coalesce(F.col("__prev"), carried_value)).drop("__prev", "__before")
+
+    starts_here = F.col("previous_value").isNull() | (F.col("previous_value") != F.col(value))
+    out = out.withColumn("__start", F.when(starts_here, F.struct(F.col(key).alias("k"), F.col(order).alias("o"))))
+    latest_starts = out.groupBy("__range").agg(F.max("__start").alias("__starts"))
+    began = latest_starts.select("__range", F.last("__starts", ignorenulls=True).over(earlier).alias("__began"))
+    out = out.join(F.broadcast(began), "__range", "left")
+    run_so_far = F.last(F.col("__start.o"), ignorenulls=True).over(
+        within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    carried_start = F.when(F.col("__began.k") == F.col(key), F.col("__began.o"))
+    out = out.withColumn("run_start", F.coalesce(run_so_far, carried_start))
+    return out.drop("__range", "__start", "__began")

@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import date_from_parts, days_between, month_start, timestamp_to_date
 from orderloom.functions.text import sql_strip, strip_whitespace
 from orderloom.operators.cleaning import distinct_rows
-from orderloom.operators.sequences import previous_event
+from orderloom.operators.sequences import previous_event, value_runs
 from orderloom.operators.versions import latest_version
-from orderloom.plans.cleaned import CLEAN_ORDER_DETAIL_SQL, CLEAN_ORDER_HEADER_SQL, cleaned_order_header
+from orderloom.plans.cleaned import (
+    CLEAN_ORDER_DETAIL_SQL,
+    CLEAN_ORDER_HEADER_SQL,
+    cleaned_order_detail,
+    cleaned_order_header,
+)
 from orderloom.plans.extracts import COMPLETED_SALES_EXTRACT_SQL, completed_sales_extract
 from orderloom.sources.tables import read_table
 
@@ -160,6 +165,32 @@ GROUP BY 1, 2, 3
 """
 
 
+_LINE_SEQUENCE = "OrderDate, SalesOrderID, SalesOrderDetailID NULLS FIRST, UnitPrice"
+
+# Reference SQL: runs of one unit price per product, lines in order of the order's
+# earliest date, then order id, line id (null first) and price.
+PRODUCT_PRICE_PERIODS_SQL = f"""
+WITH d AS (
+  SELECT SalesOrderID, min(OrderDate) AS OrderDate FROM ({CLEAN_ORDER_HEADER_SQL}) h
+  WHERE OrderDate IS NOT NULL GROUP BY SalesOrderID
+), l AS (
+  SELECT c.SalesOrderID, c.SalesOrderDetailID, c.ProductID, c.OrderQty, c.UnitPrice, c.LineTotal, d.OrderDate
+  FROM ({CLEAN_ORDER_DETAIL_SQL}) c JOIN d ON c.SalesOrderID = d.SalesOrderID
+  WHERE c.ProductID IS NOT NULL AND c.UnitPrice IS NOT NULL
+), s AS (
+  SELECT *, lag(UnitPrice) OVER (PARTITION BY ProductID ORDER BY {_LINE_SEQUENCE}) AS prev FROM l
+), f AS (
+  SELECT *, CASE WHEN prev IS NULL OR prev <> UnitPrice THEN 1 ELSE 0 END AS starts FROM s
+), r AS (
+  SELECT *, sum(starts) OVER (PARTITION BY ProductID ORDER BY {_LINE_SEQUENCE} ROWS UNBOUNDED PRECEDING) AS period
+  FROM f
+)
+SELECT ProductID, min(UnitPrice) AS UnitPrice, max(CASE WHEN starts = 1 THEN prev END) AS previous_price,
+       min(OrderDate) AS first_order_date, max(CASE WHEN starts = 1 THEN SalesOrderID END) AS first_order_id,
+       max(OrderDate) AS last_order_date, count(*) AS lines, sum(OrderQty) AS units, sum(LineTotal) AS revenue
+FROM r GROUP BY ProductID, period
+"""
+
 REPEAT_PURCHASE_INTERVAL_SQL = f"""
 WITH o AS (SELECT DISTINCT CustomerID, SalesOrderID, OrderDate FROM ({_ORDERS_SQL}) x WHERE OrderDate IS NOT NULL),
 g AS (SELECT CustomerID, OrderDate,
@@ -433,6 +464,42 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     )
 
 
+def product_price_periods(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product, each period in which its lines sold at one unit price: the price,
+    the price before it, the first and last order date, the first order id, and the
+    lines, units and revenue of the period.
+
+    Lines are taken in order of their order's date, then order id, line id and price;
+    a period starts at a product's first line and wherever the price differs from the
+    line before. An order whose copies carry different dates counts at its earliest
+    date. Lines without a product, a price or a dated order are left out. The runs are
+    found over range partitions, so a product with a large share of the lines is
+    spread over many tasks, and each period's totals are combined before the shuffle.
+    """
+    dated = orders.where(F.col("OrderDate").isNotNull()).groupBy("SalesOrderID").agg(
+        F.min("OrderDate").alias("OrderDate")
+    )
+    priced = lines.where(F.col("ProductID").isNotNull() & F.col("UnitPrice").isNotNull()).join(dated, "SalesOrderID")
+    at = F.struct("OrderDate", "SalesOrderID", "SalesOrderDetailID", "UnitPrice")
+    events = priced.select("ProductID", at.alias("__at"), "UnitPrice", "OrderQty", "LineTotal")
+    runs = value_runs(events, "ProductID", "__at", "UnitPrice")
+    starts = F.col("previous_value").isNull() | (F.col("previous_value") != F.col("UnitPrice"))
+    return runs.groupBy("ProductID", "run_start").agg(
+        F.min("UnitPrice").alias("UnitPrice"),
+        F.max(F.when(starts, F.col("previous_value"))).alias("previous_price"),
+        F.max("__at.OrderDate").alias("last_order_date"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("OrderQty").alias("units"),
+        F.sum("LineTotal").alias("revenue"),
+    ).select(
+        "ProductID", "UnitPrice", "previous_price",
+        F.col("run_start.OrderDate").alias("first_order_date"),
+        F.col("run_start.SalesOrderID").alias("first_order_id"),
+        "last_order_date", "lines", "units", "revenue",
+    )
+
+
+
 def ship_delay_stats(orders: DataFrame) -> DataFrame:
     shipped = orders.where(
         (F.col("Status") == 5) & F.col("OrderDate").isNotNull() & F.col("ShipDate").isNotNull()
@@ -516,3 +583,7 @@ def run_repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ship_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ship_delay_stats(distinct_orders(spark, folder))
+
+
+def run_product_price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return product_price_periods(cleaned_order_header(spark, folder), cleaned_order_detail(spark, folder))

@@ -181,6 +181,31 @@ def test_previous_event_with_a_hot_key(spark):
     assert got == expected
 
 
+def test_value_runs_match_a_sorted_scan(spark):
+    from orderloom.operators.sequences import value_runs
+
+    # A hot key whose runs span several ranges and return to an earlier value, small
+    # keys, a key with one event, and rows that tie on time (one of them repeated).
+    rows = [(1, t, (t // 700) % 2) for t in range(3000)]
+    rows += [(k, t, v) for k in range(2, 30) for t, v in ((5, 7), (1, 7), (9, 8))]
+    rows += [(99, 4, 1), (50, 3, 1), (50, 3, 1), (50, 3, 2), (50, 8, 2)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, v int").withColumn("at", F.struct("t", "v"))
+    out = value_runs(df, "k", "at", "v", partitions=8)
+    got = Counter((r.k, r.t, r.v, r.previous_value, (r.run_start.t, r.run_start.v)) for r in out.collect())
+    expected = Counter()
+    by_key = defaultdict(list)
+    for k, t, v in rows:
+        by_key[k].append((t, v))
+    for k, events in by_key.items():
+        prev, start = None, None
+        for t, v in sorted(events):
+            if prev is None or prev != v:
+                start = (t, v)
+            expected[(k, t, v, prev, start)] += 1
+            prev = v
+    assert got == expected
+
+
 def test_running_max_across_many_blocks(spark, sf001):
     from orderloom.plans.quality import running_max_before
 
