@@ -56,10 +56,17 @@ def value_runs(events: DataFrame, key: str, order: str, value: str, partitions:
     ranged = events.repartitionByRange(*([partitions] if partitions else []), F.col(key), F.col(order))
     ranged = ranged.withColumn("__range", F.spark_partition_id())
     within = Window.partitionBy("__range", key).orderBy(order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_in_range = F.col("__prev").isNull() | (F.col("__prev") != F.col(value))
     checkpoint_dir(events.sparkSession)
-    ranged = ranged.withColumn("__prev", F.lag(value).over(within)).checkpoint()
+    ranged = (
+        ranged.withColumn("__prev", F.lag(value).over(within))
+        .withColumn("__first_o", F.first(order).over(so_far))
+        .withColumn("__first_v", F.first(value).over(so_far))
+        .withColumn("__inner", F.last(F.when(starts_in_range, F.col(order)), ignorenulls=True).over(so_far))
+        .checkpoint()
+    )
     ordered = Window.orderBy("__range")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     last_rows = ranged.groupBy("__range").agg(
         F.max(F.struct(F.col(key).alias("k"), F.col(order).alias("o"), F.col(value).alias("v"))).alias("__last")
@@ -67,16 +74,22 @@ def value_runs(events: DataFrame, key: str, order: str, value: str, partitions:
     before = last_rows.select("__range", F.lag("__last").over(ordered).alias("__before"))
     out = ranged.join(F.broadcast(before), "__range", "left")
     carried_value = F.when(F.col("__before.k") == F.col(key), F.col("__before.v"))
-    out = out.withColumn("previous_value", F.coalesce(F.col("__prev"), carried_value)).drop("__prev", "__before")
+    out = out.withColumn("__carried", carried_value).drop("__before")
+    first_starts = F.col("__carried").isNull() | (F.col("__carried") != F.col("__first_v"))
+    out = out.withColumn("__first_starts", first_starts)
+    out = out.withColumn("previous_value", F.coalesce(F.col("__prev"), F.col("__carried")))
 
-    starts_here = F.col("previous_value").isNull() | (F.col("previous_value") != F.col(value))
-    out = out.withColumn("__start", F.when(starts_here, F.struct(F.col(key).alias("k"), F.col(order).alias("o"))))
+    starts = F.when(F.col("__prev").isNull(), F.col("__first_starts")).otherwise(F.col("__prev") != F.col(value))
+    out = out.withColumn("__start", F.when(starts, F.struct(F.col(key).alias("k"), F.col(order).alias("o"))))
     latest_starts = out.groupBy("__range").agg(F.max("__start").alias("__starts"))
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     began = latest_starts.select("__range", F.last("__starts", ignorenulls=True).over(earlier).alias("__began"))
     out = out.join(F.broadcast(began), "__range", "left")
-    run_so_far = F.last(F.col("__start.o"), ignorenulls=True).over(
-        within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run_start = (
+        F.when(F.col("__inner") != F.col("__first_o"), F.col("__inner"))
+        .when(F.col("__first_starts"), F.col("__first_o"))
+        .when(F.col("__began.k") == F.col(key), F.col("__began.o"))
     )
-    carried_start = F.when(F.col("__began.k") == F.col(key), F.col("__began.o"))
-    out = out.withColumn("run_start", F.coalesce(run_so_far, carried_start))
-    return out.drop("__range", "__start", "__began")
+    out = out.withColumn("run_start", run_start)
+    return out.drop("__range", "__prev", "__first_o", "__first_v", "__inner", "__carried", "__first_starts",
+                    "__start", "__began")
