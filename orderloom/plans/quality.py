@@ -22,7 +22,7 @@ from orderloom.plans.cleaned import (
     cleaned_order_header,
 )
 from orderloom.schemas import DETAIL_COLUMNS, HEADER_COLUMNS, SOURCE_TABLES
-from orderloom.session import zone_path
+from orderloom.session import checkpoint_dir, zone_path
 from orderloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -379,28 +379,27 @@ def order_total_reconciliation(header: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, block_rows: int = 1_000_000) -> DataFrame:
+def running_max_before(df: DataFrame, order_col: str, value_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``prior_max``: the greatest ``value_col`` over rows with a smaller
     ``order_col`` (null for the first row), computed without moving all rows to one task.
-
-    Rows are cut into blocks of consecutive ``order_col`` values, about ``block_rows``
-    rows each. Within a block a window gives the running maximum; a small table of the
-    block maxima gives, for each block, the maximum of all earlier blocks. That table
-    has one row per block, so it is small enough to join cheaply whatever the data size.
+    ``order_col`` values should be distinct.
+
+    Rows are range-partitioned on ``order_col`` into blocks of about equal row counts,
+    however unevenly the values are spread. Within a block a window gives the running
+    maximum; a small table of the block maxima gives, for each block, the maximum of all
+    earlier blocks. That table has one row per block, so it is small enough to broadcast
+    whatever the data size. Range bounds are sampled from the input, so the blocked rows
+    are checkpointed once to the session's reliable folder before they are used twice.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n"))
-    width = F.greatest(
-        F.lit(1).cast("bigint"),
-        F.ceil((bounds["hi"] - bounds["lo"] + 1) * F.lit(block_rows) / F.greatest(bounds["n"], F.lit(1))).cast("bigint"),
-    )
-    lo, w = bounds.select("lo").scalar(), bounds.select(width).scalar()
-    blocked = df.withColumn("__block", F.floor((F.col(order_col) - lo) / w).cast("bigint"))
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), F.col(order_col))
+    ranged = ranged.withColumn("__block", F.spark_partition_id())
     in_block = Window.partitionBy("__block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    blocked = blocked.withColumn("__within", F.max(value_col).over(in_block))
+    blocked = ranged.withColumn("__within", F.max(value_col).over(in_block)).checkpoint()
     block_max = blocked.groupBy("__block").agg(F.max(value_col).alias("__bmax"))
     earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     block_prior = block_max.select("__block", F.max("__bmax").over(earlier).alias("__before"))
-    out = blocked.join(block_prior, "__block", "left")
+    out = blocked.join(F.broadcast(block_prior), "__block", "left")
     prior = F.greatest(F.col("__within"), F.col("__before"))
     return out.withColumn("prior_max", prior).drop("__block", "__within", "__before")
 

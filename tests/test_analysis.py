@@ -211,10 +211,25 @@ def test_running_max_across_many_blocks(spark, sf001):
 
     header = spark.read.parquet(f"{sf001}/order_header.parquet")
     orders = header.where(F.col("OrderDate").isNotNull()).groupBy("SalesOrderID").agg(F.max("OrderDate").alias("OrderDate"))
-    got = {r.SalesOrderID: r.prior_max for r in running_max_before(orders, "SalesOrderID", "OrderDate", block_rows=7).collect()}
+    got = {r.SalesOrderID: r.prior_max for r in running_max_before(orders, "SalesOrderID", "OrderDate", partitions=40).collect()}
     rows = sorted((r.SalesOrderID, r.OrderDate) for r in orders.collect())
     expected, best = {}, None
     for oid, when in rows:
         expected[oid] = best
         best = when if best is None or when > best else best
     assert got == expected
+
+
+def test_running_max_with_unevenly_spread_ids(spark):
+    from orderloom.plans.quality import running_max_before
+
+    # Dense ids, a few far outliers and falling values, so every block boundary matters.
+    rows = [(i, (i * 37) % 101) for i in range(1, 2001)] + [(10**12, 5), (10**12 + 7, 200), (-(10**9), 50)]
+    df = spark.createDataFrame(rows, "id bigint, v int")
+    blocked = running_max_before(df, "id", "v", partitions=16)
+    got = {r.id: r.prior_max for r in blocked.collect()}
+    expected, best = {}, None
+    for i, v in sorted(rows):
+        expected[i] = best
+        best = v if best is None else max(best, v)
+    assert got == expected
