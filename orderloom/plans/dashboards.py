@@ -191,6 +191,20 @@ SELECT ProductID, min(UnitPrice) AS UnitPrice, max(CASE WHEN starts = 1 THEN pre
 FROM r GROUP BY ProductID, period
 """
 
+# Reference SQL: consecutive distinct statuses (stripped, lower case; null is a status
+# of its own) of each sale's versions in updated_at order.
+SALE_STATUS_TRANSITIONS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT order_id, updated_at, lower({sql_strip("status")}) AS s FROM sales_transactions
+  WHERE order_id IS NOT NULL AND updated_at IS NOT NULL
+), p AS (
+  SELECT order_id, s, lag(s) OVER w AS prev, lag(1) OVER w AS has_prev
+  FROM v WINDOW w AS (PARTITION BY order_id ORDER BY updated_at, s NULLS FIRST)
+)
+SELECT prev AS from_status, s AS to_status, count(*) AS transitions, count(DISTINCT order_id) AS sales
+FROM p WHERE has_prev = 1 AND prev IS DISTINCT FROM s GROUP BY 1, 2
+"""
+
 REPEAT_PURCHASE_INTERVAL_SQL = f"""
 WITH o AS (SELECT DISTINCT CustomerID, SalesOrderID, OrderDate FROM ({_ORDERS_SQL}) x WHERE OrderDate IS NOT NULL),
 g AS (SELECT CustomerID, OrderDate,
@@ -500,6 +514,40 @@ def product_price_periods(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 
+def sale_status_transitions(sales: DataFrame) -> DataFrame:
+    """How sales move between statuses: for each pair of consecutive, different
+    statuses among a sale's versions in ``updated_at`` order, the number of such
+    changes and of sales that made them.
+
+    Statuses are compared after stripping white space and lower-casing; a null status is
+    a status of its own and is reported as null. Exact repeats of a version count once,
+    versions without an order id or ``updated_at`` are left out, and versions of one
+    sale at the same moment are taken in status order. The runs are found over range
+    partitions, so a sale with very many versions is not gathered in one task.
+    """
+    norm = F.lower(strip_whitespace("status"))
+    tagged = F.when(norm.isNull(), F.lit("null")).otherwise(F.concat(F.lit("s:"), norm))
+    versions = (
+        sales.where(F.col("order_id").isNotNull() & F.col("updated_at").isNotNull())
+        .select("order_id", "updated_at", tagged.alias("__status"))
+        .distinct()
+    )
+    events = versions.select("order_id", F.struct("updated_at", "__status").alias("__at"), "__status")
+    runs = value_runs(events, "order_id", "__at", "__status")
+    changes = runs.where(F.col("previous_value").isNotNull() & (F.col("previous_value") != F.col("__status")))
+
+    def untagged(c: str):
+        return F.when(F.col(c) != "null", F.substr(F.col(c), F.lit(3)))
+
+    per_sale = changes.groupBy(
+        untagged("previous_value").alias("from_status"), untagged("__status").alias("to_status"), "order_id"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_sale.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("sales")
+    )
+
+
+
 def ship_delay_stats(orders: DataFrame) -> DataFrame:
     shipped = orders.where(
         (F.col("Status") == 5) & F.col("OrderDate").isNotNull() & F.col("ShipDate").isNotNull()
@@ -587,3 +635,7 @@ def run_ship_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_product_price_periods(spark: SparkSession, folder: str) -> DataFrame:
     return product_price_periods(cleaned_order_header(spark, folder), cleaned_order_detail(spark, folder))
+
+
+def run_sale_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return sale_status_transitions(read_table(spark, folder, "sales_transactions"))

@@ -44,6 +44,7 @@ CASES = [
     (dashboards.run_ship_delay_stats, dashboards.SHIP_DELAY_STATS_SQL),
     (dashboards.run_territory_quarterly_growth, dashboards.TERRITORY_QUARTERLY_GROWTH_SQL),
     (dashboards.run_product_price_periods, dashboards.PRODUCT_PRICE_PERIODS_SQL),
+    (dashboards.run_sale_status_transitions, dashboards.SALE_STATUS_TRANSITIONS_SQL),
     (dashboards.run_customer_cohort_retention, dashboards.CUSTOMER_COHORT_RETENTION_SQL),
     (dashboards.run_repeat_purchase_interval, dashboards.REPEAT_PURCHASE_INTERVAL_SQL),
     (quality.run_row_count_by_table, quality.ROW_COUNT_BY_TABLE_SQL),
