@@ -1,10 +1,11 @@
-"""Properties of the merges: row counts follow the matches, and results do not depend
-on how the inputs are partitioned."""
+"""Properties of the merges and of the runs of equal values: results equal a plain
+scan and do not depend on how the inputs are partitioned."""
 
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.operators.joins import left_merge
@@ -31,3 +32,27 @@ def test_left_merge_counts_and_partitioning(spark, left, right, parts):
 def test_distinct_rows_is_a_set(spark, rows):
     df = spark.createDataFrame(rows, "k int, s string")
     assert Counter(map(tuple, distinct_rows(df).collect())) == Counter(set(rows))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 30), st.integers(0, 2)), min_size=1, max_size=60),
+    parts=st.integers(1, 9),
+)
+def test_value_runs_equal_a_sorted_scan(spark, rows, parts):
+    from orderloom.operators.sequences import value_runs
+
+    df = spark.createDataFrame(rows, "k int, t int, v int").withColumn("at", F.struct("t", "v"))
+    got = Counter(
+        (r.k, r.t, r.v, r.previous_value, tuple(r.run_start))
+        for r in value_runs(df, "k", "at", "v", partitions=parts).collect()
+    )
+    expected = Counter()
+    for k in {k for k, _, _ in rows}:
+        prev, start = None, None
+        for t, v in sorted((t, v) for kk, t, v in rows if kk == k):
+            if prev is None or prev != v:
+                start = (t, v)
+            expected[(k, t, v, prev, start)] += 1
+            prev = v
+    assert got == expected
