@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpointed data (ranged rows, component labels) is removed by Spark once the
+    # job no longer refers to it, instead of piling up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Settings for a large cluster reading tens of terabytes: many initial shuffle
