@@ -25,6 +25,7 @@ from orderloom.llm.vocabulary import WordTextEncoder
 WEIGHT_UNITS = 1 << 20
 MOST_QUEUES = 1000
 REST = MOST_QUEUES
+BROADCAST_ROWS = 500_000
 
 STAGED = {"doc_id": "long", "source": "string", "part": "int", "before": "long", "n": "long", "ids": "binary"}
 PIECES = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long", "doc_tokens": "long",
@@ -116,6 +117,8 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
     bases = (parts.join(F.broadcast(queues), same, "left").select(parts["source"].alias("of"), F.col("part").alias("in"), "n",
                                                                   F.coalesce("queue", F.lit(REST)).alias("queue"))
              .select("of", "in", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    if parts.count() <= BROADCAST_ROWS:  # beyond that, the join picks its own way
+        bases = F.broadcast(bases)
     based = encoded.join(bases, encoded["source"].eqNullSafe(bases["of"]) & (encoded["part"] == bases["in"]))
     based = based.select("doc_id", "source", "queue", (F.col("base") + F.col("before")).alias("at"), "n", "ids")
 
