@@ -23,7 +23,7 @@ import logging
 from orderloom.plans import cleaned, warehouse, wide
 from orderloom.plans.weather import load_enrichment
 from orderloom.session import build_session
-from orderloom.sources.parquet import KeyedTable
+from orderloom.sources.parquet import BucketedTable
 from orderloom.sources.tables import read_table
 from orderloom.schemas import SALES_TRANSACTIONS
 
@@ -72,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "stage-headers":
         warehouse.load_staging_headers(spark, cleaned.cleaned_order_header(spark, args.source), args.output)
     elif args.command == "upsert-sales":
-        target = KeyedTable(spark, args.target, SALES_TRANSACTIONS, "order_id")
+        target = BucketedTable(spark, args.target, SALES_TRANSACTIONS, "order_id")
         warehouse.merge_latest_versions(target, read_table(spark, args.source, "sales_transactions"),
                                         "order_id", "updated_at")
 

@@ -11,6 +11,7 @@ a lost executor recomputes at most one round.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,7 @@ from orderloom.session import checkpoint_dir
 log = logging.getLogger(__name__)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` holds one column ``node``; ``links`` holds ``node`` and ``via`` (for
@@ -38,7 +38,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
         .distinct()
     ).checkpoint()
     labels = ids.select("n", F.col("n").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):  # ends: labels only fall
         via_min = edges.join(labels, "n").groupBy("v").agg(F.min("label").alias("vlabel"))
         reached = edges.join(via_min, "v").groupBy("n").agg(F.min("vlabel").alias("reached"))
         stepped = labels.join(reached, "n", "left").select(
@@ -54,7 +54,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str, via: str
         log.info("components round %d: %d labels changed", round_no, changed)
         if changed == 0:
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(labels: DataFrame, node: str) -> DataFrame:

@@ -50,6 +50,8 @@ def id_list_filter(df: DataFrame, column: str, ids) -> DataFrame:
     if ids is None:
         return df
     if isinstance(ids, DataFrame):
+        if ids.isEmpty():
+            return df
         id_col = ids.columns[0]
         keys = ids.select(F.col(id_col).alias("__id")).where(F.col("__id").isNotNull())
         return df.join(keys, F.col(column) == F.col("__id"), "left_semi")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.text import sql_strip
 from orderloom.operators.cleaning import clean_table
 from orderloom.plans.extracts import (
-    CUSTOMER_EXTRACT_SQL,
     load_customer_extract,
     order_detail_extract,
     order_header_extract,
@@ -26,12 +25,6 @@ CLEAN_ORDER_DETAIL_SQL = """
 SELECT DISTINCT SalesOrderID, SalesOrderDetailID, ProductID, OrderQty, UnitPrice, LineTotal FROM order_detail
 """
 
-CLEAN_CUSTOMER_PROFILE_SQL = f"""
-SELECT CustomerID, {sql_strip("FirstName")} AS FirstName, {sql_strip("LastName")} AS LastName,
-       {sql_strip("City")} AS City, StateProvinceID, {sql_strip("Territory")} AS Territory
-FROM (SELECT DISTINCT * FROM ({CUSTOMER_EXTRACT_SQL}) ce) d
-"""
-
 
 def cleaned_order_header(spark: SparkSession, folder: str) -> DataFrame:
     """All order headers, exact repeats once, SalesOrderNumber stripped."""

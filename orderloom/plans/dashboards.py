@@ -23,7 +23,7 @@ from orderloom.plans.cleaned import (
     cleaned_order_detail,
     cleaned_order_header,
 )
-from orderloom.plans.extracts import COMPLETED_SALES_EXTRACT_SQL, completed_sales_extract
+from orderloom.plans.extracts import completed_sales_extract
 from orderloom.sources.tables import read_table
 
 # ---------------------------------------------------------------------------
@@ -43,11 +43,6 @@ SELECT campaign_id, count(*) AS sales, sum(amount) AS amount, count(DISTINCT cus
 FROM ({_LATEST_SALES_SQL}) s WHERE status = 'completed' GROUP BY campaign_id
 """
 
-REGION_MONTHLY_COMPLETED_SALES_SQL = f"""
-SELECT region, CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS sales, sum(amount) AS amount
-FROM ({COMPLETED_SALES_EXTRACT_SQL}) c GROUP BY 1, 2
-"""
-
 ONLINE_SHARE_MONTHLY_SQL = f"""
 SELECT CAST(date_trunc('month', OrderDate) AS DATE) AS month, count(DISTINCT SalesOrderID) AS orders,
        count(DISTINCT CASE WHEN OnlineOrderFlag THEN SalesOrderID END) AS online_orders,
@@ -233,7 +228,7 @@ def latest_sales(spark: SparkSession, folder: str) -> DataFrame:
 def mean_days(start: F.Column, end: F.Column) -> F.Column:
     """Mean of (end - start) in days over rows where both are set, from an exact sum of
     microseconds, so the result does not depend on the order rows are added in."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(38,0)")
     return (F.sum(micros).cast("double") / F.count(micros)) / F.lit(86_400_000_000.0)
 
 
@@ -397,7 +392,7 @@ def product_sales_summary(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("qty").alias("units"),
         F.sum("total").cast("decimal(38,6)").alias("revenue"),
-        (F.sum("price_sum") / F.sum("price_n")).cast("double").alias("mean_unit_price"),
+        (F.sum("price_sum").cast("double") / F.sum("price_n").cast("double")).alias("mean_unit_price"),
     )
     return out
 

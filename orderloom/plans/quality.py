@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import sql_strip, strip_whitespace, text_columns
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.plans.cleaned import (
-    CLEAN_CUSTOMER_PROFILE_SQL,
     CLEAN_ORDER_HEADER_SQL,
     cleaned_customer_profile,
     cleaned_order_header,
@@ -106,11 +105,6 @@ FROM customer_account c
 WHERE NOT EXISTS (SELECT 1 FROM person p WHERE p.BusinessEntityID = c.PersonID)
 """
 
-CUSTOMER_PROFILE_FANOUT_SQL = f"""
-SELECT CustomerID, count(*) AS profile_rows, count(DISTINCT City) AS distinct_cities
-FROM ({CLEAN_CUSTOMER_PROFILE_SQL}) p GROUP BY CustomerID HAVING count(*) > 1
-"""
-
 LINE_DISCOUNT_REPORT_SQL = """
 SELECT SalesOrderDetailID, SalesOrderID, ProductID, list_total, LineTotal,
        CASE WHEN list_total = 0 THEN NULL
@@ -155,16 +149,6 @@ SELECT status, count(*) AS rows, lower({sql_strip("status")}) AS normalized,
 FROM sales_transactions GROUP BY status
 """
 
-TERRITORY_MISMATCH_REPORT_SQL = f"""
-WITH o AS (SELECT DISTINCT SalesOrderID, CustomerID, TerritoryID FROM ({CLEAN_ORDER_HEADER_SQL}) h),
-pt AS (SELECT CustomerID, list_sort(list(DISTINCT Territory)) AS profile_territories
-       FROM ({CLEAN_CUSTOMER_PROFILE_SQL}) p WHERE Territory IS NOT NULL GROUP BY CustomerID)
-SELECT o.SalesOrderID, o.CustomerID, {sql_strip("t.Name")} AS order_territory, pt.profile_territories,
-       coalesce(list_contains(pt.profile_territories, {sql_strip("t.Name")}), false) AS matches
-FROM o JOIN pt ON o.CustomerID = pt.CustomerID
-LEFT JOIN sales_territory t ON o.TerritoryID = t.TerritoryID
-"""
-
 ORDER_HEADER_QUARANTINE_SQL = f"""
 SELECT SalesOrderID, SalesOrderNumber, len(reasons) = 0 AS valid, reasons FROM (
   SELECT h.SalesOrderID, h.SalesOrderNumber,

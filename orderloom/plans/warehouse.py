@@ -23,7 +23,7 @@ from orderloom.operators.versions import latest_version
 from orderloom.plans.cleaned import CLEAN_ORDER_HEADER_SQL, cleaned_order_header
 from orderloom.schemas import HEADER_COLUMNS, ORDER_HEADER, SALES_TRANSACTIONS
 from orderloom.session import zone_path
-from orderloom.sources.parquet import KeyedTable, read_partitioned, replace_partitions, write_partitioned
+from orderloom.sources.parquet import BucketedTable, read_partitioned, replace_partitions, write_partitioned
 from orderloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -153,18 +153,24 @@ def ingest_sales_days(sales: DataFrame, target: str, first_day: dt.date, end_day
     day-partitioned ``target``, replacing those days' partitions and leaving the rest.
 
     A rerun replaces the same partitions with the same rows, and a run stopped midway
-    commits nothing, so reruns and restarts leave no duplicates and no gaps.
+    commits nothing, so reruns and restarts leave no duplicates and no gaps. A stored day
+    of which the source has no rows any more becomes empty.
     """
     end_day = end_day or first_day + dt.timedelta(days=1)
-    replace_partitions(daily_sales_rows(sales, first_day, end_day), target, "sale_day")
+    spark, rows = sales.sparkSession, daily_sales_rows(sales, first_day, end_day)
+    replace_partitions(rows, target, "sale_day")
+    stored = read_partitioned(spark, target, DAILY_SALES).where(
+        (F.col("sale_day") >= F.lit(first_day)) & (F.col("sale_day") < F.lit(end_day)))
+    left_over = stored.select("sale_day").distinct().join(rows.select("sale_day").distinct(), "sale_day", "left_anti")
+    for day in sorted(r.sale_day for r in left_over.collect()):
+        spark.createDataFrame([], SALES_TRANSACTIONS).write.mode("overwrite").parquet(f"{target}/sale_day={day}")
 
 
 # ---------------------------------------------------------------------------
 # Keyed merges
 # ---------------------------------------------------------------------------
 
-def merge_latest_versions(target: KeyedTable, batch: DataFrame, key: str, version: str,
-                          epoch: int | None = None) -> None:
+def merge_latest_versions(target: BucketedTable, batch: DataFrame, key: str, version: str) -> None:
     """Merge a batch into a keyed target, keeping for each key the version with the
     greatest ``version``: new keys are inserted, newer versions replace stored ones,
     equal or older ones change nothing. Merging the same batch again changes nothing.
@@ -173,10 +179,10 @@ def merge_latest_versions(target: KeyedTable, batch: DataFrame, key: str, versio
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
         return latest_version(stored.unionByName(rows.select(stored.columns)), key, version)
 
-    target.merge(batch, combine, epoch)
+    target.merge(batch, combine)
 
 
-def merge_replacing(target: KeyedTable, batch: DataFrame, key: str, epoch: int | None = None) -> None:
+def merge_replacing(target: BucketedTable, batch: DataFrame, key: str) -> None:
     """Merge a batch into a keyed target: stored rows of keys the batch holds are
     replaced, other stored rows stay, new keys are inserted. The batch must hold one
     row per key."""
@@ -186,7 +192,7 @@ def merge_replacing(target: KeyedTable, batch: DataFrame, key: str, epoch: int |
         kept = stored.join(rows.select(key), key, "left_anti")
         return kept.unionByName(rows.select(stored.columns))
 
-    target.merge(distinct_rows(batch), combine, epoch)
+    target.merge(distinct_rows(batch), combine)
 
 
 def cleaned_header_batch(header: DataFrame) -> DataFrame:
@@ -300,7 +306,7 @@ def run_sales_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame
     """Merge the whole sales table into the keyed target, then merge it again (which
     changes nothing), and return the target."""
     sales = read_table(spark, folder, "sales_transactions")
-    target = KeyedTable(spark, zone_path(spark, "warehouse", "sales_latest", folder), SALES_TRANSACTIONS, "order_id")
+    target = BucketedTable(spark, zone_path(spark, "warehouse", "sales_latest", folder), SALES_TRANSACTIONS, "order_id")
     merge_latest_versions(target, sales, "order_id", "updated_at")
     merge_latest_versions(target, sales, "order_id", "updated_at")
     return target.read()
@@ -308,7 +314,7 @@ def run_sales_transactions_upsert(spark: SparkSession, folder: str) -> DataFrame
 
 def run_order_header_upsert(spark: SparkSession, folder: str) -> DataFrame:
     batch = cleaned_header_batch(read_table(spark, folder, "order_header"))
-    target = KeyedTable(spark, zone_path(spark, "warehouse", "order_header", folder), ORDER_HEADER, "SalesOrderID")
+    target = BucketedTable(spark, zone_path(spark, "warehouse", "order_header", folder), ORDER_HEADER, "SalesOrderID")
     merge_replacing(target, batch, "SalesOrderID")
     merge_replacing(target, batch, "SalesOrderID")
     return target.read()

@@ -76,17 +76,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def zones_root(spark: SparkSession) -> str:
     """Root folder of the raw, staging, analytics and warehouse zones.
 
-    Taken from ``spark.orderloom.zones`` when set, else a ``zones`` folder beside the
-    session's checkpoint data, else an ``orderloom`` folder in the session's table
-    location (``spark.sql.warehouse.dir``).
+    Taken from ``spark.orderloom.zones`` when set, else a ``zones`` folder in the folder
+    that the session's checkpoints go to. That folder outlives the application, so the
+    next run finds the tables of this one; Spark's own checkpoints lie beside them, in a
+    folder named anew for each application.
     """
     root = spark.conf.get(ZONES_CONF, None)
     if root:
         return root.rstrip("/")
-    try:
-        return checkpoint_dir(spark) + "/zones"
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/orderloom"
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/") + "/zones"
+    return checkpoint_dir(spark).rpartition("/")[0] + "/zones"
 
 
 def zone_path(spark: SparkSession, zone: str, name: str, source: str | None = None) -> str:

@@ -11,12 +11,12 @@ from orderloom.sources.files import (
     read_written_csv,
 )
 from orderloom.sources.jdbc import jdbc_options, jdbc_scan
-from orderloom.sources.parquet import KeyedTable, read_partitioned, replace_partitions, write_partitioned
+from orderloom.sources.parquet import BucketedTable, read_partitioned, replace_partitions, write_partitioned
 from orderloom.sources.tables import read_table, read_tables, table_path
 
 __all__ = [
     "MISSING_TOKENS",
-    "KeyedTable",
+    "BucketedTable",
     "cast_by_name",
     "csv_scan",
     "csv_sink",

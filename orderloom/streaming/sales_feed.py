@@ -8,13 +8,13 @@ when caught up. A restart from the same checkpoint neither loses nor repeats row
 No job drops late rows: sales can arrive long after later-dated ones, so there is no
 watermark, and state is kept for every key the jobs need (distinct rows for the
 de-duplication, hours for the hourly counts). Tables that must show a current state
-(latest versions, running totals, hourly counts) are keyed tables updated from each
-micro-batch by a merge that rewrites only the key buckets the batch touches and records
-the batch's epoch, so a batch replayed after a restart changes nothing.
+(latest versions, hourly counts) are updated from each micro-batch by a merge that may be
+repeated; running totals are the sum of what each batch changed.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,20 +23,17 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.dates import timestamp_to_date
 from orderloom.operators.versions import latest_version
 from orderloom.schemas import SALES_TRANSACTIONS
-from orderloom.sources.parquet import KeyedTable, day_buckets, integer_buckets
+from orderloom.sources.parquet import BucketedTable, day_buckets, integer_buckets
 
-DAILY_TOTALS = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("sales", T.LongType()),
-    T.StructField("amount", T.DecimalType(29, 4)),
-])
-# Stored form of the daily totals: the amount sum and how many amounts were not null,
-# so that a day whose amounts are all null reads as null.
-DAILY_TOTALS_STATE = T.StructType([
+# What one batch changes in a day's totals; the number of amounts that are not null lets a
+# day without any read as null.
+DAILY_CHANGES = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("sales", T.LongType()),
     T.StructField("amount_sum", T.DecimalType(29, 4)),
     T.StructField("priced", T.LongType()),
+    T.StructField("stream", T.StringType()),
+    T.StructField("epoch", T.LongType()),
 ])
 HOURLY_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
@@ -44,28 +41,35 @@ HOURLY_COUNTS = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("amount", T.DecimalType(29, 4)),
 ])
+TASKS_PER_DAY = 16
 SALE_COLUMNS = SALES_TRANSACTIONS.fieldNames()
 
 
-def latest_sales_table(spark: SparkSession, path: str, ids_per_bucket: int = 1_000_000) -> KeyedTable:
+def latest_sales_table(spark: SparkSession, path: str, ids_per_bucket: int = 1_000_000) -> BucketedTable:
     """The latest-version table, keyed by order_id in buckets of consecutive ids."""
-    return KeyedTable(spark, path, SALES_TRANSACTIONS, "order_id", integer_buckets(ids_per_bucket))
+    return BucketedTable(spark, path, SALES_TRANSACTIONS, "order_id", integer_buckets(ids_per_bucket))
 
 
-def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The running daily totals, keyed by day in buckets of 31 days."""
-    return KeyedTable(spark, path, DAILY_TOTALS_STATE, "day", day_buckets(31))
+def hourly_counts_table(spark: SparkSession, path: str) -> BucketedTable:
+    """The hourly counts, keyed by window start in buckets of 7 days."""
+    return BucketedTable(spark, path, HOURLY_COUNTS, "window_start", day_buckets(7))
 
 
-def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The hourly counts, keyed by window start in buckets of 7 days."""
-    return KeyedTable(spark, path, HOURLY_COUNTS, "window_start", day_buckets(7))
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return spark.read.schema(DAILY_CHANGES).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], DAILY_CHANGES)
+        raise
 
 
-def read_daily_totals(totals: KeyedTable) -> DataFrame:
-    state = totals.read()
+def read_daily_totals(spark: SparkSession, changes: str) -> DataFrame:
+    """Sales and amount of each day with completed sales, from the changes of all batches."""
+    totals = read_changes(spark, changes).groupBy("day").agg(
+        F.sum("sales").alias("sales"), F.sum("amount_sum").alias("amount_sum"), F.sum("priced").alias("priced"))
     amount = F.when(F.col("priced") > 0, F.col("amount_sum")).cast("decimal(29,4)")
-    return state.select("day", "sales", amount.alias("amount"))
+    return totals.where("sales != 0").select("day", "sales", amount.alias("amount"))
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,9 +93,10 @@ def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def ingest_sales(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append every row of the feed, unchanged, to ``target`` partitioned by
     ``sale_day``. The file sink commits each batch once, recorded in the checkpoint.
-    Each batch is grouped by day first, so a batch writes one file per day it holds
-    rather than one per task and day."""
-    rows = stream.withColumn("sale_day", timestamp_to_date("sale_date")).repartition("sale_day")
+    Each batch is grouped by day and a few groups of order ids first: a batch writes few
+    files a day, and one that is all of one day is written by several tasks."""
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(TASKS_PER_DAY))
+    rows = stream.withColumn("sale_day", timestamp_to_date("sale_date")).repartition(F.col("sale_day"), spread)
     writer = rows.writeStream.format("parquet").option("path", target).partitionBy("sale_day").outputMode("append")
     return start_query(writer, checkpoint, available_now)
 
@@ -108,17 +113,13 @@ def _merge_latest(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return latest_version(stored.unionByName(rows.select(stored.columns)), "order_id", "updated_at")
 
 
-def latest_sales(stream: DataFrame, target: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def latest_sales(stream: DataFrame, target: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into a table keyed by order_id that keeps each sale's
-    version with the greatest updated_at; an older version arriving later changes
-    nothing, and a batch replayed after a restart changes nothing. Each merge rewrites
-    only the id buckets the batch touches."""
+    version with the greatest updated_at. An older version arriving later changes nothing,
+    and neither does a batch that is replayed after a restart or by a new checkpoint."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        done = target.last_epoch()
-        if done is not None and done >= epoch:
-            return
-        target.merge(batch.select(SALE_COLUMNS), _merge_latest, epoch)
+        target.merge(batch.select(SALE_COLUMNS), _merge_latest)
 
     return start_query(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -133,68 +134,42 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _apply_deltas(stored: DataFrame, deltas: DataFrame) -> DataFrame:
-    s, d = stored.alias("s"), deltas.alias("d")
-    joined = s.join(d, F.col("s.day") == F.col("d.day"), "full_outer")
-    total = joined.select(
-        F.coalesce(F.col("s.day"), F.col("d.day")).alias("day"),
-        (F.coalesce(F.col("s.sales"), F.lit(0)) + F.coalesce(F.col("d.sales"), F.lit(0))).alias("sales"),
-        (F.coalesce(F.col("s.amount_sum"), F.lit(0)) + F.coalesce(F.col("d.amount_sum"), F.lit(0)))
-        .cast("decimal(29,4)").alias("amount_sum"),
-        (F.coalesce(F.col("s.priced"), F.lit(0)) + F.coalesce(F.col("d.priced"), F.lit(0))).alias("priced"),
-    )
-    return total.where(F.col("sales") != 0)
-
-
-def apply_completed_batch(batch: DataFrame, epoch: int, latest: KeyedTable, totals: KeyedTable) -> None:
-    """Apply one micro-batch to the latest-version table and the daily totals.
+def apply_completed_batch(batch: DataFrame, epoch: int, latest: BucketedTable, changes: str, stream: str) -> None:
+    """Apply one micro-batch of ``stream`` to the latest-version table and the daily totals.
 
     The stored versions of the batch's sales are compared with their versions after the
-    merge; the totals move by the difference. When the latest-version table already
-    holds this epoch (a stop after its commit), the stored versions are read as of the
-    commit before it, so the totals still move exactly once.
+    merge. The difference is written first, to a partition of ``changes`` named by stream and
+    epoch, and then the sales are merged. If that partition exists, an earlier try has
+    written it and the merge alone is repeated, so every change counts exactly once.
     """
-    done_totals = totals.last_epoch()
-    if done_totals is not None and done_totals >= epoch:
-        return
+    spark = batch.sparkSession
     rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at")
-    touched = latest.touched_buckets(rows)
-    merged_commit = next((c for c in reversed(latest.commits()) if c.epoch == epoch), None)
-    before = None if merged_commit is None else merged_commit.seq - 1
-    stored = latest.read(as_of=before, buckets=touched).persist()
-    if merged_commit is None:
-        latest.merge(rows, _merge_latest, epoch)
-    old = stored.join(rows.select("order_id"), "order_id", "left_semi")
-    new = _merge_latest(old, rows)
-    deltas = _contributions(old, -1).unionByName(_contributions(new, 1)).groupBy("day").agg(
-        F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
-        F.sum("priced").alias("priced"),
-    )
-    changed = deltas.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
-    totals.merge(changed, _apply_deltas, epoch)
-    stored.unpersist()
-
-
-def completed_sales_daily(stream: DataFrame, latest: KeyedTable, totals: KeyedTable, checkpoint: str,
+    own = (F.col("stream") == stream) & (F.col("epoch") == epoch)
+    if read_changes(spark, changes).where(own).isEmpty():
+        old = latest.read().join(rows.select("order_id"), "order_id", "left_semi").select(SALE_COLUMNS)
+        moved = _contributions(old, -1).unionByName(_contributions(_merge_latest(old, rows), 1)).groupBy("day").agg(
+            F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
+            F.sum("priced").alias("priced"))
+        moved = moved.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
+        (moved.withColumns({"stream": F.lit(stream), "epoch": F.lit(epoch).cast("bigint")}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("stream", "epoch").parquet(changes))
+    latest.merge(rows, _merge_latest)
+
+
+def completed_sales_daily(stream: DataFrame, latest: BucketedTable, changes: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Keep running daily totals of completed sales, counting each sale once in its
-    latest version.
-
-    For each micro-batch the stored versions of its sales are compared with the versions
-    after merging the batch: a sale leaves the day of its old version when that version
-    was completed and joins the day of its new one when that is completed. Only the
-    changed days are rewritten. Both tables record the batch's epoch with their commit;
-    a batch replayed after a stop between the two commits takes the stored versions from
-    the commit before its own merge, so every change is applied exactly once.
-    """
+    """Keep running daily totals of completed sales, counting each sale once in its latest
+    version: a sale leaves the day of its old version when that was completed and joins the
+    day of its new one when that is. ``read_daily_totals`` sums the changes of all batches."""
 
     def update(batch: DataFrame, epoch: int) -> None:
-        apply_completed_batch(batch, epoch, latest, totals)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_completed_batch(batch, epoch, latest, changes, query or checkpoint.replace("/", "_"))
 
     return start_query(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
-def hourly_counts(stream: DataFrame, target: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def hourly_counts(stream: DataFrame, target: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Rows and amount per whole hour of sale_date. Window state is kept in the
     checkpoint for every hour seen, so late rows still count in their hour; each batch
     emits the hours it changed, which replace their stored rows."""
@@ -209,7 +184,7 @@ def hourly_counts(stream: DataFrame, target: KeyedTable, checkpoint: str, availa
         hours = batch.select(
             F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rows", "amount"
         )
-        target.merge(hours, replace_hours, epoch)
+        target.merge(hours, replace_hours)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return start_query(writer, checkpoint, available_now)

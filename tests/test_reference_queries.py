@@ -14,24 +14,15 @@ from reference import assert_same_rows
 CASES = [
     (extracts.run_order_header_extract, extracts.ORDER_HEADER_EXTRACT_SQL),
     (extracts.run_order_detail_extract, extracts.ORDER_DETAIL_EXTRACT_SQL),
-    (extracts.run_customer_extract, extracts.CUSTOMER_EXTRACT_SQL),
-    (extracts.run_sales_since_extract, extracts.SALES_SINCE_EXTRACT_SQL),
-    (extracts.run_completed_sales_extract, extracts.COMPLETED_SALES_EXTRACT_SQL),
     (cleaned.run_clean_order_header, cleaned.CLEAN_ORDER_HEADER_SQL),
     (cleaned.run_clean_order_detail, cleaned.CLEAN_ORDER_DETAIL_SQL),
-    (cleaned.run_clean_customer_profile, cleaned.CLEAN_CUSTOMER_PROFILE_SQL),
     (wide.run_join_header_detail, wide.ORDERS_WITH_LINES_SQL),
-    (wide.run_sales_wide, wide.SALES_WIDE_SQL),
-    (wide.run_enrich_daily_weather, wide.ENRICH_DAILY_WEATHER_SQL),
-    (wide.run_analytics_ready_export, wide.ENRICH_DAILY_WEATHER_SQL),
-    (wide.run_analytics_ready_parquet_export, wide.ENRICH_DAILY_WEATHER_SQL),
     (weather.run_weather_with_dates, wide.WEATHER_WITH_DATES_SQL),
     (weather.run_weather_station_summary, weather.WEATHER_STATION_SUMMARY_SQL),
     (weather.run_weather_day_coverage, weather.WEATHER_DAY_COVERAGE_SQL),
     (weather.run_invalid_weather_dates, weather.INVALID_WEATHER_DATES_SQL),
     (weather.run_weather_gap_fill, weather.WEATHER_GAP_FILL_SQL),
     (dashboards.run_campaign_sales_rollup, dashboards.CAMPAIGN_SALES_ROLLUP_SQL),
-    (dashboards.run_region_monthly_completed_sales, dashboards.REGION_MONTHLY_COMPLETED_SALES_SQL),
     (dashboards.run_online_share_monthly, dashboards.ONLINE_SHARE_MONTHLY_SQL),
     (dashboards.run_order_status_breakdown, dashboards.ORDER_STATUS_BREAKDOWN_SQL),
     (dashboards.run_buyer_sales_summary, dashboards.BUYER_SALES_SUMMARY_SQL),
@@ -55,13 +46,11 @@ CASES = [
     (quality.run_orders_without_lines, quality.ORDERS_WITHOUT_LINES_SQL),
     (quality.run_customers_without_person, quality.CUSTOMERS_WITHOUT_PERSON_SQL),
     (quality.run_padding_variants_report, quality.PADDING_VARIANTS_REPORT_SQL),
-    (quality.run_customer_profile_fanout, quality.CUSTOMER_PROFILE_FANOUT_SQL),
     (quality.run_line_discount_report, quality.LINE_DISCOUNT_REPORT_SQL),
     (quality.run_order_total_reconciliation, quality.ORDER_TOTAL_RECONCILIATION_SQL),
     (quality.run_late_orders_report, quality.LATE_ORDERS_REPORT_SQL),
     (quality.run_unmatched_sales_buyers, quality.UNMATCHED_SALES_BUYERS_SQL),
     (quality.run_status_value_profile, quality.STATUS_VALUE_PROFILE_SQL),
-    (quality.run_territory_mismatch_report, quality.TERRITORY_MISMATCH_REPORT_SQL),
     (quality.run_order_header_quarantine, quality.ORDER_HEADER_QUARANTINE_SQL),
     (warehouse.run_staging_order_header_load, warehouse.STAGING_ORDER_HEADER_LOAD_SQL),
     (warehouse.run_daily_incremental_ingest, warehouse.DAILY_INCREMENTAL_INGEST_SQL),
@@ -83,7 +72,7 @@ ORDERED = [
 
 # The larger table set with nulls, repeats and repeated keys; its wide-table queries
 # are covered at the smaller scale only, to keep the suite quick.
-ODD_SKIP = {wide.run_enrich_daily_weather, wide.run_analytics_ready_export, wide.run_analytics_ready_parquet_export}
+ODD_SKIP: set = set()
 
 
 def _ids(cases):

@@ -4,6 +4,8 @@ import datetime as dt
 import decimal
 import os
 
+import pytest
+
 from orderloom.schemas import SALES_TRANSACTIONS
 from orderloom.streaming import sales_feed
 
@@ -43,7 +45,7 @@ def test_latest_version_and_daily_totals_follow_corrections(spark, scratch_dir):
     landing, ck1, ck2 = (os.path.join(scratch_dir, p) for p in ("landing", "ck1", "ck2"))
     latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"), ids_per_bucket=2)
     latest_b = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest_b"), ids_per_bucket=2)
-    totals = sales_feed.daily_totals_table(spark, os.path.join(scratch_dir, "totals"))
+    totals = os.path.join(scratch_dir, "totals")
 
     def run():
         stream = sales_feed.sales_stream(spark, landing)
@@ -59,34 +61,41 @@ def test_latest_version_and_daily_totals_follow_corrections(spark, scratch_dir):
     assert {r.order_id: r.status for r in latest.read().collect()} == {
         1: "refunded", 2: "completed", 3: "completed", 4: "completed"
     }
-    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(totals).collect()}
+    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(spark, totals).collect()}
     assert days == {
         dt.date(2024, 1, 1): (2, decimal.Decimal("3.5000")),
         dt.date(2024, 1, 2): (1, None),
     }
 
 
-def test_daily_totals_replay_after_a_stop_between_commits(spark, scratch_dir):
+def test_daily_totals_replay_after_a_stop_between_the_writes(spark, scratch_dir, monkeypatch):
     latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"), ids_per_bucket=2)
-    totals = sales_feed.daily_totals_table(spark, os.path.join(scratch_dir, "totals"))
-    first = spark.createDataFrame([_sale(1, "completed", 2, "5.00"), _sale(2, "completed", 2, "1.00")],
-                                  SALES_TRANSACTIONS)
-    sales_feed.apply_completed_batch(first, 0, latest, totals)
+    totals = os.path.join(scratch_dir, "totals")
+    first = spark.createDataFrame([_sale(1, "completed", 2, "5.00"), _sale(2, "completed", 2, "1.00")], SALES_TRANSACTIONS)
     second = spark.createDataFrame([_sale(1, "refunded", 4), _sale(5, "completed", 4, "2.00")], SALES_TRANSACTIONS)
-
-    real_merge = totals.merge
-
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped between the two commits")
-
-    totals.merge = stop
-    try:
-        sales_feed.apply_completed_batch(second, 1, latest, totals)
-    except RuntimeError:
-        pass
-    totals.merge = real_merge
-    assert latest.last_epoch() == 1 and totals.last_epoch() == 0
-    sales_feed.apply_completed_batch(second, 1, latest, totals)
-    sales_feed.apply_completed_batch(second, 1, latest, totals)
-    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(totals).collect()}
+    sales_feed.apply_completed_batch(first, 0, latest, totals, "a")
+
+    def stop(*args):
+        raise RuntimeError("stopped between the two writes")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(latest, "merge", stop)
+        with pytest.raises(RuntimeError):
+            sales_feed.apply_completed_batch(second, 1, latest, totals, "a")
+    for _ in range(2):
+        sales_feed.apply_completed_batch(second, 1, latest, totals, "a")
+    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(spark, totals).collect()}
     assert days == {dt.date(2024, 1, 1): (2, decimal.Decimal("3.0000"))}
+
+
+def test_a_new_checkpoint_loses_no_sales(spark, scratch_dir):
+    landing, totals = (os.path.join(scratch_dir, p) for p in ("landing", "totals"))
+    latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"))
+    other = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "other"))
+    for n in (1, 2):
+        _land(spark, landing, f"f{n}", [_sale(n, "completed", 2, "5.00")])
+        stream = sales_feed.sales_stream(spark, landing)
+        sales_feed.run_to_end(sales_feed.latest_sales(stream, latest, os.path.join(scratch_dir, f"a{n}")))
+        sales_feed.run_to_end(sales_feed.completed_sales_daily(stream, other, totals, os.path.join(scratch_dir, f"b{n}")))
+    assert sorted(r.order_id for r in latest.read().collect()) == [1, 2]
+    assert [r.sales for r in sales_feed.read_daily_totals(spark, totals).collect()] == [2]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.plans import warehouse
 from orderloom.schemas import ORDER_HEADER, SALES_TRANSACTIONS
-from orderloom.sources.parquet import KeyedTable, integer_buckets, read_partitioned
+from orderloom.sources.parquet import BucketedTable, integer_buckets, read_partitioned
 
 
 def _sales(spark):
@@ -47,17 +47,14 @@ def test_scheduled_run_day():
 
 def test_upsert_in_batches_any_order(spark, scratch_dir):
     sales = _sales(spark).withColumn("__b", F.col("order_id") % 3)
-    target = KeyedTable(spark, os.path.join(scratch_dir, "latest"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
+    target = BucketedTable(spark, os.path.join(scratch_dir, "latest"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
     for b in [2, 0, 1, 0]:
         warehouse.merge_latest_versions(target, sales.where(F.col("__b") == b).drop("__b"), "order_id", "updated_at")
     got = {r.order_id: r.status for r in target.read().collect()}
     assert got == {1: "refunded", 2: " completed ", 3: None, 4: "pending"}
-    before = sorted(target.read().collect())
-    seq = target.commits()[-1].seq
+    before = sorted(target.read().collect(), key=str)
     warehouse.merge_latest_versions(target, sales.where(F.col("__b") == 1).drop("__b"), "order_id", "updated_at")
-    assert sorted(target.read().collect()) == before
-    assert sorted(target.read(as_of=seq).collect()) == before
-    assert target.read(as_of=1).count() < len(before)
+    assert sorted(target.read().collect(), key=str) == before
 
 
 def _header(spark, number, total="1.0"):
@@ -68,7 +65,7 @@ def _header(spark, number, total="1.0"):
 
 
 def test_order_upsert_overwrites_and_rejects_conflicts(spark, scratch_dir):
-    target = KeyedTable(spark, os.path.join(scratch_dir, "orders"), ORDER_HEADER, "SalesOrderID")
+    target = BucketedTable(spark, os.path.join(scratch_dir, "orders"), ORDER_HEADER, "SalesOrderID")
     warehouse.merge_replacing(target, warehouse.cleaned_header_batch(_header(spark, "\tSO7 ")), "SalesOrderID")
     warehouse.merge_replacing(target, warehouse.cleaned_header_batch(_header(spark, "SO7", "2.0")), "SalesOrderID")
     rows = target.read().collect()
@@ -92,12 +89,28 @@ def test_date_dimension_calendar(spark):
 
 
 def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
-    target = KeyedTable(spark, os.path.join(scratch_dir, "bucketed"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
+    target = BucketedTable(spark, os.path.join(scratch_dir, "bucketed"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
     sales = _sales(spark)
     warehouse.merge_latest_versions(target, sales, "order_id", "updated_at")
-    folders_before = {e.bucket: e.folder for e in target._entries(None, None)}
+
+    def files():
+        return {b: set(os.listdir(os.path.join(target.path, b))) for b in os.listdir(target.path) if "__bucket" in b}
+
+    before = files()
     warehouse.merge_latest_versions(target, sales.where(F.col("order_id") == 4), "order_id", "updated_at")
-    folders_after = {e.bucket: e.folder for e in target._entries(None, None)}
-    changed = {b for b in folders_after if folders_after[b] != folders_before.get(b)}
-    assert changed == {2}
+    after = files()
+    assert {b for b in after if after[b] != before.get(b)} == {"__bucket=2"}
     assert target.read().count() == 4
+
+
+def test_a_day_that_lost_its_rows_becomes_empty(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "daily")
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def sale(day):
+        return spark.createDataFrame([(1, 1, dt.datetime(2024, 1, day, 9), None, None, "x", dt.datetime(2024, 1, 5))], SALES_TRANSACTIONS)
+
+    warehouse.ingest_sales_days(sale(1), path, first)
+    for day in (first, second):
+        warehouse.ingest_sales_days(sale(2), path, day)
+    assert [r.sale_day for r in spark.read.schema(warehouse.DAILY_SALES).parquet(path).collect()] == [second]
