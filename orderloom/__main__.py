@@ -5,11 +5,13 @@
     python -m orderloom daily-ingest    --source DIR --target DIR [--day YYYY-MM-DD]
     python -m orderloom stage-headers   --source DIR --output DIR
     python -m orderloom upsert-sales    --source DIR --target DIR
+    python -m orderloom land-raw        --target DIR [--weather FILE] [--demographics FILE]
 
 ``--source`` is a folder of ``<table>.parquet`` source tables (any URI the cluster can
 read). With ``--enrichment`` the weather comes from ``weather_daily.csv`` in that folder
 (absent or unusable weather gives a warning and the 20-column table); without it, from
-the ``weather_daily`` source table. Without ``--day`` the daily ingest loads the day
+the ``weather_daily`` source table. ``land-raw`` copies the given CSV files into the raw
+zone, under the names that ``--enrichment`` looks for. Without ``--day`` the daily ingest loads the day
 before the run, as the daily schedule does. Spark settings come from ``spark-submit``
 or the cluster defaults.
 """
@@ -23,6 +25,7 @@ import logging
 from orderloom.plans import cleaned, warehouse, wide
 from orderloom.plans.weather import load_enrichment
 from orderloom.session import build_session
+from orderloom.sources.files import raw_zone_ingest
 from orderloom.sources.parquet import BucketedTable
 from orderloom.sources.tables import read_table
 from orderloom.schemas import SALES_TRANSACTIONS
@@ -50,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     u = sub.add_parser("upsert-sales", help="merge second-source sales into the latest-version table")
     u.add_argument("--source", required=True)
     u.add_argument("--target", required=True)
+    r = sub.add_parser("land-raw", help="copy the enrichment CSV files into the raw zone")
+    r.add_argument("--target", required=True)
+    r.add_argument("--weather", default=None)
+    r.add_argument("--demographics", default=None)
     return p
 
 
@@ -75,6 +82,10 @@ def main(argv: list[str] | None = None) -> None:
         target = BucketedTable(spark, args.target, SALES_TRANSACTIONS, "order_id")
         warehouse.merge_latest_versions(target, read_table(spark, args.source, "sales_transactions"),
                                         "order_id", "updated_at")
+    elif args.command == "land-raw":
+        for name, source in (("weather_daily", args.weather), ("demographics", args.demographics)):
+            if source:
+                raw_zone_ingest(spark, source, f"{args.target.rstrip('/')}/{name}.csv", multiline=True)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,5 @@
-"""Ordered events of each key (the previous event, runs of one value), without
-gathering a key's events in one task.
+"""Ordered events of each key (the previous event, runs of one value, the middle value),
+without gathering a key's events in one task.
 
 A window partitioned by key would put every event of a hot key (one customer may place
 a large share of all orders) in a single task. Instead the events are range-partitioned
@@ -93,3 +93,31 @@ def value_runs(events: DataFrame, key: str, order: str, value: str, partitions:
     out = out.withColumn("run_start", run_start)
     return out.drop("__range", "__prev", "__first_o", "__first_v", "__inner", "__carried", "__first_starts",
                     "__start", "__began")
+
+
+def lower_median(rows: DataFrame, key: str, value: str, partitions: int | None = None) -> DataFrame:
+    """The exact lower median of each key's values: ``key`` and ``median``. Null values do
+    not count, and a key of nothing else has no row; a null key is a key of its own.
+
+    Equal values are counted together first. The counts are then range-partitioned on (key,
+    value) and summed up within each range. Only the first key of a range can continue from
+    earlier ones, so a table with one row per range carries its sum forward.
+    """
+    counted = rows.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("k"), F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("n"))
+    ranged = counted.repartitionByRange(*([partitions] if partitions else []), F.col("k"), F.col("v"))
+    ranged = ranged.withColumn("range", F.spark_partition_id())
+    so_far = Window.partitionBy("range", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    checkpoint_dir(rows.sparkSession)
+    ranged = ranged.withColumn("upto", F.sum("n").over(so_far)).checkpoint()
+
+    last = ranged.groupBy("range").agg(F.max(F.struct("k", "upto")).alias("last"))
+    same_key = Window.partitionBy("last.k").orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = last.select("range", F.struct("last.k", F.sum("last.upto").over(same_key).alias("upto")).alias("last"))
+    before = carried.select("range", F.lag("last").over(Window.orderBy("range")).alias("before"))
+    continued = F.col("before").isNotNull() & F.col("before.k").eqNullSafe(F.col("k"))
+    placed = ranged.join(F.broadcast(before), "range").select(
+        "k", "v", (F.col("upto") + F.when(continued, F.col("before.upto")).otherwise(0)).alias("upto"))
+    totals = ranged.groupBy(F.col("k").alias("of")).agg(F.sum("n").alias("total"))
+    upper = placed.join(totals, F.col("k").eqNullSafe(F.col("of"))).where(2 * F.col("upto") >= F.col("total"))
+    return upper.groupBy(F.col("k").alias(key)).agg(F.min("v").alias("median"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import date_from_parts, days_between, month_start, timestamp_to_date
 from orderloom.functions.text import sql_strip, strip_whitespace
 from orderloom.operators.cleaning import distinct_rows
-from orderloom.operators.sequences import previous_event, value_runs
+from orderloom.operators.sequences import lower_median, previous_event, value_runs
 from orderloom.operators.versions import latest_version
 from orderloom.plans.cleaned import (
     CLEAN_ORDER_DETAIL_SQL,
@@ -458,19 +458,21 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
 def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
     """Per customer: dated orders, orders that follow an earlier one, and the mean and
     (lower) median days between consecutive orders. The previous order is found with a
-    range-partitioned scan, so a customer with a large share of the orders is spread over
-    many tasks; the median is the quantile sketch's value (exact up to 10,000 gaps)."""
+    range-partitioned scan and so is the middle gap, so a customer with a large share of
+    the orders is spread over many tasks."""
     events = orders.where(F.col("OrderDate").isNotNull()).select(
         "CustomerID", F.struct("OrderDate", "SalesOrderID").alias("__at")
     ).distinct()
     with_prev = previous_event(events, "CustomerID", "__at")
     gap = days_between(F.col("__at.OrderDate"), F.col("previous.OrderDate"))
-    return with_prev.groupBy("CustomerID").agg(
+    per_customer = with_prev.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("previous").alias("repeat_orders"),
         mean_days(F.col("previous.OrderDate"), F.col("__at.OrderDate")).alias("mean_gap_days"),
-        F.percentile_approx(gap, 0.5, 10_000).alias("median_gap_days"),
     )
+    middle = lower_median(with_prev.select(F.col("CustomerID").alias("__customer"), gap.alias("gap")), "__customer", "gap")
+    return per_customer.join(middle, F.col("CustomerID").eqNullSafe(F.col("__customer")), "left").select(
+        "CustomerID", "orders", "repeat_orders", "mean_gap_days", F.col("median").alias("median_gap_days"))
 
 
 def product_price_periods(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ ones, so training data never has to fit on one machine.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from orderloom.functions.dates import date_from_parts, timestamp_to_date
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.plans.dashboards import daily_weather_sales, distinct_orders
+from orderloom.session import checkpoint_dir
 from orderloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -42,9 +44,9 @@ def _hash_share(col: str, seed: int) -> F.Column:
 
 def customer_rfm(orders: DataFrame) -> DataFrame:
     """Recency (days from the customer's last order to the last order of all),
-    frequency (distinct orders) and spend (sum of TotalDue) per customer."""
-    dated = orders.where(F.col("OrderDate").isNotNull())
-    per_order = dated.groupBy("CustomerID", "SalesOrderID").agg(
+    frequency (distinct orders) and spend (sum of TotalDue) per customer. Orders without a
+    date count for frequency and spend; a customer of nothing else has a null recency."""
+    per_order = orders.groupBy("CustomerID", "SalesOrderID").agg(
         F.max("OrderDate").alias("last"), F.sum("TotalDue").alias("due")
     )
     per_customer = per_order.groupBy("CustomerID").agg(
@@ -52,7 +54,7 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("due"), F.lit(0)).cast("double").alias("monetary"),
     )
-    latest = dated.select(F.max("OrderDate"))
+    latest = orders.select(F.max("OrderDate"))
     return per_customer.select(
         "CustomerID",
         F.datediff(F.to_date(latest.scalar()), F.to_date("last_order")).alias("recency_days"),
@@ -63,11 +65,14 @@ def customer_rfm(orders: DataFrame) -> DataFrame:
 
 def customer_segments(orders: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
     """k-means segments of customers on standardised recency, log frequency and log
-    spend. Segments are numbered 0..k-1 by increasing mean spend."""
-    rfm = customer_rfm(orders)
+    spend. Segments are numbered 0..k-1 by increasing mean spend. A customer without any
+    dated order is taken to be as far back as the longest absent one."""
+    checkpoint_dir(orders.sparkSession)
+    rfm = customer_rfm(orders).checkpoint()
+    longest = rfm.agg(F.max("recency_days")).first()[0] or 0
     feats = rfm.select(
         "*",
-        F.col("recency_days").cast("double").alias("f_recency"),
+        F.coalesce("recency_days", F.lit(longest)).cast("double").alias("f_recency"),
         F.log1p("frequency").alias("f_frequency"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("f_monetary"),
     )
@@ -76,7 +81,6 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = SEED) -> DataFr
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50),
     ])
-    feats = feats.persist()
     model = pipeline.fit(feats)
     clustered = model.transform(feats)
     order = clustered.groupBy("cluster").agg(F.avg("monetary").alias("m"))
@@ -93,26 +97,31 @@ def customer_segments(orders: DataFrame, k: int = 4, seed: int = SEED) -> DataFr
 def revenue_weather_fit(days: DataFrame) -> DataFrame:
     """Ordinary least squares of daily revenue on mean temperature and humidity.
 
-    Returns terms intercept, mean_dry_bulb, mean_humidity, r_squared and days.
+    Returns terms intercept, mean_dry_bulb, mean_humidity, r_squared and days. Fewer than
+    three days leave all but the last null, and r_squared is null where revenue never varies.
     """
     train = days.where(
         F.col("revenue").isNotNull() & F.col("mean_dry_bulb").isNotNull() & F.col("mean_humidity").isNotNull()
-    ).select(F.col("revenue").cast("double").alias("y"), "mean_dry_bulb", "mean_humidity")
+    ).select(F.col("revenue").cast("double").alias("y"), "mean_dry_bulb", "mean_humidity").persist()  # one row a day
     n = train.count()
     spark = days.sparkSession
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("value", T.DoubleType())])
     if n < 3:
-        return spark.createDataFrame([("days", float(n))], schema)
+        train.unpersist()
+        unknown = [(term, None) for term in ("intercept", "mean_dry_bulb", "mean_humidity", "r_squared")]
+        return spark.createDataFrame([*unknown, ("days", float(n))], schema)
     assembled = VectorAssembler(inputCols=["mean_dry_bulb", "mean_humidity"], outputCol="x").transform(train)
     lr = LinearRegression(featuresCol="x", labelCol="y", solver="normal", regParam=0.0,
                           standardization=False, fitIntercept=True)
     model = lr.fit(assembled)
     b1, b2 = model.coefficients.toArray().tolist()
+    r2 = float(model.summary.r2)
+    train.unpersist()
     rows = [
         ("intercept", float(model.intercept)),
         ("mean_dry_bulb", float(b1)),
         ("mean_humidity", float(b2)),
-        ("r_squared", float(model.summary.r2)),
+        ("r_squared", r2 if math.isfinite(r2) else None),
         ("days", float(n)),
     ]
     return spark.createDataFrame(rows, schema)
@@ -161,7 +170,9 @@ def late_shipment_classifier(feats: DataFrame, seed: int = SEED) -> DataFrame:
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="late", maxIter=100, regParam=0.01),
     ])
-    model = pipeline.fit(train.persist())
+    train = train.persist()
+    model = pipeline.fit(train)
+    train.unpersist()
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="late").evaluate(scored)
     log.info("late shipment model: held-out AUC %.3f", auc)
@@ -187,22 +198,21 @@ def revenue_forecast(days: DataFrame, weather: DataFrame, horizon: int = 30) ->
         F.month("__day").alias("m"), F.dayofmonth("__day").alias("d")
     ).agg(F.avg("DryBulbCelsius").alias("normal_temp"))
     history = days.where(F.col("revenue").isNotNull()).select("day", F.col("revenue").cast("double").alias("y"),
-                                                               "mean_dry_bulb")
-    first = history.select(F.min("day")).scalar()
-    last = history.select(F.max("day"))
+                                                               "mean_dry_bulb").persist()  # one row a day
+    first, last = history.agg(F.min("day"), F.max("day")).first()
 
     def with_features(df: DataFrame) -> DataFrame:
         joined = df.join(climate, (F.month("day") == F.col("m")) & (F.dayofmonth("day") == F.col("d")), "left")
         return joined.select(
             "*",
-            F.datediff("day", first).cast("double").alias("t"),
+            F.datediff("day", F.lit(first)).cast("double").alias("t"),
             F.dayofweek("day").cast("int").alias("weekday"),
             F.coalesce("mean_dry_bulb", "normal_temp", F.lit(0.0)).alias("temp"),
         )
 
     train = with_features(history)
     future = days.sparkSession.range(1, horizon + 1).select(
-        F.date_add(last.scalar(), F.col("id").cast("int")).alias("day"),
+        F.date_add(F.lit(last), F.col("id").cast("int")).alias("day"),
         F.lit(None).cast("double").alias("mean_dry_bulb"),
     )
     stages = [
@@ -211,6 +221,7 @@ def revenue_forecast(days: DataFrame, weather: DataFrame, horizon: int = 30) ->
         LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0),
     ]
     model = Pipeline(stages=stages).fit(train)
+    history.unpersist()
     scored = model.transform(with_features(future))
     return scored.select("day", F.col("prediction").alias("forecast_revenue"), F.col("temp").alias("expected_temp"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,23 +204,24 @@ def cleaned_header_batch(header: DataFrame) -> DataFrame:
 # Star schema
 # ---------------------------------------------------------------------------
 
-def sales_fact(header: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The line-level fact rows and the lines without an order (not loaded)."""
+def sales_fact(header: DataFrame, lines: DataFrame, orphans: Observation) -> DataFrame:
+    """The line-level fact rows. Lines without an order are left out; ``orphans`` counts
+    them as ``lines`` while the rows are computed."""
     fail_on_conflicting_copies(header, "SalesOrderID", "order headers")
     orders = distinct_rows(header).select(
-        "SalesOrderID", "CustomerID", "TerritoryID", date_key("OrderDate").alias("date_key"), "OnlineOrderFlag"
+        "SalesOrderID", "CustomerID", "TerritoryID", date_key("OrderDate").alias("date_key"), "OnlineOrderFlag",
+        F.lit(True).alias("__found"),
     )
-    distinct_lines = distinct_rows(lines)
-    fact = distinct_lines.join(orders, "SalesOrderID", "inner").select(SALES_FACT_COLUMNS)
-    orphans = distinct_lines.join(orders.select("SalesOrderID"), "SalesOrderID", "left_anti")
-    return fact, orphans
+    joined = distinct_rows(lines).join(orders, "SalesOrderID", "left")
+    counted = joined.observe(orphans, F.count_if(F.col("__found").isNull()).alias("lines"))
+    return counted.where("__found").select(SALES_FACT_COLUMNS)
 
 
 def load_sales_fact(spark: SparkSession, header: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     """Replace the fact table and report lines without an order instead of loading them."""
-    fact, orphans = sales_fact(header, lines)
-    fact.write.mode("overwrite").parquet(path)
-    missing = orphans.count()
+    orphans = Observation("lines without an order")
+    sales_fact(header, lines, orphans).write.mode("overwrite").parquet(path)
+    missing = orphans.get["lines"]
     if missing:
         log.warning("sales fact: %d order lines have no order header and were not loaded", missing)
     return spark.read.parquet(path).select(SALES_FACT_COLUMNS)

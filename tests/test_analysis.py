@@ -1,5 +1,6 @@
 """Approximate and model jobs checked against exact or brute-force computations."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -131,8 +132,7 @@ def test_linear_model_matches_least_squares(spark, sf001):
 def test_segments_cover_every_customer(spark, sf001):
     seg = models.run_customer_segments_kmeans(spark, sf001)
     rows = seg.collect()
-    customers = dashboards.distinct_orders(spark, sf001).where(F.col("OrderDate").isNotNull()) \
-        .select("CustomerID").distinct().count()
+    customers = dashboards.distinct_orders(spark, sf001).select("CustomerID").distinct().count()
     assert len(rows) == customers == len({r.CustomerID for r in rows})
     assert {r.segment for r in rows} <= set(range(4))
     spend = defaultdict(list)
@@ -164,6 +164,58 @@ def test_forecast_covers_next_thirty_days(spark, sf001):
     assert all(r.forecast_revenue is not None and math.isfinite(r.forecast_revenue) for r in out)
 
 
+def made_up_days(first, n):
+    """Invented daily revenue that follows the weekday and the temperature, with its weather."""
+    noise = np.random.default_rng(5).normal(0, 20, n).tolist()
+    days = [first + dt.timedelta(days=i) for i in range(n)]
+    warmth = [10 + 10 * math.sin(d.timetuple().tm_yday / 58) for d in days]
+    revenue = [1000 + 300 * (d.weekday() >= 5) + 20 * w + e for d, w, e in zip(days, warmth, noise, strict=True)]
+    return days, warmth, revenue
+
+
+def test_forecast_beats_the_average_on_held_out_days(spark):
+    days, warmth, revenue = made_up_days(dt.date(2021, 1, 1), 760)
+    known = len(days) - 30
+    history = spark.createDataFrame(list(zip(days[:known], revenue[:known], warmth[:known], strict=True)),
+                                    "day date, revenue double, mean_dry_bulb double")
+    weather = spark.createDataFrame([(d.year, d.month, d.day, w) for d, w in zip(days[:known], warmth[:known], strict=True)],
+                                    "Year int, Month int, Day int, DryBulbCelsius double")
+    got = {r.day: r.forecast_revenue for r in models.revenue_forecast(history, weather).collect()}
+    assert sorted(got) == days[known:]
+    error = np.mean([abs(got[d] - y) for d, y in zip(days[known:], revenue[known:], strict=True)])
+    average = np.mean([abs(np.mean(revenue[:known]) - y) for y in revenue[known:]])
+    assert error < average / 3
+
+
+def test_weather_fit_has_every_term_for_two_days(spark):
+    days = spark.createDataFrame([(1.0, 2.0, 3.0), (2.0, 3.0, 5.0)], "revenue double, mean_dry_bulb double, mean_humidity double")
+    assert {r.term: r.value for r in models.revenue_weather_fit(days).collect()} == {
+        "intercept": None, "mean_dry_bulb": None, "mean_humidity": None, "r_squared": None, "days": 2.0}
+
+
+def test_undated_orders_count_for_frequency_and_spend(spark):
+    day = dt.datetime(2024, 1, 1)
+    orders = spark.createDataFrame([(1, 10, day, 5.0), (1, 11, None, 7.0), (2, 12, None, 1.0), (3, 13, day + dt.timedelta(3), None)],
+                                   "CustomerID int, SalesOrderID int, OrderDate timestamp_ntz, TotalDue double")
+    assert sorted(map(tuple, models.customer_rfm(orders).collect())) == [(1, 3, 2, 12.0), (2, None, 1, 1.0), (3, 0, 1, 0.0)]
+    assert models.customer_segments(orders, k=2).where("segment is not null").count() == 3
+
+
+def test_lower_median_with_a_hot_key(spark):
+    from orderloom.operators.sequences import lower_median
+
+    rng = np.random.default_rng(3)
+    rows = [(1, int(v)) for v in rng.integers(0, 4000, 20_001)] + [(2, 7)] * 500 + [(2, 8)] * 500 + [(None, 3), (None, 1), (4, None)]
+    rows += [(int(k), int(v)) for k, v in zip(rng.integers(5, 40, 300), rng.integers(0, 9, 300), strict=True)]
+    by_key = defaultdict(list)
+    for k, v in rows:
+        if v is not None:
+            by_key[k].append(v)
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r.k: r["median"] for r in lower_median(df, "k", "v", partitions=8).collect()}
+    assert got == {k: sorted(vs)[(len(vs) - 1) // 2] for k, vs in by_key.items()}
+
+
 def test_previous_event_with_a_hot_key(spark):
     from orderloom.operators.sequences import previous_event
 
