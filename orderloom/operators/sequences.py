@@ -23,7 +23,8 @@ from orderloom.session import checkpoint_dir
 
 def previous_event(events: DataFrame, key: str, time: str, partitions: int | None = None) -> DataFrame:
     """Add ``previous``: the greatest ``time`` of the same ``key`` below this row's
-    ``time`` (null for a key's first event). Rows should be distinct in (key, time)."""
+    ``time`` (null for a key's first event). Rows should be distinct in (key, time).
+    A null key is a key of its own."""
     ranged = events.repartitionByRange(*( [partitions] if partitions else []), F.col(key), F.col(time))
     ranged = ranged.withColumn("__range", F.spark_partition_id())
     within = Window.partitionBy("__range", key).orderBy(time)
@@ -33,7 +34,7 @@ def previous_event(events: DataFrame, key: str, time: str, partitions: int | Non
     ordered = Window.orderBy("__range")
     before = last.select("__range", F.lag("__last").over(ordered).alias("__before"))
     out = ranged.join(F.broadcast(before), "__range", "left")
-    carried = F.when(F.col("__before.k") == F.col(key), F.col("__before.t"))
+    carried = F.when(F.col("__before.k").eqNullSafe(F.col(key)), F.col("__before.t"))
     return out.withColumn("previous", F.coalesce(F.col("__prev"), carried)).drop("__range", "__prev", "__before")
 
 
@@ -73,7 +74,7 @@ def value_runs(events: DataFrame, key: str, order: str, value: str, partitions:
     )
     before = last_rows.select("__range", F.lag("__last").over(ordered).alias("__before"))
     out = ranged.join(F.broadcast(before), "__range", "left")
-    carried_value = F.when(F.col("__before.k") == F.col(key), F.col("__before.v"))
+    carried_value = F.when(F.col("__before.k").eqNullSafe(F.col(key)), F.col("__before.v"))
     out = out.withColumn("__carried", carried_value).drop("__before")
     first_starts = F.col("__carried").isNull() | (F.col("__carried") != F.col("__first_v"))
     out = out.withColumn("__first_starts", first_starts)
@@ -88,7 +89,7 @@ def value_runs(events: DataFrame, key: str, order: str, value: str, partitions:
     run_start = (
         F.when(F.col("__inner") != F.col("__first_o"), F.col("__inner"))
         .when(F.col("__first_starts"), F.col("__first_o"))
-        .when(F.col("__began.k") == F.col(key), F.col("__began.o"))
+        .when(F.col("__began.k").eqNullSafe(F.col(key)), F.col("__began.o"))
     )
     out = out.withColumn("run_start", run_start)
     return out.drop("__range", "__prev", "__first_o", "__first_v", "__inner", "__carried", "__first_starts",

@@ -216,6 +216,14 @@ def test_lower_median_with_a_hot_key(spark):
     assert got == {k: sorted(vs)[(len(vs) - 1) // 2] for k, vs in by_key.items()}
 
 
+def test_previous_event_of_a_null_key_across_ranges(spark):
+    from orderloom.operators.sequences import previous_event
+
+    df = spark.range(2000).selectExpr("cast(null as bigint) as k", "id as t")
+    got = {r.t: r.previous for r in previous_event(df, "k", "t", partitions=8).collect()}
+    assert got == {t: t - 1 if t else None for t in range(2000)}
+
+
 def test_previous_event_with_a_hot_key(spark):
     from orderloom.operators.sequences import previous_event
 
