@@ -1,11 +1,13 @@
 """Quality rules on documents: counts within each text, and lines that many documents of
 one host repeat.
 
-Lines are normalised and hashed together with their host. A line counts once for each
-different surrounding it appears in, where the surrounding is the smallest hash among the
-document's other lines. Copies and near copies of one document share it, so they do not
-turn their own text into boilerplate. Lines above the limit are removed, and a document
-that keeps too little of its text is rejected.
+Lines are normalised and hashed together with their host, and equal texts of a host count
+as one document. Near copies must not turn their own text into boilerplate either, so a
+line counts once for each different surrounding it appears in. A document's surrounding is
+the smallest, or else the largest, hash among its other lines: near copies mostly share
+both, while two notices that always stand together can hide one of them but not both.
+Lines above the limit are removed, and a document that keeps too little of its text is
+rejected.
 """
 
 from __future__ import annotations
@@ -55,6 +57,19 @@ def count_text(text: str) -> tuple[list[int], list[list[bytes]]]:
             repeated_words(hashes)], [own for _, own in lines]
 
 
+def boilerplate_lines(texts: DataFrame, max_surroundings: int) -> DataFrame:
+    """Line hashes (``line``) above the limit, from one array ``__lines`` of them per document."""
+    ordered = texts.distinct().select(F.array_sort("__lines").alias("up")).withColumn("down", F.reverse("up"))
+    ends = ordered.select(F.explode("up").alias("line"), F.slice("up", 1, 2).alias("low"), F.slice("down", 1, 2).alias("high"))
+    seen = ends.select("line", F.posexplode(F.array("low", "high")).alias("end", "next")).select(
+        "line", "end", F.when(F.get("next", F.lit(0)) == F.col("line"), F.get("next", F.lit(1)))
+        .otherwise(F.get("next", F.lit(0))).alias("surrounding"))
+    return (seen.groupBy("line", "end", "surrounding").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("line", "end").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("documents"))
+            .where((F.col("surroundings") > max_surroundings) & (2 * F.col("surroundings") > F.col("documents")))
+            .select("line").distinct())
+
+
 def apply_quality_rules(documents: DataFrame, text: str = "text", host: str = "source", keep=None,
                         min_words: int = 50, max_repeat_percent: int = 50, max_surroundings: int = 20,
                         min_left_percent: int = 30, remove_lines: bool = False) -> DataFrame:
@@ -62,8 +77,8 @@ def apply_quality_rules(documents: DataFrame, text: str = "text", host: str = "s
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent``
     percent of them in repeated three-word windows. A line is boilerplate at its host when
-    it stands in more than ``max_surroundings`` different surroundings and these are over a
-    quarter of its documents. ``kept`` is false for base failures and for documents of which
+    it stands in more than ``max_surroundings`` different surroundings and these are over
+    half of its documents. ``kept`` is false for base failures and for documents of which
     less than ``min_left_percent`` percent of the words lie outside boilerplate lines.
     With ``remove_lines`` the boilerplate lines are also cut from ``text``.
 
@@ -96,15 +111,9 @@ def apply_quality_rules(documents: DataFrame, text: str = "text", host: str = "s
     counted = map_texts(tagged, "__tagged", {**COUNTS, "__lines": "longs", "__line_words": "ints"}, make_step, carried)
     counted = staged(counted.withColumn("__row", F.monotonically_increasing_id()), "quality-counts")
 
-    lowest = F.slice(F.array_sort("__lines"), 1, 2)
-    lines = counted.select("__row", lowest.alias("low"), F.explode(F.arrays_zip("__lines", "__line_words")).alias("l")).select(
-        "__row", F.col("l.__lines").alias("line"), F.col("l.__line_words").alias("words"),
-        F.coalesce(F.when(F.col("l.__lines") == F.get("low", F.lit(0)), F.get("low", F.lit(1)))
-                   .otherwise(F.get("low", F.lit(0))), F.lit(0)).alias("surrounding"))
-    frequent = (lines.groupBy("line", "surrounding").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("line").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("n").alias("documents"))
-                .where((F.col("surroundings") > max_surroundings) & (4 * F.col("surroundings") > F.col("documents")))
-                .select("line"))
+    lines = counted.select("__row", F.explode(F.arrays_zip("__lines", "__line_words")).alias("l")).select(
+        "__row", F.col("l.__lines").alias("line"), F.col("l.__line_words").alias("words"))
+    frequent = boilerplate_lines(counted.select("__lines"), max_surroundings)
     removed = lines.join(frequent, "line").groupBy("__row").agg(
         F.sum("words").alias("n_removed_words"), *([F.collect_list("line").alias("__cut")] if remove_lines else []))
     judged = counted.drop("__lines", "__line_words").join(removed, "__row", "left").drop("__row")

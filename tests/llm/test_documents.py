@@ -105,6 +105,22 @@ def test_boilerplate_is_cut_and_depleted_documents_go(spark):
     assert all(found[300 + i]["text"] == copied for i in range(60))
 
 
+def test_notices_that_always_stand_together_are_cut(spark):
+    rng = random.Random(7)
+    notices = [[prose(rng, 8), prose(rng, 8)] for _ in range(12)]
+    rows = [(100 * h + i, "\n".join([notice[0], *(prose(rng, 30) for _ in range(4)), notice[1]]), f"host{h}")
+            for h, notice in enumerate(notices) for i in range(50)]
+    near = [prose(rng, 30) for _ in range(16)]  # near copies: one line of each differs
+    for i in range(200):
+        lines = list(near)
+        lines[i % 16] += " edit" + "ab"[i % 2] * i
+        rows.append((5000 + i, "\n".join(lines), "host0"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for r in apply_quality_rules(docs, remove_lines=True).collect():
+        assert r["kept"]
+        assert r["n_removed_words"] == (16 if r["doc_id"] < 5000 else 0)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: an insult marks toxic ones, which also name one group far more often."""
