@@ -20,28 +20,42 @@ from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 from orderloom.llm.vocabulary import vocabulary_path
 
 
+READ = ("doc_id", "text", "source")
+
+
+def set_aside(name: str) -> str:
+    """Name of a document's column while an operator runs: those that no operator reads are
+    carried under names that none writes."""
+    return name if name in READ else f"__own_{name}"
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    return docs.select(*[F.col(f"`{c}`").alias(set_aside(c)) for c in docs.columns])
+
+
 def original_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
-    return result.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return result.select(*[F.col(f"`{set_aside(c)}`").alias(c) for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier scores below one half."""
+    """Documents that the toxicity classifier does not score above one half, which is also
+    its score for everything where no labels tell what is toxic."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id"))
-    scored = score_toxicity(docs, fit_toxicity(docs, labels), score="__toxicity")
-    return original_columns(scored.where(F.col("__toxicity") < 0.5), docs)
+    scored = score_toxicity(carried(docs), fit_toxicity(docs, labels), score="__toxicity")
+    return original_columns(scored.where(F.col("__toxicity") <= 0.5), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the boilerplate lines of their source."""
-    kept = apply_quality_rules(docs, remove_lines=True).where("kept")
+    kept = original_columns(apply_quality_rules(carried(docs), remove_lines=True).where("kept"), docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return original_columns(kept, docs)
+    return kept
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return original_columns(group_near_duplicates(docs, shingle_words=3, max_bits=3).where("is_first"), docs)
+    return original_columns(group_near_duplicates(carried(docs), shingle_words=3, max_bits=3).where("is_first"), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

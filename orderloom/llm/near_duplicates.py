@@ -225,8 +225,8 @@ def group_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str =
     labels = connected_components(ends.select("fingerprint").distinct(), ends, "fingerprint", "link")
     grouped = firsts.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
-    ids = grouped.join(smallest, "component").select("fingerprint", "smallest")
+    ids = grouped.join(smallest, "component").select("fingerprint", F.col("smallest").alias("__smallest"))
     found = printed.join(ids, "fingerprint")
     names = [c for c in printed.columns if c not in ("fingerprint", "__row")]
-    return found.select(*[f"`{c}`" for c in names], "fingerprint", F.col("smallest.key").alias("component_id"),
-                        (F.col("__row") == F.col("smallest.row")).alias("is_first"))
+    return found.select(*[f"`{c}`" for c in names], "fingerprint", F.col("__smallest.key").alias("component_id"),
+                        (F.col("__row") == F.col("__smallest.row")).alias("is_first"))

@@ -40,8 +40,8 @@ def test_components_match_brute_force(spark):
             words = b.split()
             words[rng.randrange(len(words))] = "edit"
             texts.append(" ".join(words))
-    rows = [(i + 10, t, "clash") for i, t in enumerate(texts)] + [(None, "one word", "x"), (11, "one word", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string").repartition(3)
+    rows = [(i + 10, t, "clash", "own") for i, t in enumerate(texts)] + [(None, "one word", "x", None), (11, "one word", "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string, smallest string").repartition(3)
     found = group_near_duplicates(docs).collect()
     prints = [slow_simhash(r["text"] or "") for r in found]
     assert [r["fingerprint"] % (1 << 64) for r in found] == prints
