@@ -27,12 +27,11 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# Settings for a large cluster reading tens of terabytes: many initial shuffle
-# partitions that adaptive execution coalesces to about 256 MB each, skew splitting
-# for hot keys, and input splits of 256 MB.
+# Settings for a large cluster: adaptive execution coalesces shuffle partitions to about
+# 256 MB each and splits those of hot keys; input splits are 256 MB. Streams are not planned
+# adaptively: their state has ``spark.sql.shuffle.partitions`` parts in every batch.
 CLUSTER_CONF = {
-    "spark.sql.shuffle.partitions": "20000",
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "1000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
@@ -44,14 +43,22 @@ CLUSTER_CONF = {
 ZONES_CONF = "spark.orderloom.zones"
 
 
+def cluster_conf(input_terabytes: float) -> dict[str, str]:
+    """``CLUSTER_CONF`` with the shuffle partitions that batch jobs start from: one for each
+    500 MB of input, and no more than a shuffle can keep track of (about 1 GB each at 100 TB)."""
+    partitions = min(100_000, max(1_000, round(2_000 * input_terabytes)))
+    return {**CLUSTER_CONF, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+
+
 def build_session(app_name: str = "orderloom", master: str | None = None, conf: dict | None = None,
-                  cluster: bool = False) -> SparkSession:
-    """Create (or return) a session with the recommended settings; ``cluster`` adds the
-    settings for large inputs (``CLUSTER_CONF``)."""
+                  input_terabytes: float | None = None) -> SparkSession:
+    """Create (or return) a session with the recommended settings; with ``input_terabytes``,
+    those for a large cluster and inputs of about that size (``cluster_conf``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
+    large = {} if input_terabytes is None else cluster_conf(input_terabytes)
+    for key, value in {**RECOMMENDED_CONF, **large, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -12,6 +12,7 @@ from orderloom.sources import (
     read_written_csv,
 )
 from orderloom.schemas import ORDER_DETAIL, WEATHER_DAILY
+from orderloom.session import cluster_conf
 
 
 def test_csv_round_trip_keeps_text(spark, scratch_dir):
@@ -74,6 +75,24 @@ def test_raw_zone_ingest_replaces_copy(spark, scratch_dir):
     assert (row.StationID, row.latitude, row.Day) == (1, 45.5, None)
 
 
+def test_values_that_do_not_parse_are_counted(spark, scratch_dir, caplog):
+    src, raw = os.path.join(scratch_dir, "src.csv"), os.path.join(scratch_dir, "raw")
+    with open(src, "w") as fh:  # made-up damage: two cells that are no numbers
+        fh.write("StationID,Year,Month,Day\n1,2024.0,1,x\n2,NA,,5\n3,20 24,1,1\n")
+    caplog.set_level(logging.WARNING)
+    rows = sorted(raw_zone_ingest(spark, src, raw, schema=WEATHER_DAILY).select("StationID", "Year", "Day").collect())
+    assert [tuple(r) for r in rows] == [(1, 2024, None), (2, None, 5), (3, None, 1)]
+    assert any("2 values do not parse" in m for m in caplog.messages)
+    open(src, "w").close()
+    assert raw_zone_ingest(spark, src, raw, schema=WEATHER_DAILY).count() == 0
+
+
+def test_shuffle_partitions_follow_the_input():
+    sizes = [int(cluster_conf(terabytes)["spark.sql.adaptive.coalescePartitions.initialPartitionNum"]) for terabytes in (0, 1, 10, 1000)]
+    assert sizes == [1000, 2000, 20_000, 100_000]
+    assert {cluster_conf(t)["spark.sql.shuffle.partitions"] for t in (1, 100)} == {"1000"}
+
+
 def test_jdbc_options_partitioned_read():
     opts = jdbc_options(
         url="jdbc:postgresql://db.example/sales", table="Sales.SalesOrderDetail", user="reader",
