@@ -113,5 +113,6 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
 
     lists = shards.join(tiles, ["group", "dim"]).select("dim", "ids", "values", "query_ids", "query_values").mapInArrow(run, schema_of(FOUND))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (lists.distinct().withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    # Equal rows share a dense rank, so each task cuts its own lists to k before they are shuffled.
+    return (lists.withColumn("rank", F.dense_rank().over(ranked)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score").distinct())
