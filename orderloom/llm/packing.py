@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.llm.rows import arrow_batch, schema_of, staged
@@ -79,6 +79,11 @@ def encode_queues(documents: DataFrame, vocabulary: str, end_id: int, key: str,
     return documents.select(*columns).mapInArrow(run, schema_of(STAGED))
 
 
+def sum_before(rows: WindowSpec) -> Column:
+    """Sum of ``n`` over the rows before each one."""
+    return F.coalesce(F.sum("n").over(rows.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
                    source: str = "source", window: int = 2048, grain: int = 512, end_id: int = 1,
                    mixture: Mapping[str | None, float] | None = None) -> DataFrame:
@@ -112,11 +117,14 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
 
     spark = documents.sparkSession
     queues = spark.createDataFrame([(r["source"], i) for i, r in enumerate(largest)], "source string, queue int")
-    earlier = Window.partitionBy("queue").orderBy("in", "of").rowsBetween(Window.unboundedPreceding, -1)
     same = parts["source"].eqNullSafe(queues["source"])
-    bases = (parts.join(F.broadcast(queues), same, "left").select(parts["source"].alias("of"), F.col("part").alias("in"), "n",
+    queued = parts.join(F.broadcast(queues), same, "left").select(parts["source"].alias("of"), F.col("part").alias("in"), "n",
                                                                   F.coalesce("queue", F.lit(REST)).alias("queue"))
-             .select("of", "in", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    # The last queue may hold any number of sources: they are summed up within each partition first.
+    partitions = queued.groupBy("queue", "in").agg(F.sum("n").alias("n")).select(
+        "queue", "in", sum_before(Window.partitionBy("queue").orderBy("in")).alias("earlier"))
+    inside = queued.withColumn("inside", sum_before(Window.partitionBy("queue", "in").orderBy("of")))
+    bases = inside.join(partitions, ["queue", "in"]).select("of", "in", "queue", (F.col("earlier") + F.col("inside")).alias("base"))
     if parts.count() <= BROADCAST_ROWS:  # beyond that, the join picks its own way
         bases = F.broadcast(bases)
     based = encoded.join(bases, encoded["source"].eqNullSafe(bases["of"]) & (encoded["part"] == bases["in"]))

@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from orderloom.llm.byte_pairs import encode_decode, read_ranks
+from orderloom.llm import packing
 from orderloom.llm.id_store import PerfectHash, ShardReader, read_id_store, write_id_store
 from orderloom.llm.packing import pack_documents
 from orderloom.llm.token_counts import count_tokens
@@ -102,6 +103,13 @@ def test_packing_places_every_token_once(documents, mixture):
     check_packing(rows, unique.collect(), 64)
 
 
+def test_sources_beyond_the_queues_share_one(documents, monkeypatch):
+    monkeypatch.setattr(packing, "MOST_QUEUES", 1)
+    unique = documents.where("doc_id is not null").dropDuplicates(["doc_id"]).repartition(4).checkpoint()
+    rows = pack_documents(unique, vocabulary_path("word_bpe_49k.json"), window=64, grain=16).collect()
+    check_packing(rows, unique.collect(), 64)
+
+
 def test_packing_holds_the_mixture_in_every_window(spark):
     rows = [(i, "cat " * (40 + i % 90), "big" if i % 4 else "small") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
