@@ -155,7 +155,7 @@ def link_group(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         frontier, left = [left[0]], left[1:]
         while frontier and len(left):
             one = frontier.pop()
-            near = np.bitwise_count(left ^ one) <= max_bits
+            near = np.bitwise_count((left ^ one).view(np.uint64)) <= max_bits  # signed counts the absolute value
             reached = left[near]
             links += [(int(one), int(x)) for x in reached]
             frontier += list(reached)

@@ -6,8 +6,9 @@ import re
 import pytest
 import xxhash
 
+from orderloom.llm import near_duplicates
 from orderloom.llm.line_frequency import apply_quality_rules
-from orderloom.llm.near_duplicates import allocate_thresholds, group_near_duplicates, simhash
+from orderloom.llm.near_duplicates import CROWDED, Partition, allocate_thresholds, group_near_duplicates, near_links, signed, simhash
 from orderloom.llm.text_quality import fit_quality, score_quality
 from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -65,6 +66,19 @@ def test_components_match_brute_force(spark):
     assert len({root(p) for p in prints}) < len(set(prints))
 
 
+def test_sign_bit_counts_once_in_a_crowded_place(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "plan_search", lambda *_: [Partition(tuple(range(8)), 3)])
+    rng = random.Random(8)
+    prints = [0, 1 << 63 | 1 << 62, 0xEE << 56]  # the first two are near, the third is 4 or more bits from both
+    while len(prints) <= 2 * CROWDED:
+        new = rng.getrandbits(56) << 8
+        if all((new ^ p).bit_count() > 3 for p in prints):
+            prints.append(new)
+    rows = spark.createDataFrame([(signed(p),) for p in prints], "fingerprint long")
+    links = {frozenset((r["a"], r["b"])) for r in near_links(rows, "fingerprint", 3).collect()}
+    assert links == {frozenset((0, signed(prints[1])))}
+
+
 def test_thresholds_cover_every_pair():
     import numpy as np
 
