@@ -13,6 +13,7 @@ from orderloom.llm.text_quality import fit_quality, score_quality
 from orderloom.llm.toxicity import fit_toxicity, score_toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LETTERS = str.maketrans("0123456789", "abcdefghij")  # lines that differ only in digits count as equal
 
 
 def prose(rng, n, words=400):
@@ -135,6 +136,28 @@ def test_notices_that_always_stand_together_are_cut(spark):
         assert r["n_removed_words"] == (16 if r["doc_id"] < 5000 else 0)
 
 
+def test_long_notices_are_cut_whole(spark):
+    rng = random.Random(9)
+    rows = []
+    for h, (n_notice, n_own) in enumerate([(4, 1), (6, 3), (10, 6), (10, 1)]):
+        notice = [prose(rng, 10) for _ in range(n_notice)]
+        rows += [(1000 * h + i, "\n".join(notice + [prose(rng, 10) for _ in range(n_own)]).translate(LETTERS), f"host{h}", 10 * n_notice) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, notice_words long")
+    assert all(r["n_removed_words"] == r["notice_words"] for r in apply_quality_rules(docs).collect())
+
+
+def test_near_copies_do_not_shield_a_notice(spark):
+    rng = random.Random(10)
+    notice, copied = prose(rng, 10), [prose(rng, 30) for _ in range(16)]
+    rows = [(i, "\n".join([notice, prose(rng, 60), prose(rng, 60)]).translate(LETTERS), "a") for i in range(60)]
+    for i in range(300):
+        lines = list(copied)
+        lines[i % 16] += f" edit{i}"
+        rows.append((1000 + i, "\n".join([notice, *lines]).translate(LETTERS), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["n_removed_words"] for r in apply_quality_rules(docs).collect()} == {10}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: an insult marks toxic ones, which also name one group far more often."""
