@@ -1,9 +1,8 @@
 """Main text of web pages by deducing the template that pages of one host share.
 
-Pages of a host are compared in groups. Tags that occur equally often on every page of a
-group form an equivalence class. The class of tags found once on each page, in one order,
-is the outer template; classes of repeated tags nest in its slots. What differs between
-pages fills the slots. Slots that lie in menus, headers, footers, sidebars, forms, adverts,
+Pages of a host are compared in groups. Tags that occur equally often on the pages of a
+group form an equivalence class. The class of tags found once on most pages, in one order,
+is the template. What differs between pages fills its slots. Slots that lie in menus, headers, footers, sidebars, forms, adverts,
 notices or comments are template furniture, and so are slots that say the same on every
 page unless the page marks them as its article.
 """
@@ -60,25 +59,26 @@ def is_furniture(kind: str, name: str) -> bool:
     return len(kind) > len(name) and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", kind[len(name):]))
 
 
-def deduce_template(pages: list[list[tuple[str, str, str]]]) -> list[str]:
-    """The tags found exactly once on every page and in the same order on all of them."""
-    vectors: dict[str, list[int]] = defaultdict(lambda: [0] * len(pages))
-    for number, tokens in enumerate(pages):
-        for kind, n in Counter(k for k, _, _ in tokens[1:]).items():
-            vectors[kind][number] = n
-    classes: dict[tuple[int, ...], set[str]] = defaultdict(set)
-    for kind, vector in vectors.items():
-        classes[tuple(vector)].add(kind)
-    outer = classes.get((1,) * len(pages), set())
-    orders = [[k for k, _, _ in tokens[1:] if k in outer] for tokens in pages]
-    while orders and any(order != orders[0] for order in orders):  # not nested alike: leave the tags that move
-        moved = {a for order in orders for a, b in zip(orders[0], order, strict=True) if a != b}
-        orders = [[k for k in order if k not in moved] for order in orders]
-    return orders[0] if orders else []
+def deduce_template(pages: list[list[tuple[str, str, str]]]) -> set[str]:
+    """The tags found exactly once, and in the same order, on most of the pages with tags."""
+    orders = []
+    for tokens in pages:
+        counts = Counter(k for k, _, _ in tokens[1:])
+        if counts:
+            orders.append([k for k, _, _ in tokens[1:] if counts[k] == 1])
+    held = Counter(k for order in orders for k in order)
+    outer = {k for k, n in held.items() if 2 * n > len(orders)}
+    orders = [[k for k in order if k in outer] for order in orders]
+    usual = Counter(map(tuple, orders)).most_common(1)[0][0] if orders else ()
+    moved: Counter[str] = Counter()
+    for order in orders:
+        there, known = set(order), set(usual)
+        moved.update(a for a, b in zip([k for k in usual if k in there], [k for k in order if k in known], strict=True) if a != b)
+    return {k for k in outer if 2 * (held[k] - moved[k]) > len(orders)}
 
 
 def slot_blocks(tokens: list[tuple[str, str, str]], template: set[str]) -> list[tuple[str, bool, list[str]]]:
-    """Text of a page by slot: the template tag before it, whether it lies in an article, and
+    """Text of a page by slot: the template or article tag before it, whether it lies in an article, and
     its blocks. Text inside furniture is left out."""
     slots: list[tuple[str, bool, list[str]]] = [("", False, [])]
     held: list[str] = []
@@ -120,18 +120,24 @@ def slot_blocks(tokens: list[tuple[str, str, str]], template: set[str]) -> list[
 def extract_group(pages: list[str]) -> list[str]:
     """Main text of each page of one host; blocks in page order, one a line."""
     tokens = [tokens_of(p) for p in pages]
-    template = set(deduce_template(tokens))
-    slots = [slot_blocks(t, template) for t in tokens]
+    template = deduce_template(tokens)
+    slots = []
+    for page in tokens:
+        counts = Counter(k for k, _, _ in page)
+        slots.append(slot_blocks(page, {k for k in template if counts[k] == 1}))
     marked = [any(inside and blocks for _, inside, blocks in s) for s in slots]
-    said: dict[str, set[str]] = defaultdict(set)
-    for page in slots:
-        for tag, _, blocks in page:
-            said[tag].add("\n".join(blocks))
+    # A slot is known by the tags on both sides: a page that lacks one of them has another slot there.
+    places = [list(zip([s[0] for s in page], [s[0] for s in page[1:]] + [""], strict=True)) for page in slots]
+    said: dict[tuple[str, str], Counter[str]] = defaultdict(Counter)
+    for page, place in zip(slots, places, strict=True):
+        for at, (_, _, blocks) in zip(place, page, strict=True):
+            said[at]["\n".join(blocks)] += 1
+    repeated = {at for at, texts in said.items() if at[0] in template and len(texts) == 1 and texts.total() > 1}
     several = len({"\n".join("\n".join(b) for _, _, b in page) for page in slots}) > 2
     texts = []
-    for page, article in zip(slots, marked, strict=True):
-        kept = [blocks for tag, inside, blocks in page
-                if (inside if article else not (several and tag in template and len(said[tag]) == 1))]
+    for page, place, article in zip(slots, places, marked, strict=True):
+        kept = [blocks for at, (_, inside, blocks) in zip(place, page, strict=True)
+                if (inside if article else not (several and at in repeated))]
         texts.append("\n".join(b for blocks in kept for b in blocks))
     return texts
 

@@ -3,7 +3,7 @@
 import math
 import random
 
-from orderloom.llm.page_text import extract_page_text
+from orderloom.llm.page_text import extract_group, extract_page_text
 from orderloom.llm.vector_search import search_vectors
 
 
@@ -32,6 +32,12 @@ def test_main_text_of_pages(spark):
     assert extract_page_text(table.where("false")).count() == 0
 
 
+def test_pages_without_tags_leave_the_template():
+    pages = [page(i, f"<h2>Daily</h2><div id=story>News {i}</div>") for i in range(5)]
+    odd = ["", "Error 500", "<p>Gone</p>"]
+    assert extract_group(pages + odd) == [f"News {i}" for i in range(5)] + ["", "Error 500", "Gone"]
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.0004, 1.0]) for _ in range(6)]) for i in range(300)]
