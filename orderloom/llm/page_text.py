@@ -110,7 +110,7 @@ def slot_blocks(tokens: list[tuple[str, str, str]], template: set[str]) -> list[
         if bare and bare not in INLINE or kind in template:
             if bare not in INLINE:
                 close()
-            if kind in template and bare not in INLINE:
+            if (kind in template or bare in ARTICLE_TAGS) and bare not in INLINE:
                 slots.append((kind, articles > 0, []))
         held.append(" " + text if bare == "br" else text)
     close()

@@ -38,6 +38,11 @@ def test_pages_without_tags_leave_the_template():
     assert extract_group(pages + odd) == [f"News {i}" for i in range(5)] + ["", "Error 500", "Gone"]
 
 
+def test_article_with_a_tag_of_its_own_is_whole():
+    pages = [page(i, f"<p>Before</p><article id=post-{i}><p>A{i}<p>B{i}<h2>S{i}</h2><p>C{i}</article><p>After</p>") for i in range(5)]
+    assert extract_group(pages) == [f"A{i}\nB{i}\nS{i}\nC{i}" for i in range(5)]
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.0004, 1.0]) for _ in range(6)]) for i in range(300)]
