@@ -56,7 +56,7 @@ def tokens_of(page: str) -> list[tuple[str, str, str]]:
 def is_furniture(kind: str, name: str) -> bool:
     if name in FURNITURE_TAGS:
         return True
-    return len(kind) > len(name) and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", kind[len(name):]))
+    return name not in ("html", "body") and len(kind) > len(name) and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", kind[len(name):]))
 
 
 def deduce_template(pages: list[list[tuple[str, str, str]]]) -> set[str]:

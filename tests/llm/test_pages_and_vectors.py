@@ -43,6 +43,10 @@ def test_article_with_a_tag_of_its_own_is_whole():
     assert extract_group(pages) == [f"A{i}\nB{i}\nS{i}\nC{i}" for i in range(5)]
 
 
+def test_page_named_for_its_sidebar_keeps_its_text():
+    assert extract_group(['<html class="no-sidebar"><body class="post no-sidebar"><article>Text</article></body></html>']) == ["Text"]
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(6)
     rows = [(i, [rng.choice([-0.5, 0.25, 0.0004, 1.0]) for _ in range(6)]) for i in range(300)]
