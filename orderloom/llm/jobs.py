@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.byte_pairs import encode_decode
 from orderloom.llm.id_store import read_id_store, write_id_store
+from orderloom.llm.licenses import scan_licenses
 from orderloom.llm.line_frequency import apply_quality_rules
 from orderloom.llm.near_duplicates import group_near_duplicates
 from orderloom.llm.packing import pack_documents
@@ -88,3 +89,8 @@ def document_id_store(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "document-ids")
     write_id_store(read_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), path)
     return read_id_store(spark.read.parquet(path)).withColumnRenamed("key", "doc_id")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements of every document."""
+    return scan_licenses(read_table(spark, folder, "documents"), keep=["doc_id"])
