@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.rows import arrow_batch, schema_of, staged
-from orderloom.llm.vector_blocks import integer_blocks, meet, query_blocks, usable
+from orderloom.llm.vector_blocks import meet, query_blocks, row_blocks, usable
 
 CENTRES = 16
 SAMPLE_ROWS = 10_000
-SHARD_ROWS, TILE_ROWS = 16_384, 512
+SHARD_ROWS, TILE_ROWS = 8192, 512
 FIRST_VISIT = 1024
 FOUND = {"anchor_id": "long", "window": "int", "vec_id": "long", "score": "long"}
 NO_LIMIT = 2 ** 62
@@ -195,7 +195,7 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, key: str = "vec_id"
             .select(F.col(key).cast("long").alias("vec_id"), F.col(label).cast("long").alias("label"),
                     F.col(vector).alias("vector"), F.coalesce(anchors, F.lit(False)).alias("is_anchor")).dropDuplicates())
     codebooks = fit_codebooks(used, "vec_id", "vector", units)
-    shards = staged(integer_blocks(used, "vector", units, SHARD_ROWS, ["vec_id", "label"]), "negative-shards")
+    shards = row_blocks(used, vectors.count(), "vector", units, SHARD_ROWS, ["vec_id", "label"], "negative-shards")
     asked = used.where("is_anchor")
     count = asked.count()
     tiles = query_blocks(asked, count, "vector", units, TILE_ROWS, ["vec_id", "label"], "anchors")

@@ -66,6 +66,12 @@ def integer_blocks(rows: DataFrame, vector: str, units: int, most: int, longs: S
     return chosen.mapInArrow(run, schema_of(columns))
 
 
+def row_blocks(rows: DataFrame, count: int, vector: str, units: int, most: int, longs: Sequence[str], name: str) -> DataFrame:
+    """``integer_blocks`` of about ``count`` rows to search. Small partitions are read together, so
+    that blocks are full and a query gets few lists to merge."""
+    return staged(integer_blocks(rows.coalesce(1 + count // most), vector, units, most, longs), name)
+
+
 def query_blocks(rows: DataFrame, count: int, vector: str, units: int, most: int, longs: Sequence[str], name: str) -> DataFrame:
     """``integer_blocks`` of the ``count`` queries of a search, which may lie scattered over many partitions."""
     gathered = rows.repartition(1 + count // most, longs[0])

@@ -8,52 +8,16 @@ selection, and the short lists are merged per query, first where they are made.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.rows import arrow_batch, schema_of, staged
+from orderloom.llm.rows import arrow_batch, schema_of
+from orderloom.llm.vector_blocks import meet, query_blocks, row_blocks, usable
 
-BLOCK = {"dim": "int", "ids": "binary", "values": "binary"}
 FOUND = {"query_id": "long", "vec_id": "long", "score": "long"}
 SHARD_ROWS, TILE_ROWS = 8192, 1024
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector has components and all of them are numbers of finite size."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vector.isNotNull() & ~F.coalesce(bad, F.lit(False)) & (F.size(vector) > 0)
-
-
-def blocks(vectors: DataFrame, key: str, vector: str, units: int, rows: int) -> DataFrame:
-    """Pack the vectors of each partition into blocks of at most ``rows`` integer vectors of one length."""
-
-    def pack(dim, held):
-        ids, values = (np.concatenate(x) for x in zip(*held, strict=True))
-        return arrow_batch(BLOCK, [[dim], [ids.tobytes()], [values.tobytes()]])
-
-    def run(batches):
-        waiting: dict[int, list] = {}
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            lists = batch.column(1)
-            sizes = np.diff(lists.offsets.to_numpy())
-            flat = np.floor(lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * units).astype(np.int64)
-            starts = np.cumsum(sizes) - sizes
-            for dim in np.unique(sizes):
-                mine = np.flatnonzero(sizes == dim)
-                values = flat[starts[mine][:, None] + np.arange(dim)]
-                for at in range(0, len(mine), rows):
-                    held = waiting.setdefault(int(dim), [])
-                    held.append((ids[mine[at:at + rows]].astype(np.int64), values[at:at + rows]))
-                    if sum(len(i) for i, _ in held) >= rows:
-                        yield pack(int(dim), waiting.pop(int(dim)))
-        for dim, held in waiting.items():
-            yield pack(dim, held)
-
-    return vectors.select(F.col(key).cast("long"), F.col(vector).cast("array<double>")).mapInArrow(run, schema_of(BLOCK))
-
-
 def best_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, k: int):
     """The ``k`` best rows of each query, less its own, by score and then smaller id."""
     order = np.argsort(row_ids, kind="stable")
@@ -90,28 +54,22 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
     with the same key and vector count once. A search over no rows finds nothing.
     """
     def clean(table):
-        used = table.select(F.col(key), F.col(vector)).where(F.col(key).isNotNull() & usable(F.col(vector)))
-        return used.dropDuplicates([key, vector])
+        used = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
+        return used.where(F.col("id").isNotNull() & usable(F.col("vector"))).dropDuplicates()
 
     asked = clean(queries)
-    shards = staged(blocks(clean(vectors), key, vector, units, SHARD_ROWS)
-                    .withColumn("shard", F.monotonically_increasing_id()), "vector-shards")
-    tiles = staged(blocks(asked.repartition(1 + asked.count() // TILE_ROWS, key), key, vector, units, TILE_ROWS), "query-tiles")
-    # Queries are a small part of the rows, so it is they that are copied to each group of shards.
-    groups = max(1, shards.count())
-    shards = shards.withColumn("group", F.pmod(F.xxhash64("shard"), F.lit(groups))).drop("shard")
-    tiles = tiles.select("dim", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"),
-                         F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<bigint>")).alias("group"))
+    shards = row_blocks(clean(vectors), vectors.count(), "vector", units, SHARD_ROWS, ["id"], "vector-shards")
+    tiles = query_blocks(asked, asked.count(), "vector", units, TILE_ROWS, ["id"], "query-tiles")
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                dim = row["dim"]
-                yield arrow_batch(FOUND, best_rows(
-                    np.frombuffer(row["query_values"], np.int64).reshape(-1, dim), np.frombuffer(row["query_ids"], np.int64),
-                    np.frombuffer(row["values"], np.int64).reshape(-1, dim), np.frombuffer(row["ids"], np.int64), k))
+                rows, asked = (np.frombuffer(row[c], np.int64).reshape(-1, row["dim"]) for c in ("values", "query_values"))
+                ids, asked_ids = (np.frombuffer(row[c], np.int64) for c in ("id", "query_id"))
+                yield arrow_batch(FOUND, best_rows(asked, asked_ids, rows, ids, k))
 
-    lists = shards.join(tiles, ["group", "dim"]).select("dim", "ids", "values", "query_ids", "query_values").mapInArrow(run, schema_of(FOUND))
+    pairs = meet(shards, tiles).select("dim", "id", "values", "query_id", "query_values")
+    lists = pairs.mapInArrow(run, schema_of(FOUND))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     # Equal rows share a dense rank, so each task cuts its own lists to k before they are shuffled.
     return (lists.withColumn("rank", F.dense_rank().over(ranked)).where(F.col("rank") <= k)
