@@ -21,6 +21,8 @@ from orderloom.functions.text import sql_strip, strip_whitespace
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.operators.versions import latest_version
 from orderloom.plans.cleaned import CLEAN_ORDER_HEADER_SQL, cleaned_order_header
+from orderloom.plans.dashboards import distinct_orders, latest_sales
+from orderloom.plans.reconciliation import all_sales_fact
 from orderloom.schemas import HEADER_COLUMNS, ORDER_HEADER, SALES_TRANSACTIONS
 from orderloom.session import zone_path
 from orderloom.sources.parquet import BucketedTable, read_partitioned, replace_partitions, write_partitioned
@@ -69,8 +71,8 @@ JOIN (SELECT DISTINCT * FROM ({CLEAN_ORDER_HEADER_SQL}) h) o ON l.SalesOrderID =
 """
 
 CUSTOMER_DIMENSION_LOAD_SQL = f"""
-WITH p AS (SELECT DISTINCT BusinessEntityID, {sql_strip("FirstName")} AS FirstName,
-                  {sql_strip("LastName")} AS LastName FROM person),
+WITH p AS (SELECT DISTINCT BusinessEntityID, nullif({sql_strip("FirstName")}, '') AS FirstName,
+                  nullif({sql_strip("LastName")}, '') AS LastName FROM person),
 a AS (SELECT DISTINCT AddressID, City, StateProvinceID FROM address),
 l AS (SELECT BusinessEntityID, min(AddressID) AS AddressID FROM entity_address
       WHERE AddressID IN (SELECT AddressID FROM address) GROUP BY 1)
@@ -230,11 +232,12 @@ def load_sales_fact(spark: SparkSession, header: DataFrame, lines: DataFrame, pa
 def customer_dimension(accounts: DataFrame, person: DataFrame, links: DataFrame, address: DataFrame,
                        states: DataFrame, territories: DataFrame) -> DataFrame:
     """One row per customer account with cleaned name and one chosen address: the
-    smallest linked AddressID that exists in the address table."""
+    smallest linked AddressID that exists in the address table. A name that is empty once
+    stripped counts as missing."""
     people = person.select(
         F.col("BusinessEntityID").alias("PersonID"),
-        strip_whitespace("FirstName").alias("FirstName"),
-        strip_whitespace("LastName").alias("LastName"),
+        F.nullif(strip_whitespace("FirstName"), F.lit("")).alias("FirstName"),
+        F.nullif(strip_whitespace("LastName"), F.lit("")).alias("LastName"),
     )
     fail_on_conflicting_copies(people, "PersonID", "persons")
     people = distinct_rows(people)
@@ -337,3 +340,8 @@ def run_customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
 def run_date_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     dim = date_dimension(read_table(spark, folder, "order_header"))
     return replace_table(spark, dim, zone_path(spark, "warehouse", "date_dimension", folder))
+
+
+def run_all_sales_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    fact = all_sales_fact(distinct_orders(spark, folder), latest_sales(spark, folder), read_table(spark, folder, "buyer_account"))
+    return replace_table(spark, fact, zone_path(spark, "warehouse", "all_sales_fact", folder))

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from orderloom.plans import cleaned, dashboards, extracts, quality, warehouse, weather, wide
+from orderloom.plans import affinity, cleaned, dashboards, extracts, quality, reconciliation, warehouse, weather, wide
 from orderloom.session import zone_path
 from reference import assert_same_rows
 
@@ -57,6 +57,12 @@ CASES = [
     (warehouse.run_sales_transactions_upsert, warehouse.SALES_TRANSACTIONS_UPSERT_SQL),
     (warehouse.run_customer_dimension_load, warehouse.CUSTOMER_DIMENSION_LOAD_SQL),
     (warehouse.run_date_dimension_load, warehouse.DATE_DIMENSION_LOAD_SQL),
+    (warehouse.run_all_sales_fact_load, reconciliation.ALL_SALES_FACT_LOAD_SQL),
+    (reconciliation.run_order_backlog_daily, reconciliation.ORDER_BACKLOG_DAILY_SQL),
+    (reconciliation.run_monthly_sales_restatement, reconciliation.MONTHLY_SALES_RESTATEMENT_SQL),
+    (reconciliation.run_customer_revenue_both_sources, reconciliation.CUSTOMER_REVENUE_BOTH_SOURCES_SQL),
+    (affinity.run_products_bought_together, affinity.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (affinity.run_product_recommendations, affinity.PRODUCT_RECOMMENDATIONS_SQL),
 ]
 
 # Jobs that must fail on order ids whose copies still differ after cleaning.
