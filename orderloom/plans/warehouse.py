@@ -3,8 +3,8 @@ incremental sales load, keyed merges and the star schema (sales fact, customer a
 date dimensions).
 
 Every load is safe to rerun: tables are replaced (whole, or partition by partition)
-through Spark's commit protocol, and merges rewrite only the key buckets they touch and
-then commit.
+through Spark's commit protocol, and merges write new copies of the key buckets they touch and
+then switch to them in one step.
 """
 
 from __future__ import annotations
@@ -172,16 +172,17 @@ def ingest_sales_days(sales: DataFrame, target: str, first_day: dt.date, end_day
 # Keyed merges
 # ---------------------------------------------------------------------------
 
-def merge_latest_versions(target: BucketedTable, batch: DataFrame, key: str, version: str) -> None:
+def merge_latest_versions(target: BucketedTable, batch: DataFrame, key: str, version: str, note: str | None = None) -> None:
     """Merge a batch into a keyed target, keeping for each key the version with the
     greatest ``version``: new keys are inserted, newer versions replace stored ones,
     equal or older ones change nothing. Merging the same batch again changes nothing.
-    Only the key buckets the batch touches are read and rewritten."""
+    Only the key buckets the batch touches are read and rewritten. A faulty batch merged with
+    a ``note`` can be undone by ``target.undo(note)``."""
 
     def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
         return latest_version(stored.unionByName(rows.select(stored.columns)), key, version)
 
-    target.merge(batch, combine)
+    target.merge(batch, combine, note)
 
 
 def merge_replacing(target: BucketedTable, batch: DataFrame, key: str) -> None:

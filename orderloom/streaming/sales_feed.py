@@ -9,11 +9,15 @@ No job drops late rows: sales can arrive long after later-dated ones, so there i
 watermark, and state is kept for every key the jobs need (distinct rows for the
 de-duplication, hours for the hourly counts). Tables that must show a current state
 (latest versions, hourly counts) are updated from each micro-batch by a merge that may be
-repeated; running totals are the sum of what each batch changed.
+repeated; running totals are the sum of what each batch changed, with finished batches folded
+into a base table.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +30,19 @@ from orderloom.schemas import SALES_TRANSACTIONS
 from orderloom.sources.parquet import BucketedTable, day_buckets, integer_buckets
 
 # What one batch changes in a day's totals; the number of amounts that are not null lets a
-# day without any read as null.
+# day without any read as null. The base table has the sums of finished batches in the same
+# form, and for each stream a row without a day that names the last batch folded in.
 DAILY_CHANGES = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("sales", T.LongType()),
     T.StructField("amount_sum", T.DecimalType(29, 4)),
     T.StructField("priced", T.LongType()),
-    T.StructField("stream", T.StringType()),
     T.StructField("epoch", T.LongType()),
+    T.StructField("stream", T.StringType()),
 ])
+BASE = T.StructType([*DAILY_CHANGES.fields, T.StructField("version", T.LongType())])
+# Batches of a stream take turns in this many folders; a batch is folded before its folder is reused.
+BATCH_FOLDERS = 8
 HOURLY_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("window_end", T.TimestampNTZType()),
@@ -55,21 +63,68 @@ def hourly_counts_table(spark: SparkSession, path: str) -> BucketedTable:
     return BucketedTable(spark, path, HOURLY_COUNTS, "window_start", day_buckets(7))
 
 
-def read_changes(spark: SparkSession, path: str) -> DataFrame:
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(DAILY_CHANGES).parquet(path)
+        return spark.read.schema(schema).option("ignoreMissingFiles", "true").parquet(path).select(schema.fieldNames())
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], DAILY_CHANGES)
+            return spark.createDataFrame([], schema)
         raise
 
 
-def read_daily_totals(spark: SparkSession, changes: str) -> DataFrame:
-    """Sales and amount of each day with completed sales, from the changes of all batches."""
-    totals = read_changes(spark, changes).groupBy("day").agg(
-        F.sum("sales").alias("sales"), F.sum("amount_sum").alias("amount_sum"), F.sum("priced").alias("priced"))
+def folded_batches(spark: SparkSession, totals: str) -> tuple[int, dict[str, int]]:
+    """Number of the base table's newest version, and the last batch of each stream in it."""
+    rows = read_if_present(spark, f"{totals}/base", BASE).where(F.col("day").isNull()).collect()
+    version = max((r.version for r in rows), default=0)
+    return version, {r.stream: r.epoch for r in rows if r.version == version}
+
+
+def open_changes(spark: SparkSession, totals: str, folded: dict[str, int]) -> DataFrame:
+    """Changes of the batches that are not in the base table yet."""
+    changes = read_if_present(spark, f"{totals}/changes", DAILY_CHANGES)
+    for stream, last in folded.items():
+        changes = changes.where((F.col("stream") != stream) | (F.col("epoch") > last))
+    return changes
+
+
+def all_changes(spark: SparkSession, totals: str, version: int, folded: dict[str, int]) -> DataFrame:
+    base = read_if_present(spark, f"{totals}/base", BASE).where(F.col("version") == version)
+    return summed_changes(base.drop("version").unionByName(open_changes(spark, totals, folded)))
+
+
+def summed_changes(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"), F.sum("priced").alias("priced"))
+
+
+def read_daily_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """Sales and amount of each day with completed sales, from the base table and the changes
+    of all batches since."""
+    sums = all_changes(spark, totals, *folded_batches(spark, totals))
     amount = F.when(F.col("priced") > 0, F.col("amount_sum")).cast("decimal(29,4)")
-    return totals.where("sales != 0").select("day", "sales", amount.alias("amount"))
+    return sums.where("sales != 0").select("day", "sales", amount.alias("amount"))
+
+
+def compact_daily_totals(spark: SparkSession, totals: str) -> None:
+    """Fold the changes of all batches so far into the base table.
+
+    The new base is one file with a row per day. It takes the place of the last base but one and
+    counts from the moment it is complete; since it names the batches it holds, their
+    changes are left out from then on. So a stopped compaction changes nothing, and a batch
+    that arrives again is known. Files do not grow with the number of batches: their folders
+    are reused."""
+    version, folded = folded_batches(spark, totals)
+    last = folded | {r.stream: r.epoch for r in open_changes(spark, totals, folded).groupBy("stream").agg(F.max("epoch").alias("epoch")).collect()}
+    if not last:
+        return
+    # Changes of a batch that arrives in the meantime wait for the next compaction.
+    known = [(F.col("stream") == stream) & (F.col("epoch") <= epoch) for stream, epoch in last.items()]
+    base = read_if_present(spark, f"{totals}/base", BASE).where(F.col("version") == version).drop("version")
+    changes = open_changes(spark, totals, folded).where(reduce(or_, known))
+    sums = summed_changes(base.unionByName(changes)).where((F.col("sales") != 0) | (F.col("priced") != 0) | (F.col("amount_sum") != 0))
+    rows = sums.unionByName(spark.createDataFrame(list(last.items()), "stream string, epoch bigint"), allowMissingColumns=True)
+    (rows.withColumn("version", F.lit(version + 1).cast("bigint")).select(BASE.fieldNames()).coalesce(1)
+     .write.mode("overwrite").parquet(f"{totals}/base/place={(version + 1) % 2}"))
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -134,29 +189,33 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def apply_completed_batch(batch: DataFrame, epoch: int, latest: BucketedTable, changes: str, stream: str) -> None:
+def apply_completed_batch(batch: DataFrame, epoch: int, latest: BucketedTable, totals: str, stream: str) -> None:
     """Apply one micro-batch of ``stream`` to the latest-version table and the daily totals.
 
     The stored versions of the batch's sales are compared with their versions after the
-    merge. The difference is written first, to a partition of ``changes`` named by stream and
-    epoch, and then the sales are merged. If that partition exists, an earlier try has
-    written it and the merge alone is repeated, so every change counts exactly once.
+    merge. The difference is written first, to a folder of the stream's own, and then the sales
+    are merged. If the difference is stored already, an earlier try has written it and the
+    merge alone is repeated, so every change counts exactly once.
     """
     spark = batch.sparkSession
-    rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at")
-    own = (F.col("stream") == stream) & (F.col("epoch") == epoch)
-    if read_changes(spark, changes).where(own).isEmpty():
-        old = latest.read().join(rows.select("order_id"), "order_id", "left_semi").select(SALE_COLUMNS)
-        moved = _contributions(old, -1).unionByName(_contributions(_merge_latest(old, rows), 1)).groupBy("day").agg(
-            F.sum("sales").alias("sales"), F.sum("amount_sum").cast("decimal(29,4)").alias("amount_sum"),
-            F.sum("priced").alias("priced"))
+    rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at").persist()
+    _, folded = folded_batches(spark, totals)
+    own = open_changes(spark, totals, folded).where(F.col("stream") == stream)
+    waiting = {r.epoch for r in own.select("epoch").distinct().collect()}
+    if epoch not in waiting and epoch > folded.get(stream, -1):
+        if any((e - epoch) % BATCH_FOLDERS == 0 for e in waiting):
+            compact_daily_totals(spark, totals)
+        old = latest.read_beside(rows).join(rows.select("order_id"), "order_id", "left_semi").select(SALE_COLUMNS)
+        moved = summed_changes(_contributions(old, -1).unionByName(_contributions(_merge_latest(old, rows), 1)))
         moved = moved.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
-        (moved.withColumns({"stream": F.lit(stream), "epoch": F.lit(epoch).cast("bigint")}).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("stream", "epoch").parquet(changes))
+        names = {"epoch": F.lit(epoch).cast("bigint"), "stream": F.lit(stream), "folder": F.lit(epoch % BATCH_FOLDERS)}
+        (moved.withColumns(names).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("stream", "folder").parquet(f"{totals}/changes"))
     latest.merge(rows, _merge_latest)
+    rows.unpersist()
 
 
-def completed_sales_daily(stream: DataFrame, latest: BucketedTable, changes: str, checkpoint: str,
+def completed_sales_daily(stream: DataFrame, latest: BucketedTable, totals: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Keep running daily totals of completed sales, counting each sale once in its latest
     version: a sale leaves the day of its old version when that was completed and joins the
@@ -164,7 +223,7 @@ def completed_sales_daily(stream: DataFrame, latest: BucketedTable, changes: str
 
     def update(batch: DataFrame, epoch: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_completed_batch(batch, epoch, latest, changes, query or checkpoint.replace("/", "_"))
+        apply_completed_batch(batch, epoch, latest, totals, query or checkpoint.replace("/", "_"))
 
     return start_query(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import os
+import random
 
 import pytest
 
@@ -99,3 +100,28 @@ def test_a_new_checkpoint_loses_no_sales(spark, scratch_dir):
         sales_feed.run_to_end(sales_feed.completed_sales_daily(stream, other, totals, os.path.join(scratch_dir, f"b{n}")))
     assert sorted(r.order_id for r in latest.read().collect()) == [1, 2]
     assert [r.sales for r in sales_feed.read_daily_totals(spark, totals).collect()] == [2]
+
+
+def test_compaction_keeps_totals_and_the_number_of_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sales_feed, "BATCH_FOLDERS", 3)
+    latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"))
+    totals, rng, now, sizes = os.path.join(scratch_dir, "totals"), random.Random(1), {}, set()
+    for epoch in range(10):
+        rows = [_sale(i, rng.choice(["completed", "completed", "pending"]), 2 + epoch, rng.choice(["1.00", "2.50", None]), rng.randint(1, 3))
+                for i in rng.sample(range(6), 2)]
+        now |= {r[0]: r for r in rows}
+        batch = spark.createDataFrame(rows, SALES_TRANSACTIONS)
+        sales_feed.apply_completed_batch(batch, epoch, latest, totals, "a")
+        if epoch in (4, 9):
+            before = sorted(sales_feed.read_daily_totals(spark, totals).collect())
+            sales_feed.compact_daily_totals(spark, totals)
+            assert sorted(sales_feed.read_daily_totals(spark, totals).collect()) == before
+            sales_feed.apply_completed_batch(batch, epoch, latest, totals, "a")  # the batch arrives again
+            sizes.add(sum(f.endswith(".parquet") for _, _, files in os.walk(totals) for f in files))
+    expected = {}
+    for r in now.values():
+        if r[5] == "completed":
+            sales, amount = expected.get(r[2].date(), (0, None))
+            expected[r[2].date()] = (sales + 1, amount if r[3] is None else (amount or 0) + r[3])
+    assert {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(spark, totals).collect()} == expected
+    assert len(sizes) == 1

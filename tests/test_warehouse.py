@@ -88,21 +88,113 @@ def test_date_dimension_calendar(spark):
     assert rows[3].month_start == dt.date(2024, 3, 1) and rows[0].quarter == 1
 
 
-def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+def test_merge_reads_and_writes_only_touched_buckets(spark, scratch_dir):
     target = BucketedTable(spark, os.path.join(scratch_dir, "bucketed"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
     sales = _sales(spark)
     warehouse.merge_latest_versions(target, sales, "order_id", "updated_at")
 
-    def files():
-        return {b: set(os.listdir(os.path.join(target.path, b))) for b in os.listdir(target.path) if "__bucket" in b}
+    def buckets(df):
+        return {f.split("__bucket=")[1].split("/")[0] for f in df.inputFiles()}
 
-    before = files()
-    warehouse.merge_latest_versions(target, sales.where(F.col("order_id") == 4), "order_id", "updated_at")
-    after = files()
-    assert {b for b in after if after[b] != before.get(b)} == {"__bucket=2"}
+    before = set(target.read().inputFiles())
+    one = sales.where(F.col("order_id") == 4)
+    assert buckets(target.read()) == {"0", "1", "2"} and buckets(target.read_beside(one)) == {"2"}
+    warehouse.merge_latest_versions(target, one, "order_id", "updated_at")
+    after = set(target.read().inputFiles())
+    assert {f.split("__bucket=")[1].split("/")[0] for f in after - before} == {"2"}
     assert target.read().count() == 4
 
 
+class Stopped(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("step", ["before the rows", "after the rows", "after the version"])
+def test_a_stopped_merge_loses_no_row(spark, scratch_dir, monkeypatch, step):
+    target = BucketedTable(spark, os.path.join(scratch_dir, "stopped"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
+    sales = _sales(spark)
+    first, second = sales.where("order_id != 1 AND order_id != 3"), sales.where("order_id IN (1, 3)")
+    warehouse.merge_latest_versions(target, first, "order_id", "updated_at")
+    before, commit = sorted(target.read().collect(), key=str), BucketedTable._commit
+
+    def stop(*args):
+        if step == "after the version":
+            commit(target, *args)
+        raise Stopped
+
+    def fail(stored, rows):
+        raise Stopped
+
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(target, "_commit", stop)
+            if step == "before the rows":
+                target.merge(second, fail)
+            else:
+                warehouse.merge_latest_versions(target, second, "order_id", "updated_at")
+        if step != "after the version":
+            assert sorted(target.read().collect(), key=str) == before
+    warehouse.merge_latest_versions(target, second, "order_id", "updated_at")
+    assert {r.order_id: r.status for r in target.read().collect()} == {1: "refunded", 2: " completed\u00a0", 3: None, 4: "pending"}
+
+
+def test_many_merges_restores_and_emptied_buckets(spark, scratch_dir):
+    """The table against a dictionary, through more merges than it keeps versions."""
+    rng = random.Random(4)
+    target = BucketedTable(spark, os.path.join(scratch_dir, "long"), SALES_TRANSACTIONS, "order_id", integer_buckets(3), history=3)
+    states, now = {0: {}}, {}
+    for version in range(1, 11):
+        known = [v for v in target.versions() if v in states]
+        if version > 3 and rng.random() < 0.35:
+            back = rng.choice(known)
+            target.restore(back)
+            now = dict(states[back])
+        else:
+            ids = rng.sample(range(9), rng.randint(1, 4))
+            when = dt.datetime(2024, 1, version)
+            batch = spark.createDataFrame([(i, 1, when, None, None, f"v{version}", when) for i in ids], SALES_TRANSACTIONS)
+            if rng.random() < 0.3:  # delete these keys
+                target.merge(batch, lambda stored, rows: stored.join(rows.select("order_id"), "order_id", "left_anti"))
+                now = {k: s for k, s in now.items() if k not in ids}
+            else:
+                warehouse.merge_replacing(target, batch, "order_id")
+                now = now | dict.fromkeys(ids, f"v{version}")
+        states[version] = dict(now)
+        assert {r.order_id: r.status for r in target.read().collect()} == now
+    assert len(target.versions()) == 3
+    with pytest.raises(ValueError):
+        target.restore(2)
+
+
+def test_undo_a_named_batch(spark, scratch_dir):
+    target = BucketedTable(spark, os.path.join(scratch_dir, "undone"), SALES_TRANSACTIONS, "order_id", integer_buckets(2))
+    sales = _sales(spark)
+    for name, batch in [("good", sales.where("order_id < 3")), ("faulty", sales.withColumn("status", F.lit("?"))), ("later", sales.where("order_id = 4"))]:
+        warehouse.merge_latest_versions(target, batch.withColumn("updated_at", F.expr("updated_at + INTERVAL 1 DAY")), "order_id", "updated_at", name)
+    for _ in range(2):  # an undo that was stopped may be repeated
+        target.undo("faulty")
+        assert {r.order_id: r.status for r in target.read().collect()} == {1: "refunded", 2: " completed\u00a0"}
+    with pytest.raises(ValueError):
+        target.undo("unknown")
+
+
+def test_customer_dimension_worked_by_hand(spark):
+    accounts = spark.createDataFrame([(1, 10), (2, 11), (3, None), (4, 99)], "CustomerID bigint, PersonID bigint")
+    person = spark.createDataFrame([(10, None, " Ada "), (10, "\u2003", "Ada"), (11, "Bo ", "Li")],
+                                   "BusinessEntityID bigint, FirstName string, LastName string")
+    links = spark.createDataFrame([(10, 7), (10, 5), (10, 3), (99, 5)], "BusinessEntityID bigint, AddressID bigint")
+    address = spark.createDataFrame([(5, " Rome", 1), (7, "Oslo", 2)], "AddressID bigint, City string, StateProvinceID bigint")
+    states = spark.createDataFrame([(1, 4), (2, None)], "StateProvinceID bigint, TerritoryID bigint")
+    territories = spark.createDataFrame([(4, "South ")], "TerritoryID bigint, Name string")
+    found = warehouse.customer_dimension(accounts, person, links, address, states, territories).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 10, None, "Ada", 5, "Rome", 1, "South"),
+        (2, 11, "Bo", "Li", None, None, None, None),
+        (3, None, None, None, None, None, None, None),
+        (4, 99, None, None, 5, "Rome", 1, "South"),
+    ]
+
+
 def test_a_day_that_lost_its_rows_becomes_empty(spark, scratch_dir):
     path = os.path.join(scratch_dir, "daily")
     first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
