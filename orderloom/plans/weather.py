@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import date_from_parts, timestamp_to_date
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.operators.enrich import weather_with_dates
-from orderloom.schemas import WEATHER_COLUMNS, WEATHER_DAILY
+from orderloom.schemas import DEMOGRAPHICS, WEATHER_COLUMNS, WEATHER_DAILY
 from orderloom.sources.files import optional_sources, raw_zone_ingest
 from orderloom.sources.tables import read_table
 
@@ -178,6 +178,16 @@ def land_weather(spark: SparkSession, source_file: str, raw_folder: str) -> Data
     return raw_zone_ingest(spark, source_file, raw_folder, schema=WEATHER_DAILY)
 
 
+def land_enrichment(spark: SparkSession, weather_file: str, demographics_file: str, raw_zone: str) -> tuple[DataFrame, DataFrame]:
+    """Land both enrichment files in the raw zone, under the names that ``load_enrichment``
+    looks for, and return the landed copies with their types. Text may hold line breaks
+    inside quotes; a file is then read by one task, so large ones should come in parts."""
+    zone = raw_zone.rstrip("/")
+    sources = [("weather_daily", weather_file, WEATHER_DAILY), ("demographics", demographics_file, DEMOGRAPHICS)]
+    weather, demographics = (raw_zone_ingest(spark, file, f"{zone}/{name}.csv", schema, multiline=True) for name, file, schema in sources)
+    return weather, demographics
+
+
 def load_enrichment(spark: SparkSession, folder: str) -> tuple[DataFrame | None, DataFrame | None]:
     """Load the optional weather and demographics files of an enrichment folder."""
     return optional_sources(spark, folder, weather_schema=WEATHER_DAILY)

@@ -66,6 +66,10 @@ WEATHER_DAILY = struct(
     "DryBulbCelsius double, WetBulbFarenheit int, WetBulbCelsius double, DewPointFarenheit int, "
     "DewPointCelsius double, RelativeHumidity int, WindSpeed int, WindDirection int"
 )
+DEMOGRAPHICS = struct(
+    "AreaID bigint, AreaName string, Notes string, Population bigint, Households bigint, "
+    "MedianAge double, MedianIncome double"
+)
 
 # Source tables by name, in the order the load checks list them.
 SOURCE_TABLES = {
