@@ -1,30 +1,36 @@
-"""Main text of web pages by deducing the template that pages of one host share.
+"""Main text of web pages by deducing the template that the pages of a host share.
 
-Pages of a host are compared in groups. Tags that occur equally often on the pages of a
-group form an equivalence class. The class of tags found once on most pages, in one order,
-is the template. What differs between pages fills its slots. Slots that lie in menus, headers, footers, sidebars, forms, adverts,
-notices or comments are template furniture, and so are slots that say the same on every
-page unless the page marks them as its article.
+Tags that occur equally often on every page of a host form an equivalence class. The tags found
+once on most pages are the outer template; classes of repeated tags, such as the parts of a list
+of teasers, are nested in its slots. What lies between template tags fills the slots. A slot
+that says the same on the host's pages belongs to the template, and so do menus, headers,
+footers, sidebars, forms, adverts, notices and comments.
+
+Occurrence vectors are summed up by host as digests, and so is what the slots say. So the pages
+themselves are never gathered or shuffled, and a page's text does not depend on how they are
+spread over partitions.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Callable, Iterator
 
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderloom.llm.rows import arrow_batch
+from orderloom.llm.rows import SLICE_ROWS, arrow_batch, schema_of, staged
 
-GROUP_PAGES = 200
-GROUP_CHARS = 8_000_000
+BROADCAST_CHARS = 50_000_000
 
-HIDDEN = re.compile(r"<(script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^>]*>",
+# A tag holds no "<" outside quotes, so that reading broken pages takes time in proportion to their length.
+HIDDEN = re.compile(r"<(script|style|noscript|template|svg|iframe|textarea|select)\b[^<>]*+>.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[!?][^<>]*+>",
                     re.S | re.I)
-TAG = re.compile(r"""<(/?[a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+TAG = re.compile(r"""<(/?[a-zA-Z][a-zA-Z0-9:-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""")
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 FURNITURE_TAGS = {"head", "title", "nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 FURNITURE_NAMES = {
@@ -32,6 +38,9 @@ FURNITURE_NAMES = {
     "consent", "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
     "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar",
 }
+# First parts of names that tell what a page has or lacks, and elements that are kept whatever their names.
+MODIFIERS = {"has", "no", "with", "without"}
+UNNAMED = {"html", "body", "h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
           "var", "wbr"}
@@ -54,125 +63,176 @@ def tokens_of(page: str) -> list[tuple[str, str, str]]:
 
 
 def is_furniture(kind: str, name: str) -> bool:
+    """Whether a tag or one of its names marks a part that is not main text. Names such as
+    ``with-sidebar`` tell what else the page has."""
     if name in FURNITURE_TAGS:
         return True
-    return name not in ("html", "body") and len(kind) > len(name) and not FURNITURE_NAMES.isdisjoint(re.split(r"[\s_-]+", kind[len(name):]))
+    if name in UNNAMED or name in INLINE:
+        return False
+    names = [re.split("[_-]", n) for n in kind[len(name):].split()]
+    return any(n[0] not in MODIFIERS and not FURNITURE_NAMES.isdisjoint(n) for n in names)
+
+
+def element_ends(tokens: list[tuple[str, str, str]]) -> list[int]:
+    """For each opening tag, the number of the tag that ends its element: its own closing tag, or
+    that of an element around it."""
+    ends, waiting, held = [len(tokens)] * len(tokens), [], Counter()
+    for i, (_, name, _) in enumerate(tokens):
+        if name[:1] == "/":
+            while held[name[1:]]:
+                opened = waiting.pop()
+                held[tokens[opened][1]] -= 1
+                ends[opened] = i
+                if tokens[opened][1] == name[1:]:
+                    break
+        elif name and name not in VOID:
+            waiting.append(i)
+            held[name] += 1
+    return ends
+
+
+def skipped_parts(tokens: list[tuple[str, str, str]]) -> list[int]:
+    """For each tag that opens template furniture, the number of the tag that ends it, else 0.
+    A part that holds the article is none, and on a page without one, neither is a named part
+    with most of the text, unless it holds comments."""
+    ends = element_ends(tokens)
+    texts, articles = [0], [0]
+    for _, name, text in tokens:
+        texts.append(texts[-1] + len(text))
+        articles.append(articles[-1] + (name in ARTICLE_TAGS))
+    found = [0] * len(tokens)
+    for i, (kind, name, _) in enumerate(tokens):
+        if name and name[0] != "/" and name not in VOID and is_furniture(kind, name):
+            most = not articles[-1] and name not in FURNITURE_TAGS and "comment" not in kind and 2 * (texts[ends[i]] - texts[i]) > texts[-1]
+            if articles[ends[i]] == articles[i] and not most:
+                found[i] = ends[i]
+    return found
 
 
-def deduce_template(pages: list[list[tuple[str, str, str]]]) -> set[str]:
-    """The tags found exactly once, and in the same order, on most of the pages with tags."""
-    orders = []
-    for tokens in pages:
-        counts = Counter(k for k, _, _ in tokens[1:])
-        if counts:
-            orders.append([k for k, _, _ in tokens[1:] if counts[k] == 1])
-    held = Counter(k for order in orders for k in order)
-    outer = {k for k, n in held.items() if 2 * n > len(orders)}
-    orders = [[k for k in order if k in outer] for order in orders]
-    usual = Counter(map(tuple, orders)).most_common(1)[0][0] if orders else ()
-    moved: Counter[str] = Counter()
-    for order in orders:
-        there, known = set(order), set(usual)
-        moved.update(a for a, b in zip([k for k in usual if k in there], [k for k in order if k in known], strict=True) if a != b)
-    return {k for k in outer if 2 * (held[k] - moved[k]) > len(orders)}
-
-
-def slot_blocks(tokens: list[tuple[str, str, str]], template: set[str]) -> list[tuple[str, bool, list[str]]]:
-    """Text of a page by slot: the template or article tag before it, whether it lies in an article, and
-    its blocks. Text inside furniture is left out."""
-    slots: list[tuple[str, bool, list[str]]] = [("", False, [])]
+def page_blocks(page: str, outer: set[str], nested: set[str]) -> list[tuple[str, bool, str]]:
+    """Blocks of text of a page outside furniture: the slot it lies in, whether it lies in an article, and the text.
+    A slot is named by the template tags before it, the outer and the nested one."""
+    tokens = tokens_of(page)
+    skips = skipped_parts(tokens)
+    blocks: list[tuple[str, bool, str]] = []
     held: list[str] = []
-    skipped, depth, articles = "", 0, 0
+    slot, inner, articles, until = "", "", 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            slots[-1][2].append(text)
+            blocks.append((f"{slot}|{inner}", articles > 0, text))
 
-    for kind, name, text in tokens:
+    for i, (kind, name, text) in enumerate(tokens):
+        if i < until:
+            continue
         bare = name.removeprefix("/")
-        if skipped:
-            if bare == skipped:
-                depth += -1 if name[0] == "/" else 1
-                if not depth:
-                    skipped = ""
-                    text = " " + text
-            if skipped:
-                continue
-        elif name and name[0] != "/" and bare not in VOID and is_furniture(kind, name):
+        if skips[i]:
             if bare not in INLINE:
                 close()
-            skipped, depth = bare, 1
+            until = skips[i]
             continue
-        if bare in ARTICLE_TAGS:
-            articles = max(0, articles + (-1 if name[0] == "/" else 1))
-        if bare and bare not in INLINE or kind in template:
-            if bare not in INLINE:
-                close()
-            if (kind in template or bare in ARTICLE_TAGS) and bare not in INLINE:
-                slots.append((kind, articles > 0, []))
+        if bare and bare not in INLINE:
+            close()
+            if bare in ARTICLE_TAGS:
+                articles = max(0, articles + (-1 if name[0] == "/" else 1))
+            if kind in outer:
+                slot, inner = kind, ""
+            elif kind in nested:
+                inner = kind
         held.append(" " + text if bare == "br" else text)
     close()
-    return slots
-
-
-def extract_group(pages: list[str]) -> list[str]:
-    """Main text of each page of one host; blocks in page order, one a line."""
-    tokens = [tokens_of(p) for p in pages]
-    template = deduce_template(tokens)
-    slots = []
-    for page in tokens:
-        counts = Counter(k for k, _, _ in page)
-        slots.append(slot_blocks(page, {k for k in template if counts[k] == 1}))
-    marked = [any(inside and blocks for _, inside, blocks in s) for s in slots]
-    # A slot is known by the tags on both sides: a page that lacks one of them has another slot there.
-    places = [list(zip([s[0] for s in page], [s[0] for s in page[1:]] + [""], strict=True)) for page in slots]
-    said: dict[tuple[str, str], Counter[str]] = defaultdict(Counter)
-    for page, place in zip(slots, places, strict=True):
-        for at, (_, _, blocks) in zip(place, page, strict=True):
-            said[at]["\n".join(blocks)] += 1
-    repeated = {at for at, texts in said.items() if at[0] in template and len(texts) == 1 and texts.total() > 1}
-    several = len({"\n".join("\n".join(b) for _, _, b in page) for page in slots}) > 2
-    texts = []
-    for page, place, article in zip(slots, places, marked, strict=True):
-        kept = [blocks for at, (_, inside, blocks) in zip(place, page, strict=True)
-                if (inside if article else not (several and at in repeated))]
-        texts.append("\n".join(b for blocks in kept for b in blocks))
-    return texts
+    return blocks
+
+
+def main_text(blocks: list[tuple[str, bool, str]], fixed: set[str]) -> str:
+    """The article's blocks where a page marks one, else those of all slots that are not ``fixed``."""
+    marked = any(inside for _, inside, _ in blocks)
+    return "\n".join(text for slot, inside, text in blocks if (inside if marked else slot not in fixed))
+
+
+def digest(*values) -> int:
+    return xxhash.xxh64_intdigest("\0".join(map(str, values)).encode("utf-8", "replace")) - (1 << 63)
+
+
+def gather(pages: DataFrame, columns: dict[str, str], describe: Callable[[dict], Iterator[tuple]]) -> DataFrame:
+    """The rows that ``describe`` gives for each page."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                rows = [row for page in batch.slice(at, SLICE_ROWS).to_pylist() for row in describe(page)]
+                yield arrow_batch(columns, list(zip(*rows, strict=True)) or [[] for _ in columns])
+
+    return pages.mapInArrow(run, schema_of(columns))
+
+
+def find_templates(pages: DataFrame) -> DataFrame:
+    """Outer and nested template tags of each host."""
+
+    def describe(page):
+        counts = Counter(kind for kind, _, _ in tokens_of(page["page"])[1:])
+        if counts:
+            counts[""] = 1  # stands for the page
+        for kind, n in counts.items():
+            yield page["host"], kind, int(n == 1), digest(page["key"], page["url"], n)
+
+    tags = gather(pages, {"host": "string", "kind": "string", "once": "int", "page": "long"}, describe)
+    vectors = tags.groupBy("host", "kind").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("once").alias("once"), F.bit_xor("page").alias("vector")).where("pages > 1 OR kind = ''")
+    everything = vectors.where("kind = ''").select("host", F.col("pages").alias("all"))
+    usual = vectors.where("kind != ''").join(everything, "host").where(2 * F.col("pages") > F.col("all"))
+    # A class is valid if its tags come with another, such as their closing tags.
+    classes = usual.groupBy("host", "vector", "all").agg(
+        F.collect_list("kind").alias("kinds"), F.collect_list(F.when(2 * F.col("once") > F.col("all"), F.col("kind"))).alias("outer"))
+    nested = F.when(F.size("kinds") > 1, F.array_except("kinds", "outer")).otherwise(F.array().cast("array<string>"))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list("outer")).alias("outer"), F.flatten(F.collect_list(nested)).alias("nested"))
+
+
+def find_fixed_slots(pages: DataFrame) -> DataFrame:
+    """Slots of each host that say the same on most of its pages, where its pages differ at all."""
+
+    def describe(page):
+        said: dict[str, list[str]] = {"": []}
+        for slot, _, text in page_blocks(page["page"], set(page["outer"] or ()), set(page["nested"] or ())):
+            said.setdefault(slot, []).append(text)
+            said[""].append(text)
+        for slot, texts in said.items():
+            yield page["host"], slot, digest(*texts)
+
+    slots = gather(pages, {"host": "string", "slot": "string", "text": "long"}, describe).groupBy("host", "slot").agg(
+        F.count(F.lit(1)).alias("pages"), F.min("text").alias("least"), F.max("text").alias("most"))
+    differ = slots.where("slot = '' AND least != most AND pages > 2").select("host", F.col("pages").alias("all"))
+    fixed = slots.where("slot != '' AND least = most").join(differ, "host").where(2 * F.col("pages") > F.col("all"))
+    return fixed.groupBy("host").agg(F.collect_list("slot").alias("fixed"))
+
+
+def beside_pages(pages: DataFrame, by_host: DataFrame, name: str) -> DataFrame:
+    """``pages`` with the columns that ``by_host`` has for their host. It is sent to all tasks
+    while it is small; beyond that, the join picks its own way."""
+    known = staged(by_host, name)
+    lists = [F.sum(F.length(F.array_join(c, " "))) for c in known.columns if c != "host"]
+    size = sum(n or 0 for n in known.agg(F.count(F.lit(1)) * 100, *lists).first())
+    return pages.join(F.broadcast(known) if size <= BROADCAST_CHARS else known, "host", "left")
 
 
 def extract_page_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``key``, ``url``, main ``text`` and its length ``n_chars`` in code points, per page.
 
-    Pages are range-partitioned by host, so a host with very many pages spans several tasks,
-    and are compared in groups of at most ``GROUP_PAGES``. A host's only page is read by its
-    own tags. Null or empty pages have an empty text; a null URL is a host of its own.
-    Character references are decoded, and white space inside a block becomes one space.
+    All pages of a host are compared. A host's only page is read by its own tags. Null or empty
+    pages have an empty text; a null URL is a host of its own. Character references are decoded,
+    and white space inside a block becomes one space; blocks stand in page order, one a line.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)", 1))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(page, F.lit("")).alias("page"), host.alias("host"))
-    order = ["host", F.xxhash64("key", "url")]
+    templated = beside_pages(rows, find_templates(rows), "page-templates")
+    known = beside_pages(templated, find_fixed_slots(templated), "fixed-slots")
     columns = {"key": "long", "url": "string", "text": "string", "n_chars": "long"}
-    schema = T.StructType([rows.schema["key"], T.StructField("url", T.StringType()), T.StructField("text", T.StringType()),
-                           T.StructField("n_chars", T.LongType())])
 
-    def finish(group):
-        texts = extract_group([g[2] for g in group])
-        return arrow_batch(columns, [[g[0] for g in group], [g[1] for g in group], texts, [len(t) for t in texts]])
+    def describe(page):
+        text = main_text(page_blocks(page["page"], set(page["outer"] or ()), set(page["nested"] or ())), set(page["fixed"] or ()))
+        yield page["key"], page["url"], text, len(text)
 
-    def run(batches):
-        group, size = [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, GROUP_PAGES):
-                for row in zip(*(c.to_pylist() for c in batch.slice(at, GROUP_PAGES).columns), strict=True):
-                    if group and (row[3] != group[-1][3] or len(group) >= GROUP_PAGES or size >= GROUP_CHARS):
-                        yield finish(group)
-                        group, size = [], 0
-                    group.append(row)
-                    size += len(row[2])
-        if group:
-            yield finish(group)
-
-    found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
-    return found.select(F.col("key").alias(key), F.col("url").alias(url), "text", "n_chars")
+    found = gather(known.withColumn("key", F.col("key").cast("long")), columns, describe)
+    return found.select(F.col("key").cast(rows.schema["key"].dataType).alias(key), F.col("url").alias(url), "text", "n_chars")

@@ -2,8 +2,9 @@
 
 import math
 import random
+import time
 
-from orderloom.llm.page_text import extract_group, extract_page_text
+from orderloom.llm.page_text import extract_page_text, page_blocks, tokens_of
 from orderloom.llm.vector_search import search_vectors
 
 
@@ -32,19 +33,55 @@ def test_main_text_of_pages(spark):
     assert extract_page_text(table.where("false")).count() == 0
 
 
-def test_pages_without_tags_leave_the_template():
+def texts_of(spark, pages, partitions=3):
+    """Main texts of pages of one host."""
+    rows = [(i, f"https://a.org/{i}", p) for i, p in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(partitions)
+    return [r.text for r in extract_page_text(table).orderBy("page_id").collect()]
+
+
+def test_pages_without_tags_leave_the_template(spark):
     pages = [page(i, f"<h2>Daily</h2><div id=story>News {i}</div>") for i in range(5)]
     odd = ["", "Error 500", "<p>Gone</p>"]
-    assert extract_group(pages + odd) == [f"News {i}" for i in range(5)] + ["", "Error 500", "Gone"]
+    assert texts_of(spark, pages + odd) == [f"News {i}" for i in range(5)] + ["", "Error 500", "Gone"]
 
 
-def test_article_with_a_tag_of_its_own_is_whole():
+def test_article_with_a_tag_of_its_own_is_whole(spark):
     pages = [page(i, f"<p>Before</p><article id=post-{i}><p>A{i}<p>B{i}<h2>S{i}</h2><p>C{i}</article><p>After</p>") for i in range(5)]
-    assert extract_group(pages) == [f"A{i}\nB{i}\nS{i}\nC{i}" for i in range(5)]
+    assert texts_of(spark, pages) == [f"A{i}\nB{i}\nS{i}\nC{i}" for i in range(5)]
+
+
+def test_names_do_not_cost_text(spark):
+    kept = {
+        '<html class="no-sidebar"><body class="post no-sidebar"><article>Text</article></body></html>': "Text",
+        '<div class="content sidebar"><article>Text</article><aside>x</aside></div>': "Text",
+        '<div class="content with-sidebar"><p>One<p>Two</div>': "One\nTwo",
+        '<div class="main banner"><p>A long text of the page</div><div class="ad">Buy</div>': "A long text of the page",
+        '<h2 class="section-header">Part</h2><p>Text': "Part\nText",
+        '<p>Please <span class="share">share</span> this': "Please share this",
+        '<form><article>Text<form>mail</form></article></form>': "Text",
+        '<article><p>Text<div class="ad">Buy<p>now</article><div class="comments">A much longer comment than the text</div>': "Text",
+        '<p>Text</p><div class="comments">A much longer comment than the text</div>': "Text",
+    }
+    for i, (html, text) in enumerate(kept.items()):
+        assert texts_of(spark, [html], 1) == [text], i
+
+
+def test_repeated_parts_of_lists_are_template(spark):
+    items = "".join(f"<section><div class=teaser>Teaser {{0}}{n}</div><div class=more>Read on</div></section>" for n in range(3))
+    pages = [f"<h1>Title {i}</h1><div class=story>Story {i}</div><ul>{items.format(i)}</ul><div class=legal>All rights reserved" for i in range(6)]
+    found = {parts: texts_of(spark, pages, parts) for parts in (1, 20)}
+    assert found[1] == found[20]
+    assert found[1][0].split("\n")[:2] == ["Title 0", "Story 0"]
+    assert "Read on" not in found[1][0] and "All rights reserved" not in found[1][0]
 
 
-def test_page_named_for_its_sidebar_keeps_its_text():
-    assert extract_group(['<html class="no-sidebar"><body class="post no-sidebar"><article>Text</article></body></html>']) == ["Text"]
+def test_broken_pages_take_little_time():
+    for broken in ("<a ", "<script ", "<!", "<a \"", "<div class='ad'>", "</p ", "<p>x</div>"):
+        start = time.monotonic()
+        page_blocks(broken * (1_000_000 // len(broken)), set(), set())
+        assert time.monotonic() - start < 5, broken
+    assert tokens_of("<p>cut <scr")[-1][2] == "cut <scr"
 
 
 def test_search_matches_brute_force(spark):
