@@ -15,8 +15,8 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from orderloom.llm.rows import map_texts
-from orderloom.llm.vocabulary import REMEMBERED_WORDS, SPLIT
+from orderloom.llm.rows import WordMemory, map_texts
+from orderloom.llm.vocabulary import SPLIT
 
 NO_RANK = 1 << 62
 LONG_WORD = 100
@@ -74,18 +74,15 @@ def merge_queued(pieces: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
     return [p for p in pieces if p]
 
 
-class MergedWords(dict):
-    """Words to their packed little-endian 32-bit ids; forgets all when it holds too many."""
+class MergedWords(WordMemory):
+    """Words to their packed little-endian 32-bit ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        packed = self[word] = np.array(merge_word(word.encode("utf-8"), self.ranks), "<u4").tobytes()
-        return packed
+    def work_out(self, word: str) -> bytes:
+        return np.array(merge_word(word.encode("utf-8"), self.ranks), "<u4").tobytes()
 
 
 def encode_decode(documents: DataFrame, ranks_path: str, text: str = "text", keep=None,

@@ -11,7 +11,6 @@ rejected.
 
 from __future__ import annotations
 
-import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -127,7 +126,7 @@ def apply_quality_rules(documents: DataFrame, text: str = "text", host: str = "s
                 tag, _, own = pair.partition("\n")
                 counts, lines = count_text(own)
                 weight: dict[int, int] = {}
-                at = zlib.crc32(tag.encode("utf-8"))
+                at = xxh64_intdigest(tag)
                 for words in lines:
                     key = line_key(words, at)
                     weight[key] = weight.get(key, 0) + len(words)
@@ -169,7 +168,7 @@ def cut_lines(judged: DataFrame, text: str, host: str) -> DataFrame:
             for i, cut in enumerate(cuts):
                 if cut and texts[i]:
                     tag = "\t" if hosts[i] is None else str(hosts[i]).replace("\n", " ")
-                    at, gone = zlib.crc32(tag.encode("utf-8")), set(cut)
+                    at, gone = xxh64_intdigest(tag), set(cut)
                     texts[i] = "\n".join(line for line in texts[i].split("\n")
                                          if not (w := line.encode("utf-8").split()) or line_key(w, at) not in gone)
             yield pa.RecordBatch.from_arrays(

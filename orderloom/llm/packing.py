@@ -24,7 +24,7 @@ from orderloom.llm.vocabulary import WordTextEncoder
 
 WEIGHT_UNITS = 1 << 20
 MOST_QUEUES = 1000
-REST = MOST_QUEUES
+PLACED_AT_ONCE = 1 << 20
 BROADCAST_ROWS = 500_000
 
 STAGED = {"doc_id": "long", "source": "string", "part": "int", "before": "long", "n": "long", "ids": "binary"}
@@ -40,20 +40,22 @@ class Schedule:
     weights: np.ndarray
     grain: int
 
-    def place(self, queue: int, at: np.ndarray) -> np.ndarray:
-        """Place in the packed stream of the queue's tokens ``at``, each the first of its piece."""
+    def place(self, queue: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Place in the packed stream of token ``at`` of each ``queue``, the first of its piece."""
         grains = self.totals // self.grain
         number = at // self.grain
-        served = np.zeros(len(at), np.int64)
-        own = self.weights[queue]
-        for other, (weight, most) in enumerate(zip(self.weights, grains, strict=True)):
-            if other == queue:
-                served += number
-            else:  # grains that the other queue has earned by then; on a tie the first queue is served first
-                earned = ((2 * number + 1) * weight - (other > queue)) // own
-                served += np.minimum((earned + 1) // 2, most)
+        served = np.empty(len(at), np.int64)
+        others = np.arange(len(self.weights))
+        step = max(1, PLACED_AT_ONCE // len(others)) if len(others) else 1
+        for first in range(0, len(at), step):
+            own, done = queue[first:first + step], number[first:first + step]
+            # Grains that each other queue has earned by then; on a tie the first queue is served first.
+            earned = ((2 * done + 1)[:, None] * self.weights - (others > own[:, None])) // self.weights[own][:, None]
+            counts = np.minimum((earned + 1) // 2, grains)
+            counts[np.arange(len(own)), own] = done
+            served[first:first + step] = counts.sum(axis=1)
         rest = self.totals % self.grain
-        after = grains.sum() * self.grain + rest[:queue].sum() + at % self.grain
+        after = grains.sum() * self.grain + (np.cumsum(rest) - rest)[queue] + at % self.grain
         return np.where(number < grains[queue], served * self.grain + at % self.grain, after)
 
 
@@ -85,7 +87,7 @@ def sum_before(rows: WindowSpec) -> Column:
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
-                   source: str = "source", window: int = 2048, grain: int = 512, end_id: int = 1,
+                   source: str = "source", window: int = 2048, grain: int = 128, end_id: int = 1,
                    mixture: Mapping[str | None, float] | None = None) -> DataFrame:
     """Pack all documents into windows of ``window`` tokens; returns one row per piece.
 
@@ -95,8 +97,9 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
 
     ``mixture`` gives sources their target proportions (1 where a source is not named); by
     default each has its share of all tokens, so that the mixture holds to the end. A queue
-    that runs dry leaves its turns to the others. The ``MOST_QUEUES`` largest sources are
-    queues of their own; any others share one more. A null source is a source of its own; a
+    that runs dry leaves its turns to the others. Sources named in ``mixture`` and the largest others,
+    ``MOST_QUEUES`` in all or as many as are named, are queues of their own; the rest share one more,
+    with the sum of their proportions. Each window holds a queue's proportion to within a turn. A null source is a source of its own; a
     null or empty text is its end token; repeated rows are packed as often as they occur.
     ``grain`` must divide ``window``.
     """
@@ -105,13 +108,16 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
     encoded = staged(encode_queues(documents, vocabulary, end_id, key, text, source), "encoded-documents")
     parts = encoded.groupBy("source", "part").agg(F.sum("n").alias("n"))
     sources = parts.groupBy("source").agg(F.sum("n").alias("n"))
-    largest = sources.orderBy(F.desc("n"), F.col("source").asc_nulls_first()).limit(MOST_QUEUES).collect()
-    everything = sources.agg(F.sum("n")).first()[0] or 0
+    names = set(mixture or {})
+    named = F.coalesce(F.col("source").isin([s for s in names if s is not None]), F.lit(None in names))
+    largest = (sources.orderBy(named.desc(), F.desc("n"), F.col("source").asc_nulls_first())
+               .limit(max(MOST_QUEUES, len(names))).collect())
+    everything, known = sources.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     totals = [r["n"] for r in largest]
     if everything > sum(totals):
         totals.append(everything - sum(totals))
     wanted = np.array([float((mixture or {}).get(r["source"], 1.0)) if mixture else r["n"] for r in largest]
-                      + [1.0 if mixture else t for t in totals[len(largest):]], float)
+                      + [known - len(largest) if mixture else t for t in totals[len(largest):]], float)
     weights = np.maximum(1, np.round(wanted / max(wanted.sum(), 1e-300) * WEIGHT_UNITS)).astype(np.int64)
     schedule = Schedule(np.array(totals, np.int64), weights, grain)
 
@@ -119,7 +125,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
     queues = spark.createDataFrame([(r["source"], i) for i, r in enumerate(largest)], "source string, queue int")
     same = parts["source"].eqNullSafe(queues["source"])
     queued = parts.join(F.broadcast(queues), same, "left").select(parts["source"].alias("of"), F.col("part").alias("in"), "n",
-                                                                  F.coalesce("queue", F.lit(REST)).alias("queue"))
+                                                                  F.coalesce("queue", F.lit(len(largest))).alias("queue"))
     # The last queue may hold any number of sources: they are summed up within each partition first.
     partitions = queued.groupBy("queue", "in").agg(F.sum("n").alias("n")).select(
         "queue", "in", sum_before(Window.partitionBy("queue").orderBy("in")).alias("earlier"))
@@ -142,33 +148,29 @@ def place_pieces(batch, schedule: Schedule, window: int) -> list:
     """Cut the documents of a batch at the grains of their queues and place the pieces."""
     keys, sources, queues, ats, sizes, ids = (c.to_pylist() for c in batch.columns)
     columns: list[list] = [[] for _ in PIECES]
-    by_queue: dict[int, list[int]] = {}
-    for i, queue in enumerate(queues):
-        by_queue.setdefault(queue, []).append(i)
     grain = schedule.grain
     tail = int((schedule.totals // grain).sum()) * grain
-    for queue, rows in by_queue.items():
-        queue = min(queue, len(schedule.totals) - 1)
-        cuts = [np.concatenate([[ats[i]], np.arange(ats[i] // grain + 1, -(-(ats[i] + sizes[i]) // grain)) * grain]) for i in rows]
-        places = schedule.place(queue, np.concatenate(cuts).astype(np.int64))
-        done = 0
-        for i, cut in zip(rows, cuts, strict=True):
-            own = places[done:done + len(cut)].tolist()
-            done += len(cut)
-            stops = [*(cut[1:] - ats[i]).tolist(), sizes[i]]
-            pieces: list[list[int]] = []
-            for start, stop, place in zip((cut - ats[i]).tolist(), stops, own, strict=True):
-                while start < stop:  # the queues' last tokens, less than a grain each, may cross windows
-                    end = min(stop, start + window - place % window) if place >= tail else stop
-                    if pieces and pieces[-1][1] == start and pieces[-1][2] + start - pieces[-1][0] == place and place % window:
-                        pieces[-1][1] = end
-                    else:
-                        pieces.append([start, end, place])
-                    place += end - start
-                    start = end
-            for start, stop, place in pieces:
-                values = (keys[i], start, stop - start, zlib.crc32(ids[i][4 * start:4 * stop]), sizes[i],
-                          place // window, place % window, sources[i])
-                for column, value in zip(columns, values, strict=True):
-                    column.append(value)
+    cuts = [np.concatenate([[at], np.arange(at // grain + 1, -(-(at + n) // grain)) * grain]) for at, n in zip(ats, sizes, strict=True)]
+    counts = [len(c) for c in cuts]
+    places = schedule.place(np.repeat(np.array(queues, np.int64), counts), np.concatenate(cuts).astype(np.int64)).tolist() if cuts else []
+    done = 0
+    for i, cut in enumerate(cuts):
+        own = places[done:done + len(cut)]
+        done += len(cut)
+        stops = [*(cut[1:] - ats[i]).tolist(), sizes[i]]
+        pieces: list[list[int]] = []
+        for start, stop, place in zip((cut - ats[i]).tolist(), stops, own, strict=True):
+            while start < stop:  # the queues' last tokens, less than a grain each, may cross windows
+                end = min(stop, start + window - place % window) if place >= tail else stop
+                if pieces and pieces[-1][1] == start and pieces[-1][2] + start - pieces[-1][0] == place and place % window:
+                    pieces[-1][1] = end
+                else:
+                    pieces.append([start, end, place])
+                place += end - start
+                start = end
+        for start, stop, place in pieces:
+            values = (keys[i], start, stop - start, zlib.crc32(ids[i][4 * start:4 * stop]), sizes[i],
+                      place // window, place % window, sources[i])
+            for column, value in zip(columns, values, strict=True):
+                column.append(value)
     return columns

@@ -26,6 +26,8 @@ COLUMN_TYPES = {
 # Texts handed to a step at once; a batch of very long texts is worked off in slices.
 SLICE_ROWS = 256
 
+MOST_WORDS, LONGEST_WORD = 400_000, 48
+
 
 def schema_of(columns: dict[str, str]) -> T.StructType:
     return T.StructType([T.StructField(name, COLUMN_TYPES[kind][0]) for name, kind in columns.items()])
@@ -67,6 +69,23 @@ def map_texts(rows: DataFrame, text: str, columns: dict[str, str], make_step: Ca
     return source.mapInArrow(run, schema)
 
 
+class WordMemory(dict):
+    """Remembers what ``work_out`` finds for each word. It forgets all words when it holds
+    ``MOST_WORDS`` and never keeps one of over ``LONGEST_WORD`` characters, so its size is bounded
+    for text without spaces too; such long runs are worked out whenever they come."""
+
+    def work_out(self, word: str):
+        raise NotImplementedError
+
+    def __missing__(self, word: str):
+        found = self.work_out(word)
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= MOST_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name of its own in the session's shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/llm/{name}-{uuid.uuid4().hex}"

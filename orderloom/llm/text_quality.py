@@ -17,26 +17,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from orderloom.llm.ftrl import BITS, FtrlLogistic, labelled_sample, sigmoid
-from orderloom.llm.rows import map_texts
+from orderloom.llm.rows import WordMemory, map_texts
 
-REMEMBERED_WORDS = 400_000
 FORMS = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a"),
          (re.compile(r"\d+"), lambda m: "0"),
          (re.compile(r"([^\w\s])\1+"), lambda m: m[1] * 2))
 
 
-class WordHashes(dict):
+class WordHashes(WordMemory):
     """Two packed 32-bit hashes of a word: of itself in lower case and of its form."""
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+    def work_out(self, word: str) -> bytes:
         form = word
         for pattern, repl in FORMS:
             form = pattern.sub(repl, form)
         pair = [zlib.crc32(x.encode("utf-8", "replace")) for x in (word.lower(), "form " + form[:40])]
-        packed = self[word] = np.array(pair, np.uint32).tobytes()
-        return packed
+        return np.array(pair, np.uint32).tobytes()
 
 
 def ngram_features(words: list[str], known: WordHashes) -> np.ndarray:
@@ -67,7 +63,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
                 settings: Mapping[str, float] | None = None) -> QualityModel:
     """Fit on at most ``max_rows`` labelled texts (see ``labelled_sample``). Features are
     made in the tasks that read the texts; the driver receives those of the bounded sample
-    only. Without any labelled text every score is 0.5."""
+    only. A text weighs at most 20 times, however rare its class in the sample. Without any
+    labelled text every score is 0.5."""
 
     def make_step():
         known = WordHashes()

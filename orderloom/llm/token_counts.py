@@ -15,8 +15,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from orderloom.llm.rows import map_texts
-from orderloom.llm.vocabulary import LAST_LATIN, REMEMBERED_WORDS, WordTextEncoder, library
+from orderloom.llm.rows import WordMemory, map_texts
+from orderloom.llm.vocabulary import LAST_LATIN, WordTextEncoder, library
 
 CHUNK = 1 << 16
 MOST_STATES = 300_000
@@ -102,7 +102,7 @@ class CountingTransducer:
         return total + (self.end(state) if ended is None else ended)
 
 
-class RunCounts(dict):
+class RunCounts(WordMemory):
     """Runs of characters other than white space to their token counts."""
 
     def __init__(self, path: str):
@@ -111,16 +111,11 @@ class RunCounts(dict):
         ranks = {self.encoder.merges.decode_single_token_bytes(i): i for i in range(self.encoder.merges.max_token_value + 1)}
         self.transducer = CountingTransducer(ranks, self.encoder.merges._encode_single_piece)
 
-    def __missing__(self, run: str) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+    def work_out(self, run: str) -> int:
         if max(run) > LAST_LATIN or "<|" in run:
-            found = len(library(self.encoder.path).encode(run, add_special_tokens=False).ids)
-        else:
-            words = self.encoder.words.findall(unicodedata.normalize("NFC", run).lower())
-            found = sum(self.transducer.count(w.encode("utf-8")) for w in words)
-        self[run] = found
-        return found
+            return len(library(self.encoder.path).encode(run, add_special_tokens=False).ids)
+        words = self.encoder.words.findall(unicodedata.normalize("NFC", run).lower())
+        return sum(self.transducer.count(w.encode("utf-8")) for w in words)
 
     def chunk(self, text: str) -> tuple[str, int | None, str]:
         """The map of a chunk: its part before the first white space, which continues what

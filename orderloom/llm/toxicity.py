@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from orderloom.llm.ftrl import BITS, FtrlLogistic, labelled_sample, sigmoid
-from orderloom.llm.rows import map_texts
+from orderloom.llm.rows import WordMemory, map_texts
 
 # Names of groups of people that may stand in for one another in a sentence.
 IDENTITY_TERMS = (
@@ -36,21 +36,16 @@ IDENTITY_TERMS = (
 )
 STRIPPED = ".,;:!?\"'()[]{}<>#*$%&|-_/\\…“”„«»¡¿"
 PREFIXES = (4, 5, 6)
-REMEMBERED_WORDS = 400_000
 
 
-class WordFeatures(dict):
-    """Packed feature indices of a word: the word itself and its beginnings. Forgets all
-    words when it holds too many."""
+class WordFeatures(WordMemory):
+    """Packed feature indices of a word: the word itself and its beginnings."""
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+    def work_out(self, word: str) -> bytes:
         bare = word.strip(STRIPPED).lower()
         keys = [f"w:{bare}"] + [f"{n}:{bare[:n]}" for n in PREFIXES if len(bare) >= n]
         found = [1 + zlib.crc32(k.encode("utf-8", "replace")) % ((1 << BITS) - 1) for k in keys if bare]
-        packed = self[word] = np.array(found, np.uint32).tobytes()
-        return packed
+        return np.array(found, np.uint32).tobytes()
 
 
 def text_features(words, known: WordFeatures) -> np.ndarray:
@@ -80,8 +75,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
 
     ``fairness`` weighs the penalty on score changes between a text and its swapped form;
     0 turns it off. Features are made in the tasks that read the texts; the driver receives
-    the hashed features of the bounded sample only. Without any labelled text every score
-    is 0.5.
+    the hashed features of the bounded sample only. A class that the sample overrepresents by
+    more than 20 times keeps a weight of 20, so that single texts do not rule the fit. Without any
+    labelled text every score is 0.5.
     """
     swaps = swap_table(identity_terms)
 

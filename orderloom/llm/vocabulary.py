@@ -17,9 +17,10 @@ import numpy as np
 import regex
 import tiktoken
 
+from orderloom.llm.rows import WordMemory
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_END = "</w>"
-REMEMBERED_WORDS = 500_000
 LAST_LATIN = "ɏ"
 
 
@@ -74,9 +75,9 @@ class ByteTextEncoder:
         return np.array(self.merges.encode_ordinary(text), np.uint32)
 
 
-class WordTextEncoder(dict):
+class WordTextEncoder(WordMemory):
     """Ids of a text by a lower-casing vocabulary that drops white space: a map from each
-    run of other characters to its packed 32-bit ids. Forgets all runs when it holds too many."""
+    run of other characters to its packed 32-bit ids."""
 
     words = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
@@ -86,17 +87,14 @@ class WordTextEncoder(dict):
         self.path = path
         self.merges = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+    def work_out(self, run: str) -> bytes:
         if max(run) > LAST_LATIN or "<|" in run:
             ids = library(self.path).encode(run, add_special_tokens=False).ids
         else:
             ids = []
             for word in self.words.findall(unicodedata.normalize("NFC", run).lower()):
                 ids += self.merges._encode_single_piece(word.encode("utf-8") + b"\xff")
-        packed = self[run] = np.array(ids, np.uint32).tobytes()
-        return packed
+        return np.array(ids, np.uint32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Packed little-endian 32-bit ids."""
