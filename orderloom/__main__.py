@@ -6,12 +6,14 @@
     python -m orderloom stage-headers   --source DIR --output DIR
     python -m orderloom upsert-sales    --source DIR --target DIR
     python -m orderloom land-raw        --target DIR [--weather FILE] [--demographics FILE]
+    python -m orderloom refresh-wide    --source DIR --target DIR
 
 ``--source`` is a folder of ``<table>.parquet`` source tables (any URI the cluster can
 read). With ``--enrichment`` the weather comes from ``weather_daily.csv`` in that folder
 (absent or unusable weather gives a warning and the 20-column table); without it, from
 the ``weather_daily`` source table. ``land-raw`` copies the given CSV files into the raw
-zone, under the names that ``--enrichment`` looks for. Without ``--day`` the daily ingest loads the day
+zone, under the names that ``--enrichment`` looks for. ``refresh-wide`` brings a stored wide
+table up to date with its source tables. Without ``--day`` the daily ingest loads the day
 before the run, as the daily schedule does. Spark settings come from ``spark-submit``
 or the cluster defaults.
 """
@@ -22,9 +24,9 @@ import argparse
 import datetime as dt
 import logging
 
-from orderloom.plans import cleaned, warehouse, wide
+from orderloom.plans import cleaned, warehouse, wide, wide_refresh
 from orderloom.plans.weather import load_enrichment
-from orderloom.session import build_session
+from orderloom.session import build_session, checkpoint_dir
 from orderloom.sources.files import raw_zone_ingest
 from orderloom.sources.parquet import BucketedTable
 from orderloom.sources.tables import read_table
@@ -57,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--target", required=True)
     r.add_argument("--weather", default=None)
     r.add_argument("--demographics", default=None)
+    w = sub.add_parser("refresh-wide", help="bring the stored wide sales table up to date")
+    w.add_argument("--source", required=True)
+    w.add_argument("--target", required=True)
     return p
 
 
@@ -82,6 +87,9 @@ def main(argv: list[str] | None = None) -> None:
         target = BucketedTable(spark, args.target, SALES_TRANSACTIONS, "order_id")
         warehouse.merge_latest_versions(target, read_table(spark, args.source, "sales_transactions"),
                                         "order_id", "updated_at")
+    elif args.command == "refresh-wide":
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        wide_refresh.refresh_from_folder(spark, args.source, wide_refresh.wide_table(spark, args.target))
     elif args.command == "land-raw":
         for name, source in (("weather_daily", args.weather), ("demographics", args.demographics)):
             if source:
