@@ -36,9 +36,9 @@ SALES_FACT_COLUMNS = [
     "SalesOrderDetailID", "SalesOrderID", "CustomerID", "TerritoryID", "ProductID", "date_key",
     "OnlineOrderFlag", "OrderQty", "UnitPrice", "LineTotal",
 ]
-CUSTOMER_DIMENSION_COLUMNS = [
-    "CustomerID", "PersonID", "FirstName", "LastName", "AddressID", "City", "StateProvinceID", "Territory",
-]
+CUSTOMER_DIMENSION = T.StructType.fromDDL(
+    "CustomerID bigint, PersonID bigint, FirstName string, LastName string, AddressID bigint, City string, "
+    "StateProvinceID bigint, Territory string")
 
 # ---------------------------------------------------------------------------
 # Reference SQL
@@ -230,16 +230,18 @@ def load_sales_fact(spark: SparkSession, header: DataFrame, lines: DataFrame, pa
     return spark.read.parquet(path).select(SALES_FACT_COLUMNS)
 
 
+def cleaned_people(person: DataFrame) -> DataFrame:
+    """Persons with stripped names; a name that is then empty counts as missing."""
+    names = [F.nullif(strip_whitespace(n), F.lit("")).alias(n) for n in ("FirstName", "LastName")]
+    return person.select(F.col("BusinessEntityID").alias("PersonID"), *names)
+
+
 def customer_dimension(accounts: DataFrame, person: DataFrame, links: DataFrame, address: DataFrame,
                        states: DataFrame, territories: DataFrame) -> DataFrame:
     """One row per customer account with cleaned name and one chosen address: the
     smallest linked AddressID that exists in the address table. A name that is empty once
     stripped counts as missing."""
-    people = person.select(
-        F.col("BusinessEntityID").alias("PersonID"),
-        F.nullif(strip_whitespace("FirstName"), F.lit("")).alias("FirstName"),
-        F.nullif(strip_whitespace("LastName"), F.lit("")).alias("LastName"),
-    )
+    people = cleaned_people(person)
     fail_on_conflicting_copies(people, "PersonID", "persons")
     people = distinct_rows(people)
     places = address.groupBy("AddressID").agg(
@@ -259,7 +261,7 @@ def customer_dimension(accounts: DataFrame, person: DataFrame, links: DataFrame,
         .join(state_territory, "StateProvinceID", "left")
         .join(names, "__tid", "left")
     )
-    return out.select(CUSTOMER_DIMENSION_COLUMNS)
+    return out.select(CUSTOMER_DIMENSION.fieldNames())
 
 
 def date_dimension(header: DataFrame) -> DataFrame:
