@@ -23,7 +23,7 @@ from orderloom.operators.versions import latest_version
 from orderloom.plans.cleaned import CLEAN_ORDER_HEADER_SQL, cleaned_order_header
 from orderloom.plans.dashboards import distinct_orders, latest_sales
 from orderloom.plans.reconciliation import all_sales_fact
-from orderloom.schemas import HEADER_COLUMNS, ORDER_HEADER, SALES_TRANSACTIONS
+from orderloom.schemas import HEADER_COLUMNS, ORDER_HEADER, SALES_TRANSACTIONS, struct
 from orderloom.session import zone_path
 from orderloom.sources.parquet import BucketedTable, read_partitioned, replace_partitions, write_partitioned
 from orderloom.sources.tables import read_table
@@ -36,7 +36,7 @@ SALES_FACT_COLUMNS = [
     "SalesOrderDetailID", "SalesOrderID", "CustomerID", "TerritoryID", "ProductID", "date_key",
     "OnlineOrderFlag", "OrderQty", "UnitPrice", "LineTotal",
 ]
-CUSTOMER_DIMENSION = T.StructType.fromDDL(
+CUSTOMER_DIMENSION = struct(
     "CustomerID bigint, PersonID bigint, FirstName string, LastName string, AddressID bigint, City string, "
     "StateProvinceID bigint, Territory string")
 
