@@ -7,7 +7,9 @@ import os
 
 import pytest
 
-from orderloom.plans import affinity, cleaned, dashboards, extracts, quality, reconciliation, warehouse, weather, wide
+from orderloom.plans import (
+    affinity, cleaned, dashboards, extracts, matching, quality, reconciliation, star_schema, warehouse, weather, wide,
+)
 from orderloom.session import zone_path
 from reference import assert_same_rows
 
@@ -63,6 +65,8 @@ CASES = [
     (reconciliation.run_customer_revenue_both_sources, reconciliation.CUSTOMER_REVENUE_BOTH_SOURCES_SQL),
     (affinity.run_products_bought_together, affinity.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (affinity.run_product_recommendations, affinity.PRODUCT_RECOMMENDATIONS_SQL),
+    (matching.run_buyer_account_matching, matching.BUYER_ACCOUNT_MATCHING_SQL),
+    (star_schema.run_star_schema_load, star_schema.STAR_SCHEMA_LOAD_SQL),
 ]
 
 # Jobs that must fail on order ids whose copies still differ after cleaning.
