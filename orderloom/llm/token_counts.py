@@ -11,12 +11,13 @@ these maps compose associatively.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from orderloom.llm.rows import WordMemory, map_texts
-from orderloom.llm.vocabulary import LAST_LATIN, WordTextEncoder, library
+from orderloom.llm.vocabulary import LAST_LATIN, WordTextEncoder, byte_letters, library
 
 CHUNK = 1 << 16
 MOST_STATES = 300_000
@@ -110,12 +111,23 @@ class RunCounts(WordMemory):
         self.encoder = WordTextEncoder(path)
         ranks = {self.encoder.merges.decode_single_token_bytes(i): i for i in range(self.encoder.merges.max_token_value + 1)}
         self.transducer = CountingTransducer(ranks, self.encoder.merges._encode_single_piece)
+        self.bytes_of = byte_letters()
+
+    def words(self, run: str) -> Iterator[bytes]:
+        """The UTF-8 words of a run. Beyond the Latin blocks, where versions of Unicode differ
+        in letters and their lower case, the vocabulary's own rules give them."""
+        if max(run) <= LAST_LATIN:
+            for word in self.encoder.words.findall(unicodedata.normalize("NFC", run).lower()):
+                yield word.encode("utf-8")
+        else:
+            rules = library(self.encoder.path)
+            for word, _ in rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(run)):
+                yield bytes(map(self.bytes_of.__getitem__, word))
 
     def work_out(self, run: str) -> int:
-        if max(run) > LAST_LATIN or "<|" in run:
+        if "<|" in run:  # may hold a special token
             return len(library(self.encoder.path).encode(run, add_special_tokens=False).ids)
-        words = self.encoder.words.findall(unicodedata.normalize("NFC", run).lower())
-        return sum(self.transducer.count(w.encode("utf-8")) for w in words)
+        return sum(map(self.transducer.count, self.words(run)))
 
     def chunk(self, text: str) -> tuple[str, int | None, str]:
         """The map of a chunk: its part before the first white space, which continues what

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from orderloom.llm.byte_pairs import encode_decode, read_ranks
 from orderloom.llm import packing
 from orderloom.llm.id_store import PerfectHash, ShardReader, read_id_store, write_id_store
 from orderloom.llm.packing import pack_documents
-from orderloom.llm.token_counts import count_tokens
+from orderloom.llm.token_counts import RunCounts, count_tokens
 from orderloom.llm.vocabulary import SPLIT, vocabulary_path
 
 # Made-up odd texts: special tokens as plain text, unusual white space, long runs.
@@ -54,6 +55,19 @@ def test_token_counts_match_the_library(documents):
         assert (r["n_tokens"], r["n_bytes"], r["over_limit"]) == (expected, len((r["text"] or "").encode()), expected > 2048)
 
 
+def test_the_transducer_counts_words_of_all_scripts():
+    """Made-up runs that mix letters, marks, digits and signs of neighbouring blocks."""
+    rng, runs = random.Random(3), RunCounts(vocabulary_path("word_bpe_49k.json"))
+    library = Tokenizer.from_file(vocabulary_path("word_bpe_49k.json"))
+    blocks = [(33, 127), (0xC0, 0x250), (0x300, 0x340), (0x370, 0x530), (0x5D0, 0x700), (0x900, 0xE80), (0x1E00, 0x2000),
+              (0x2010, 0x2028), (0x3041, 0x3100), (0x4E00, 0x9000), (0xAC00, 0xD7A0), (0x1F300, 0x1F700)]
+    for _ in range(5000):
+        chosen = rng.sample(blocks, 2)
+        run = "".join(chr(rng.randrange(*rng.choice(chosen))) for _ in range(rng.randint(1, 20)))
+        for part in run.split():
+            assert runs[part] == len(library.encode(part, add_special_tokens=False).ids), part
+
+
 def test_id_store_keeps_every_document_in_key_order(spark, documents, scratch_dir):
     path = os.path.join(scratch_dir, "ids")
     write_id_store(documents, vocabulary_path("byte_bpe_50k.json"), path)
