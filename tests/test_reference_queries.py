@@ -3,6 +3,7 @@ over the same source tables."""
 
 import csv
 import glob
+import gzip
 import os
 
 import pytest
@@ -125,11 +126,11 @@ def test_export_part_files_in_name_order_are_newest_first(spark, sf001):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(out.columns) == 37
     folder = zone_path(spark, "analytics", "analytics_ready", sf001).removeprefix("file:")
-    parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
+    parts = sorted(glob.glob(os.path.join(folder, "part-*.csv.gz")))
     assert len(parts) > 1
     dates = []
     for part in parts:
-        with open(part, newline="", encoding="utf-8") as fh:
+        with gzip.open(part, "rt", newline="", encoding="utf-8") as fh:
             dates += [row["OrderDate"] for row in csv.DictReader(fh)]
     assert len(dates) == out.count()
     dated = [d for d in dates if d]
