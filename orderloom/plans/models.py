@@ -160,8 +160,10 @@ def shipment_features(orders: DataFrame, lines: DataFrame, accounts: DataFrame)
 
 def late_shipment_classifier(feats: DataFrame, seed: int = SEED) -> DataFrame:
     """Fit a logistic regression on 80% of the orders (chosen by a hash of the id) and
-    return the held-out orders with label, predicted probability and prediction."""
-    split = feats.withColumn("__u", _hash_share("SalesOrderID", seed))
+    return the held-out orders with label, predicted probability and prediction. The features
+    are worked out once, before the fit reads them again and again."""
+    checkpoint_dir(feats.sparkSession)
+    split = feats.checkpoint().withColumn("__u", _hash_share("SalesOrderID", seed))
     train, test = split.where(F.col("__u") >= TEST_SHARE), split.where(F.col("__u") < TEST_SHARE)
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=["territory", "month", "weekday"], outputCols=["t_vec", "m_vec", "w_vec"],
@@ -170,9 +172,7 @@ def late_shipment_classifier(feats: DataFrame, seed: int = SEED) -> DataFrame:
                         outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="late", maxIter=100, regParam=0.01),
     ])
-    train = train.persist()
     model = pipeline.fit(train)
-    train.unpersist()
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="late").evaluate(scored)
     log.info("late shipment model: held-out AUC %.3f", auc)
