@@ -49,29 +49,29 @@ def load_star_schema(spark: SparkSession, folder: str, target: TableSet, staging
     tables, and report what each received. Equal input rows count once."""
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        return warehouse.replace_table(spark, distinct_rows(df), f"{staging}/{name}")
+        return warehouse.replace_table(spark, df, f"{staging}/{name}")
 
     def reject(name: str, df: DataFrame) -> DataFrame:
         return warehouse.replace_table(spark, df, f"{quarantine}/{name}")
 
-    headers = stage("order_header", cleaned_order_header(spark, folder))
-    lines = stage("order_detail", read_table(spark, folder, "order_detail"))
-    people = stage("person", warehouse.cleaned_people(read_table(spark, folder, "person")))
-    accounts = stage("customer_account", read_table(spark, folder, "customer_account"))
+    headers = stage("order_header", distinct_rows(cleaned_order_header(spark, folder), by="SalesOrderID"))
+    source_lines = read_table(spark, folder, "order_detail")
+    # Staged with their orders, so that quarantine and fact table need no further join.
+    lines = stage("order_detail", warehouse.lines_with_orders(source_lines, warehouse.order_values(headers)))
+    people = stage("person", distinct_rows(warehouse.cleaned_people(read_table(spark, folder, "person"))))
+    accounts = stage("customer_account", distinct_rows(read_table(spark, folder, "customer_account")))
 
     unclear = rows_per_key(people, "PersonID").where("__rows > 1").select("PersonID")
     bad_accounts = reject("customers", accounts.join(unclear, "PersonID", "left_semi").select(*accounts.columns, F.lit(NAMES_DIFFER).alias("reason")))
-    orders = rows_per_key(headers, "SalesOrderID")
-    reason = F.when(F.col("__rows").isNull(), NO_ORDER).when(F.col("__rows") > 1, ORDERS_DIFFER)
-    bad_lines = reject("lines", lines.join(orders, "SalesOrderID", "left").select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL"))
+    reason = F.when(F.col("order_rows").isNull(), NO_ORDER).when(F.col("order_rows") > 1, ORDERS_DIFFER)
+    bad_lines = reject("lines", lines.select(*source_lines.columns, reason.alias("reason")).where("reason IS NOT NULL"))
 
     places = [read_table(spark, folder, n) for n in ("entity_address", "address", "state_province", "sales_territory")]
     clear_people = people.join(unclear, "PersonID", "left_anti").withColumnRenamed("PersonID", "BusinessEntityID")
-    clear_headers = headers.join(orders.where("__rows = 1"), "SalesOrderID", "left_semi")
     target.replace({
         "customer_dimension": warehouse.customer_dimension(accounts.join(unclear, "PersonID", "left_anti"), clear_people, *places),
         "date_dimension": warehouse.date_dimension(headers),
-        "sales_fact": warehouse.sales_fact(clear_headers, lines, Observation("lines without a loaded order")),
+        "sales_fact": warehouse.sales_fact(lines, Observation("lines without a loaded order")),
     })
 
     customers, days, fact = (target.read(n) for n in ("customer_dimension", "date_dimension", "sales_fact"))

@@ -103,8 +103,12 @@ FROM (SELECT CAST(unnest(generate_series(min(CAST(OrderDate AS DATE)), max(CAST(
 
 def fail_on_conflicting_copies(df: DataFrame, key: str, what: str) -> None:
     """Raise when some ``key`` has rows that still differ (after the caller's cleaning)."""
-    conflicts = distinct_rows(df).groupBy(key).count().where(F.col("count") > 1)
-    sample = [r[key] for r in conflicts.select(key).limit(5).collect()]
+    fail_on_several_rows(distinct_rows(df).groupBy(key).count(), key, "count", what)
+
+
+def fail_on_several_rows(counted: DataFrame, key: str, count: str, what: str) -> None:
+    """Raise when some ``key`` has a ``count`` of more than one differing row."""
+    sample = [r[key] for r in counted.where(F.col(count) > 1).select(key).limit(5).collect()]
     if sample:
         raise ValueError(f"{what}: copies of {key} {sample} differ after cleaning")
 
@@ -207,23 +211,36 @@ def cleaned_header_batch(header: DataFrame) -> DataFrame:
 # Star schema
 # ---------------------------------------------------------------------------
 
-def sales_fact(header: DataFrame, lines: DataFrame, orphans: Observation) -> DataFrame:
-    """The line-level fact rows. Lines without an order are left out; ``orphans`` counts
-    them as ``lines`` while the rows are computed."""
-    fail_on_conflicting_copies(header, "SalesOrderID", "order headers")
-    orders = distinct_rows(header).select(
-        "SalesOrderID", "CustomerID", "TerritoryID", date_key("OrderDate").alias("date_key"), "OnlineOrderFlag",
-        F.lit(True).alias("__found"),
-    )
-    joined = distinct_rows(lines).join(orders, "SalesOrderID", "left")
-    counted = joined.observe(orphans, F.count_if(F.col("__found").isNull()).alias("lines"))
-    return counted.where("__found").select(SALES_FACT_COLUMNS)
+def order_values(headers: DataFrame) -> DataFrame:
+    """One row per order with the values that its lines take over, and ``order_rows``, the number
+    of its rows. ``headers`` holds no repeats, so an order with several rows has differing ones."""
+    taken = headers.select("SalesOrderID", "CustomerID", "TerritoryID", date_key("OrderDate").alias("date_key"), "OnlineOrderFlag")
+    values = [F.first(c).alias(c) for c in taken.columns[1:]]
+    return taken.groupBy("SalesOrderID").agg(*values, F.count(F.lit(1)).alias("order_rows"))
+
+
+def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct order lines with their ``order_values``, which are null for lines without an order."""
+    return distinct_rows(lines).join(orders, "SalesOrderID", "left")
+
+
+def sales_fact(lines: DataFrame, orphans: Observation) -> DataFrame:
+    """The line-level fact rows of ``lines_with_orders``. Lines without an order, or with one whose
+    rows differ, are left out; ``orphans`` counts them as ``lines`` while the rows are computed."""
+    clear = F.coalesce(F.col("order_rows") == 1, F.lit(False))
+    return lines.observe(orphans, F.count_if(~clear).alias("lines")).where(clear).select(SALES_FACT_COLUMNS)
 
 
 def load_sales_fact(spark: SparkSession, header: DataFrame, lines: DataFrame, path: str) -> DataFrame:
-    """Replace the fact table and report lines without an order instead of loading them."""
+    """Replace the fact table and report lines without an order instead of loading them. An order
+    whose rows differ is an error, raised before the earlier table is touched."""
     orphans = Observation("lines without an order")
-    sales_fact(header, lines, orphans).write.mode("overwrite").parquet(path)
+    orders = order_values(distinct_rows(header, by="SalesOrderID")).persist()
+    try:
+        fail_on_several_rows(orders, "SalesOrderID", "order_rows", "order headers")
+        sales_fact(lines_with_orders(lines, orders), orphans).write.mode("overwrite").parquet(path)
+    finally:
+        orders.unpersist()
     missing = orphans.get["lines"]
     if missing:
         log.warning("sales fact: %d order lines have no order header and were not loaded", missing)

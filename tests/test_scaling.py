@@ -3,10 +3,11 @@
 import glob
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import distinct_rows
-from orderloom.plans import affinity, quality, wide
+from orderloom.plans import affinity, quality, warehouse, wide
 from orderloom.session import zone_path
 
 
@@ -52,3 +53,18 @@ def test_recommendations_take_as_many_tasks_as_their_scores_need(spark):
     many, one = (affinity.product_recommendations(headers, lines, scores_per_task=n) for n in (10, 1_000_000))
     assert many.rdd.getNumPartitions() == 25 and one.rdd.getNumPartitions() == 1
     assert sorted(many.collect()) == sorted(one.collect()) != []
+
+
+def test_fact_rows_come_from_staged_lines_without_another_shuffle(spark, scratch_dir):
+    headers = spark.createDataFrame([(1, 7), (2, 7), (2, 8), (None, 9)], "SalesOrderID bigint, CustomerID bigint").selectExpr(
+        "*", "1L AS TerritoryID", "timestamp_ntz'2024-05-06 07:08:09' AS OrderDate", "true AS OnlineOrderFlag")
+    lines = spark.createDataFrame([(10, 1), (10, 1), (11, 2), (12, 3)], "SalesOrderDetailID bigint, SalesOrderID bigint").selectExpr(
+        "*", "5L AS ProductID", "1 AS OrderQty", "2.5 AS UnitPrice", "2.5 AS LineTotal")
+    orders = warehouse.order_values(distinct_rows(headers, by="SalesOrderID"))
+    assert sum(s.startswith("Exchange") for s in steps(orders)) == 1
+    staged = warehouse.replace_table(spark, warehouse.lines_with_orders(lines, orders), f"{scratch_dir}/lines")
+    left_out = Observation()
+    fact = warehouse.sales_fact(staged, left_out)
+    assert not any(s.startswith("Exchange") for s in steps(fact))
+    assert [(r.SalesOrderDetailID, r.CustomerID, r.date_key) for r in fact.collect()] == [(10, 7, 20240506)]
+    assert left_out.get["lines"] == 2
