@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from orderloom.functions.dates import date_key, month_start, ntz_literal, timestamp_to_date
 from orderloom.functions.text import sql_strip, strip_whitespace
 from orderloom.operators.cleaning import distinct_rows
-from orderloom.operators.versions import latest_version
+from orderloom.operators.versions import merge_latest
 from orderloom.plans.cleaned import CLEAN_ORDER_HEADER_SQL, cleaned_order_header
 from orderloom.plans.dashboards import distinct_orders, latest_sales
 from orderloom.plans.reconciliation import all_sales_fact
@@ -182,11 +182,9 @@ def merge_latest_versions(target: BucketedTable, batch: DataFrame, key: str, ver
     equal or older ones change nothing. Merging the same batch again changes nothing.
     Only the key buckets the batch touches are read and rewritten. A faulty batch merged with
     a ``note`` can be undone by ``target.undo(note)``."""
-
-    def combine(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return latest_version(stored.unionByName(rows.select(stored.columns)), key, version)
-
-    target.merge(batch, combine, note)
+    if key != target.key:
+        raise ValueError(f"{target.path} is keyed by {target.key}, not by {key}")
+    merge_latest(target, batch, version, note)
 
 
 def merge_replacing(target: BucketedTable, batch: DataFrame, key: str) -> None:

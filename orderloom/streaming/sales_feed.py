@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.dates import timestamp_to_date
-from orderloom.operators.versions import latest_version
+from orderloom.operators.versions import merge_latest
 from orderloom.schemas import SALES_TRANSACTIONS
 from orderloom.sources.parquet import BucketedTable, day_buckets, integer_buckets
 
@@ -50,7 +50,6 @@ HOURLY_COUNTS = T.StructType([
     T.StructField("amount", T.DecimalType(29, 4)),
 ])
 TASKS_PER_DAY = 16
-SALE_COLUMNS = SALES_TRANSACTIONS.fieldNames()
 
 
 def latest_sales_table(spark: SparkSession, path: str, ids_per_bucket: int = 1_000_000) -> BucketedTable:
@@ -164,17 +163,13 @@ def dedup_sales(stream: DataFrame, target: str, checkpoint: str, available_now:
     return start_query(writer, checkpoint, available_now)
 
 
-def _merge_latest(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return latest_version(stored.unionByName(rows.select(stored.columns)), "order_id", "updated_at")
-
-
 def latest_sales(stream: DataFrame, target: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch into a table keyed by order_id that keeps each sale's
     version with the greatest updated_at. An older version arriving later changes nothing,
     and neither does a batch that is replayed after a restart or by a new checkpoint."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        target.merge(batch.select(SALE_COLUMNS), _merge_latest)
+        merge_latest(target, batch, "updated_at")
 
     return start_query(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -192,27 +187,30 @@ def _contributions(rows: DataFrame, sign: int) -> DataFrame:
 def apply_completed_batch(batch: DataFrame, epoch: int, latest: BucketedTable, totals: str, stream: str) -> None:
     """Apply one micro-batch of ``stream`` to the latest-version table and the daily totals.
 
-    The stored versions of the batch's sales are compared with their versions after the
-    merge. The difference is written first, to a folder of the stream's own, and then the sales
-    are merged. If the difference is stored already, an earlier try has written it and the
-    merge alone is repeated, so every change counts exactly once.
+    The daily totals of the buckets that the merge writes anew are compared with those of their
+    stored rows. The difference is written to a folder of the stream's own before the merged rows
+    are put in place. If the difference is stored already, an earlier try has written it and the
+    merge alone is repeated, so every change counts exactly once. Nothing is left to do for a batch
+    whose merge is the last one of the table.
     """
     spark = batch.sparkSession
-    rows = latest_version(batch.select(SALE_COLUMNS), "order_id", "updated_at").persist()
-    _, folded = folded_batches(spark, totals)
-    own = open_changes(spark, totals, folded).where(F.col("stream") == stream)
-    waiting = {r.epoch for r in own.select("epoch").distinct().collect()}
-    if epoch not in waiting and epoch > folded.get(stream, -1):
-        if any((e - epoch) % BATCH_FOLDERS == 0 for e in waiting):
-            compact_daily_totals(spark, totals)
-        old = latest.read_beside(rows).join(rows.select("order_id"), "order_id", "left_semi").select(SALE_COLUMNS)
-        moved = summed_changes(_contributions(old, -1).unionByName(_contributions(_merge_latest(old, rows), 1)))
+
+    def write_changes(old: DataFrame, new: DataFrame) -> None:
+        moved = summed_changes(_contributions(old, -1).unionByName(_contributions(new, 1)))
         moved = moved.where((F.col("sales") != 0) | (F.col("amount_sum") != 0) | (F.col("priced") != 0))
         names = {"epoch": F.lit(epoch).cast("bigint"), "stream": F.lit(stream), "folder": F.lit(epoch % BATCH_FOLDERS)}
         (moved.withColumns(names).coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stream", "folder").parquet(f"{totals}/changes"))
-    latest.merge(rows, _merge_latest)
-    rows.unpersist()
+
+    _, folded = folded_batches(spark, totals)
+    own = open_changes(spark, totals, folded).where(F.col("stream") == stream)
+    waiting = {r.epoch for r in own.select("epoch").distinct().collect()}
+    new, name = epoch not in waiting and epoch > folded.get(stream, -1), f"{stream} {epoch}"
+    if not new and list(latest.versions().values())[-1:] == [name]:
+        return
+    if new and any((e - epoch) % BATCH_FOLDERS == 0 for e in waiting):
+        compact_daily_totals(spark, totals)
+    merge_latest(latest, batch, "updated_at", name, write_changes if new else None)
 
 
 def completed_sales_daily(stream: DataFrame, latest: BucketedTable, totals: str, checkpoint: str,

@@ -7,8 +7,10 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import distinct_rows
+from orderloom.operators.versions import merge_latest
 from orderloom.plans import affinity, quality, warehouse, wide
 from orderloom.session import zone_path
+from orderloom.sources.parquet import BucketedTable
 
 
 def steps(df) -> list[str]:
@@ -68,3 +70,13 @@ def test_fact_rows_come_from_staged_lines_without_another_shuffle(spark, scratch
     assert not any(s.startswith("Exchange") for s in steps(fact))
     assert [(r.SalesOrderDetailID, r.CustomerID, r.date_key) for r in fact.collect()] == [(10, 7, 20240506)]
     assert left_out.get["lines"] == 2
+
+
+def test_a_merge_of_latest_versions_moves_stored_rows_once(spark, scratch_dir, monkeypatch):
+    target = BucketedTable(spark, scratch_dir, spark.range(1).selectExpr("id", "id AS version").schema, "id")
+    merge_latest(target, spark.range(9).selectExpr("id", "1L AS version"), "version")
+    stored, plans = target.read(), []
+    monkeypatch.setattr(target, "merge", lambda batch, combine, *_: plans.append(steps(combine(stored, batch))))
+    merge_latest(target, spark.range(3).selectExpr("id", "2L AS version"), "version")
+    scan = next(i for i, s in enumerate(plans[0]) if s.startswith("FileScan"))
+    assert sum(s.startswith("Exchange") for s in plans[0][:scan]) == 1

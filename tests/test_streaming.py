@@ -125,3 +125,24 @@ def test_compaction_keeps_totals_and_the_number_of_files(spark, scratch_dir, mon
             expected[r[2].date()] = (sales + 1, amount if r[3] is None else (amount or 0) + r[3])
     assert {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(spark, totals).collect()} == expected
     assert len(sizes) == 1
+
+
+def test_daily_totals_replay_after_a_stop_before_the_merge_counts(spark, scratch_dir, monkeypatch):
+    latest = sales_feed.latest_sales_table(spark, os.path.join(scratch_dir, "latest"), ids_per_bucket=2)
+    totals = os.path.join(scratch_dir, "totals")
+    first = spark.createDataFrame([_sale(1, "completed", 2, "5.00"), _sale(2, "completed", 2, "1.00")], SALES_TRANSACTIONS)
+    second = spark.createDataFrame([_sale(1, "refunded", 4), _sale(5, "completed", 4, "2.00")], SALES_TRANSACTIONS)
+    sales_feed.apply_completed_batch(first, 0, latest, totals, "a")
+
+    def stop(*args):
+        raise RuntimeError("stopped after the changes are written")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(latest, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            sales_feed.apply_completed_batch(second, 1, latest, totals, "a")
+    assert sorted(r.order_id for r in latest.read().collect()) == [1, 2]
+    sales_feed.apply_completed_batch(second, 1, latest, totals, "a")
+    days = {r.day: (r.sales, r.amount) for r in sales_feed.read_daily_totals(spark, totals).collect()}
+    assert days == {dt.date(2024, 1, 1): (2, decimal.Decimal("3.0000"))}
+    assert {r.order_id: r.status for r in latest.read().collect()} == {1: "refunded", 2: "completed", 5: "completed"}
