@@ -26,9 +26,10 @@ SELECT DISTINCT SalesOrderID, SalesOrderDetailID, ProductID, OrderQty, UnitPrice
 """
 
 
-def cleaned_order_header(spark: SparkSession, folder: str) -> DataFrame:
-    """All order headers, exact repeats once, SalesOrderNumber stripped."""
-    return clean_table(order_header_extract(read_table(spark, folder, "order_header"), ordered=False))
+def cleaned_order_header(spark: SparkSession, folder: str, by: str | None = None) -> DataFrame:
+    """All order headers, exact repeats once, SalesOrderNumber stripped; dealt out by the column
+    ``by`` if given."""
+    return clean_table(order_header_extract(read_table(spark, folder, "order_header"), ordered=False), by=by)
 
 
 def cleaned_order_detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -218,8 +218,9 @@ def order_values(headers: DataFrame) -> DataFrame:
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct order lines with their ``order_values``, which are null for lines without an order."""
-    return distinct_rows(lines).join(orders, "SalesOrderID", "left")
+    """Distinct order lines with their ``order_values``, which are null for lines without an order.
+    Lines are dealt out by their order once, for the comparison and the join."""
+    return distinct_rows(lines, by="SalesOrderID").join(orders, "SalesOrderID", "left")
 
 
 def sales_fact(lines: DataFrame, orphans: Observation) -> DataFrame:
@@ -231,9 +232,10 @@ def sales_fact(lines: DataFrame, orphans: Observation) -> DataFrame:
 
 def load_sales_fact(spark: SparkSession, header: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     """Replace the fact table and report lines without an order instead of loading them. An order
-    whose rows differ is an error, raised before the earlier table is touched."""
+    whose rows differ is an error, raised before the earlier table is touched. Headers that are
+    dealt out by SalesOrderID are not moved again."""
     orphans = Observation("lines without an order")
-    orders = order_values(distinct_rows(header, by="SalesOrderID")).persist()
+    orders = order_values(header.dropDuplicates()).persist()
     try:
         fail_on_several_rows(orders, "SalesOrderID", "order_rows", "order headers")
         sales_fact(lines_with_orders(lines, orders), orphans).write.mode("overwrite").parquet(path)
@@ -344,7 +346,7 @@ def run_order_header_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sales_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_sales_fact(
-        spark, cleaned_order_header(spark, folder), read_table(spark, folder, "order_detail"),
+        spark, cleaned_order_header(spark, folder, by="SalesOrderID"), read_table(spark, folder, "order_detail"),
         zone_path(spark, "warehouse", "sales_fact", folder),
     )
 

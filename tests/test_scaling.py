@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.cleaning import distinct_rows
 from orderloom.operators.versions import merge_latest
 from orderloom.plans import affinity, quality, warehouse, wide
+from orderloom.plans.cleaned import cleaned_order_header
 from orderloom.session import zone_path
 from orderloom.sources.parquet import BucketedTable
+from orderloom.sources.tables import read_table
 
 
 def steps(df) -> list[str]:
@@ -80,3 +82,9 @@ def test_a_merge_of_latest_versions_moves_stored_rows_once(spark, scratch_dir, m
     merge_latest(target, spark.range(3).selectExpr("id", "2L AS version"), "version")
     scan = next(i for i, s in enumerate(plans[0]) if s.startswith("FileScan"))
     assert sum(s.startswith("Exchange") for s in plans[0][:scan]) == 1
+
+
+def test_fact_lines_and_their_orders_are_dealt_out_once(spark, sf001):
+    orders = warehouse.order_values(cleaned_order_header(spark, sf001, by="SalesOrderID").dropDuplicates())
+    order = steps(warehouse.lines_with_orders(read_table(spark, sf001, "order_detail"), orders))
+    assert sum(s.startswith("Exchange") for s in order) == 2
